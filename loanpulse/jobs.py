@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loanpulse.config import DEFAULT_AS_OF
-from loanpulse.operators import models, staging
+from loanpulse.operators import identity, layers, learning, models, quality, reports, sketches, staging
+from loanpulse.plans import history
 from loanpulse.sources.tables import LendingTables, read_table
 
 AS_OF = DEFAULT_AS_OF
@@ -85,3 +86,219 @@ def latest_application_per_customer(spark: SparkSession, root: str) -> DataFrame
     return models.latest_application_from_summary(
         models.loan_application_summary(t.loan_applications, t.loan_products)
     )
+
+
+# ---------------------------------------------------------------- data quality
+
+def dq_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated values of the staged customers' (lower-cased) email."""
+    return quality.dq_unique(stg_customers(spark, root), "email")
+
+
+def dq_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """Staged applications without a customer id."""
+    return quality.dq_not_null(stg_loan_applications(spark, root), "customer_id").select("application_id")
+
+
+def dq_accepted_values(spark: SparkSession, root: str) -> DataFrame:
+    """Staged transaction types outside the accepted list."""
+    from loanpulse import schemas
+
+    return quality.dq_accepted_values(stg_transactions(spark, root), "transaction_type", schemas.TRANSACTION_TYPE)
+
+
+def dq_staging_suite(spark: SparkSession, root: str) -> DataFrame:
+    return quality.run_suite(spark, layers.build_staging(_tables(spark, root), AS_OF), quality.STAGING_CHECKS)
+
+
+def dq_intermediate_suite(spark: SparkSession, root: str) -> DataFrame:
+    return quality.run_suite(spark, layers.build_intermediate(_tables(spark, root), AS_OF), quality.INTERMEDIATE_CHECKS)
+
+
+def dq_mart_suite(spark: SparkSession, root: str) -> DataFrame:
+    return quality.run_suite(spark, layers.build_marts(_tables(spark, root), AS_OF), quality.MART_CHECKS)
+
+
+# ---------------------------------------------------------------- reports
+
+def _staged_apps(spark, root):
+    return staging.current_applications(read_table(spark, root, "loan_applications"))
+
+
+def _staged_txns(spark, root):
+    return staging.current_transactions(read_table(spark, root, "account_transactions"))
+
+
+def daily_transaction_volume(spark: SparkSession, root: str) -> DataFrame:
+    return reports.daily_transaction_volume(_staged_txns(spark, root))
+
+
+def monthly_application_funnel(spark: SparkSession, root: str) -> DataFrame:
+    return reports.monthly_application_funnel(_staged_apps(spark, root), read_table(spark, root, "loan_products"))
+
+
+def review_turnaround_by_product(spark: SparkSession, root: str) -> DataFrame:
+    return reports.review_turnaround_by_product(_staged_apps(spark, root), read_table(spark, root, "loan_products"))
+
+
+def rolling_30d_customer_flows(spark: SparkSession, root: str) -> DataFrame:
+    return reports.rolling_30d_customer_flows(_staged_txns(spark, root))
+
+
+def credit_score_change_between_applications(spark: SparkSession, root: str) -> DataFrame:
+    return reports.credit_score_change_between_applications(_staged_apps(spark, root))
+
+
+def monthly_transaction_type_pivot(spark: SparkSession, root: str) -> DataFrame:
+    return reports.monthly_transaction_type_pivot(_staged_txns(spark, root))
+
+
+def exposure_by_country(spark: SparkSession, root: str) -> DataFrame:
+    return reports.exposure_by_country(_staged_apps(spark, root), read_table(spark, root, "customers"))
+
+
+def balance_before_application(spark: SparkSession, root: str) -> DataFrame:
+    return reports.balance_before_application(_staged_apps(spark, root), _staged_txns(spark, root))
+
+
+def portfolio_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return reports.portfolio_rollup(loan_application_summary(spark, root))
+
+
+def risk_debt_segment_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return reports.risk_debt_segment_matrix(customer_risk_assessment(spark, root))
+
+
+def approx_distinct_customers_daily(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_distinct_customers_daily(_staged_txns(spark, root))
+
+
+def approx_amount_quantiles_by_type(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_amount_quantiles_by_type(_staged_txns(spark, root))
+
+
+def approx_review_hours_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_review_hours_percentiles(_staged_apps(spark, root), read_table(spark, root, "loan_products"))
+
+
+def approx_top_customers_by_volume(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_top_customers_by_volume(_staged_txns(spark, root))
+
+
+def default_risk_classifier(spark: SparkSession, root: str) -> DataFrame:
+    return learning.default_risk_classifier(
+        _staged_apps(spark, root), read_table(spark, root, "loan_products"), read_table(spark, root, "customers"), AS_OF
+    )
+
+
+def customer_kmeans_segments(spark: SparkSession, root: str) -> DataFrame:
+    return learning.customer_kmeans_segments(customer_risk_profile(spark, root))
+
+
+def customer_identity_components(spark: SparkSession, root: str) -> DataFrame:
+    return identity.customer_identity_components(read_table(spark, root, "customers"))
+
+
+def transaction_amount_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return reports.transaction_amount_outliers(_staged_txns(spark, root))
+
+
+def application_score_band(spark: SparkSession, root: str) -> DataFrame:
+    return reports.application_score_band(
+        _staged_apps(spark, root), read_table(spark, root, "credit_score_bands")
+    ).drop("loan_status")
+
+
+def income_discrepancy_report(spark: SparkSession, root: str) -> DataFrame:
+    return reports.income_discrepancy_report(_staged_apps(spark, root), read_table(spark, root, "customers"))
+
+
+def applications_last_30d(spark: SparkSession, root: str) -> DataFrame:
+    return reports.applications_last_30d(_staged_apps(spark, root))
+
+
+def monthly_balance_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return reports.monthly_balance_snapshot(_staged_txns(spark, root))
+
+
+def merchant_refund_ratio(spark: SparkSession, root: str) -> DataFrame:
+    return reports.merchant_refund_ratio(_staged_txns(spark, root))
+
+
+def vintage_default_rates(spark: SparkSession, root: str) -> DataFrame:
+    return reports.vintage_default_rates(_staged_apps(spark, root), read_table(spark, root, "loan_products"))
+
+
+def orphan_reference_report(spark: SparkSession, root: str) -> DataFrame:
+    return reports.orphan_reference_report(
+        _staged_apps(spark, root),
+        _staged_txns(spark, root),
+        read_table(spark, root, "customers"),
+        read_table(spark, root, "loan_products"),
+    )
+
+
+def duplicate_record_report(spark: SparkSession, root: str) -> DataFrame:
+    return reports.duplicate_record_report(
+        read_table(spark, root, "loan_applications"), "loan_applications", "application_id"
+    ).unionByName(
+        reports.duplicate_record_report(
+            read_table(spark, root, "account_transactions"), "account_transactions", "transaction_id"
+        )
+    )
+
+
+def shared_email_report(spark: SparkSession, root: str) -> DataFrame:
+    return reports.shared_email_report(read_table(spark, root, "customers"))
+
+
+def label_variant_report(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return reports.label_variant_report(
+        {
+            "customers": t.customers,
+            "loan_applications": t.loan_applications,
+            "account_transactions": t.account_transactions,
+        }
+    )
+
+
+def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    return reports.late_arrival_report(read_table(spark, root, "account_transactions"))
+
+
+def score_band_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return reports.score_band_distribution(customer_risk_profile(spark, root))
+
+
+def top_merchants_by_payment_volume(spark: SparkSession, root: str) -> DataFrame:
+    return reports.top_merchants_by_payment_volume(_staged_txns(spark, root))
+
+
+def age_band_profile(spark: SparkSession, root: str) -> DataFrame:
+    return reports.age_band_profile(read_table(spark, root, "customers"), _staged_apps(spark, root), AS_OF)
+
+
+def band_default_backtest(spark: SparkSession, root: str) -> DataFrame:
+    bands = read_table(spark, root, "credit_score_bands")
+    return reports.band_default_backtest(reports.application_score_band(_staged_apps(spark, root), bands), bands)
+
+
+# ---------------------------------------------------------------- point in time
+
+#: Instants used by the history jobs: mid-year and year end of the activity year.
+HISTORY_FROM = "2025-07-01 00:00:00"
+HISTORY_TO = "2026-01-01 00:00:00"
+
+
+def point_in_time_risk_assessment(spark: SparkSession, root: str) -> DataFrame:
+    """The risk assessment as known at 2025-07-01."""
+    return history.point_in_time_risk_assessment(_tables(spark, root), HISTORY_FROM)
+
+
+def mart_snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
+    return history.mart_snapshot_changes(_tables(spark, root), HISTORY_FROM, HISTORY_TO)
+
+
+def band_migration_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return history.band_migration_matrix(_tables(spark, root), HISTORY_FROM, HISTORY_TO)
