@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loanpulse.config import DEFAULT_AS_OF
 from loanpulse.operators import identity, layers, learning, models, quality, reports, sketches, staging
 from loanpulse.plans import history
+from loanpulse.sources import feeds
 from loanpulse.sources.tables import LendingTables, read_table
 
 AS_OF = DEFAULT_AS_OF
@@ -302,3 +303,35 @@ def mart_snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def band_migration_matrix(spark: SparkSession, root: str) -> DataFrame:
     return history.band_migration_matrix(_tables(spark, root), HISTORY_FROM, HISTORY_TO)
+
+
+# ---------------------------------------------------------------- feed ingest
+
+def _records(spark, root):
+    return read_table(spark, root, "api_records")
+
+
+def ingest_file_report(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.ingest_file_report(_records(spark, root))
+
+
+def ingest_required_fields(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.ingest_required_fields(_records(spark, root))
+
+
+def ingest_type_contract(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.ingest_type_contract(_records(spark, root))
+
+
+def ingest_primary_key(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.ingest_primary_key(_records(spark, root))
+
+
+def ingest_loan_applications(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted application feed rows (validation only; publishing is done by the refresh plans)."""
+    return feeds.ingest_loan_applications(_records(spark, root))
+
+
+def ingest_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted transaction feed rows (validation only; publishing is done by the refresh plans)."""
+    return feeds.ingest_transactions(_records(spark, root))
