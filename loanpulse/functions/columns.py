@@ -141,3 +141,33 @@ def label_fix(value, accepted: list[str]) -> Column:
     """The accepted label equal to ``value`` once trimmed and lower-cased, else null."""
     normal = F.lower(F.trim(col(value)))
     return F.when(normal.isin(accepted), normal)
+
+
+_INTEGER_TEXT = r"^-?[0-9]+$"
+_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?$"
+
+
+def converts_losslessly(text, dtype) -> Column:
+    """True when the text value converts to ``dtype`` without loss; null text gives null.
+
+    Integers must be plain digits within range; decimals must fit the
+    precision and carry no non-zero digit beyond the scale; dates are
+    ``yyyy-MM-dd``; zone-less timestamps are a date, optionally followed by a
+    space or ``T`` and a time with up to six fractional digits. Impossible
+    dates and times fail. Any text converts to a string.
+    """
+    from pyspark.sql import types as T
+
+    raw = col(text)
+    if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType)):
+        return raw.rlike(_INTEGER_TEXT) & raw.try_cast(dtype).isNotNull()
+    if isinstance(dtype, T.DecimalType):
+        wide = raw.try_cast(T.DecimalType(38, 18))
+        narrow = wide.try_cast(dtype)
+        return F.when(raw.isNotNull(), F.coalesce(wide.isNotNull() & narrow.isNotNull() & (wide == narrow), F.lit(False)))
+    if isinstance(dtype, T.DateType):
+        return raw.rlike(_DATE_TEXT) & raw.try_cast(dtype).isNotNull()
+    if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
+        return raw.rlike(_TIMESTAMP_TEXT) & raw.try_cast(T.TimestampNTZType()).isNotNull()
+    return raw.isNotNull()

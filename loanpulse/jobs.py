@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanpulse.config import DEFAULT_AS_OF
+from loanpulse import schemas
+from loanpulse.config import DEFAULT_AS_OF, fresh_subdir
 from loanpulse.operators import identity, layers, learning, models, quality, reports, sketches, staging
-from loanpulse.plans import history
+from loanpulse.plans import history, refresh
+from loanpulse.sinks import exports
 from loanpulse.sources import feeds
 from loanpulse.sources.tables import LendingTables, read_table
 
@@ -103,8 +105,6 @@ def dq_not_null(spark: SparkSession, root: str) -> DataFrame:
 
 def dq_accepted_values(spark: SparkSession, root: str) -> DataFrame:
     """Staged transaction types outside the accepted list."""
-    from loanpulse import schemas
-
     return quality.dq_accepted_values(stg_transactions(spark, root), "transaction_type", schemas.TRANSACTION_TYPE)
 
 
@@ -335,3 +335,38 @@ def ingest_loan_applications(spark: SparkSession, root: str) -> DataFrame:
 def ingest_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Accepted transaction feed rows (validation only; publishing is done by the refresh plans)."""
     return feeds.ingest_transactions(_records(spark, root))
+
+
+# ---------------------------------------------------------------- refresh plans and exports
+
+def gated_daily_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Full gated refresh of the stored tables plus the feed records, into a new target folder.
+
+    The target is a fresh folder below the session's shared folder
+    (``spark.checkpoint.dir``); the returned report is stored there too.
+    """
+    target = fresh_subdir(spark, "refresh")
+    return refresh.gated_refresh(spark, _records(spark, root), _tables(spark, root), target, AS_OF)
+
+
+def layer_rebuild(spark: SparkSession, root: str, layer: str = "mart") -> DataFrame:
+    """Rebuild and check one layer (default: the marts) from the stored tables at ``root``."""
+    target = fresh_subdir(spark, "rebuild")
+    return refresh.layer_rebuild(spark, _tables(spark, root), target, layer, AS_OF)
+
+
+def export_json_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Export raw transactions as JSON Lines to a fresh shared folder and read them back."""
+    path = fresh_subdir(spark, "export") + "/account_transactions"
+    exports.write_json_lines(read_table(spark, root, "account_transactions"), path)
+    return exports.read_json_lines(spark, path, schemas.ACCOUNT_TRANSACTIONS)
+
+
+def load_jdbc_table(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the database table ``stg_loan_applications`` with the staged applications and read it back.
+
+    Connection settings come from the environment (see :mod:`loanpulse.sinks.exports`).
+    """
+    settings = exports.jdbc_settings_from_env()
+    exports.write_jdbc_table(stg_loan_applications(spark, root), "stg_loan_applications", settings)
+    return exports.read_jdbc_table(spark, "stg_loan_applications", settings, schemas.APPLICATION_FIELDS)

@@ -26,11 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanpulse import schemas
+from loanpulse.functions.columns import converts_losslessly
 from loanpulse.schemas import FeedSpec
 
 _INTEGER_TEXT = r"^-?[0-9]+$"
-_TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?$"
-_WIDE_DECIMAL = T.DecimalType(38, 18)
 
 REPORT_COLUMNS = [
     "file_name", "feed", "n_records", "n_malformed", "n_missing_key", "n_bad_type",
@@ -44,19 +43,6 @@ def _number_token(field: str):
     return F.regexp_extract(F.col("body"), pattern, 1)
 
 
-def _converts(raw, dtype: T.DataType):
-    """True when the text ``raw`` converts to ``dtype`` without loss (null text gives null)."""
-    if isinstance(dtype, (T.LongType, T.IntegerType)):
-        return raw.rlike(_INTEGER_TEXT) & raw.try_cast(dtype).isNotNull()
-    if isinstance(dtype, T.DecimalType):
-        wide = raw.try_cast(_WIDE_DECIMAL)
-        narrow = wide.try_cast(dtype)
-        return F.coalesce(wide.isNotNull() & narrow.isNotNull() & (wide == narrow), F.lit(False))
-    if isinstance(dtype, T.TimestampNTZType):
-        return raw.rlike(_TIMESTAMP_TEXT) & raw.try_cast(dtype).isNotNull()
-    return raw.isNotNull()
-
-
 def parse_feed(records: DataFrame, spec: FeedSpec) -> DataFrame:
     """One row per record of ``spec.feed`` with per-field text, checks and typed values.
 
@@ -93,7 +79,7 @@ def parse_feed(records: DataFrame, spec: FeedSpec) -> DataFrame:
     required = F.array(*[F.lit(k) for k in spec.required])
     missing = F.when(~F.col("malformed"), F.array_except(required, F.col("_keys")))
     bad_type = F.array(
-        *[F.when(raw[f.name].isNotNull() & ~_converts(raw[f.name], f.dataType), F.lit(f.name)) for f in spec.fields.fields]
+        *[F.when(raw[f.name].isNotNull() & ~converts_losslessly(raw[f.name], f.dataType), F.lit(f.name)) for f in spec.fields.fields]
     )
     too_long = F.array(
         *[F.when(F.length(raw[name]) > limit, F.lit(name)) for name, limit in spec.limits.items()]
@@ -101,7 +87,7 @@ def parse_feed(records: DataFrame, spec: FeedSpec) -> DataFrame:
     key_raw = raw[spec.key]
     key_value = F.when(key_raw.rlike(_INTEGER_TEXT), key_raw.try_cast("long"))
     typed = [
-        F.when(_converts(raw[f.name], f.dataType), raw[f.name].try_cast(f.dataType)).alias(f.name)
+        F.when(converts_losslessly(raw[f.name], f.dataType), raw[f.name].try_cast(f.dataType)).alias(f.name)
         for f in spec.fields.fields
     ]
     return parsed.select(
@@ -167,7 +153,7 @@ def accepted_rows(records: DataFrame, spec: FeedSpec) -> DataFrame:
     """Typed rows of every accepted file of ``spec.feed`` plus ``file_name``, ``line_no``, ``received_at``.
 
     A file is accepted when none of its records breaks a rule; the check is a
-    per-file aggregate broadcast back onto the records of that feed.
+    window per file over the record verdicts.
     """
     verdicts = record_verdicts(parse_feed(records, spec))
     broken = (
