@@ -16,7 +16,7 @@ from loanpulse.config import DEFAULT_AS_OF, fresh_subdir
 from loanpulse.operators import identity, layers, learning, models, quality, reports, sketches, staging
 from loanpulse.plans import history, refresh
 from loanpulse.sinks import exports
-from loanpulse.sources import feeds
+from loanpulse.sources import feeds, synthetic
 from loanpulse.sources.tables import LendingTables, read_table
 
 AS_OF = DEFAULT_AS_OF
@@ -370,3 +370,24 @@ def load_jdbc_table(spark: SparkSession, root: str) -> DataFrame:
     settings = exports.jdbc_settings_from_env()
     exports.write_jdbc_table(stg_loan_applications(spark, root), "stg_loan_applications", settings)
     return exports.read_jdbc_table(spark, "stg_loan_applications", settings, schemas.APPLICATION_FIELDS)
+
+
+# ---------------------------------------------------------------- mock data
+
+#: Rows generated per customer by the mock jobs (so the mock data grows with the tables).
+MOCK_APPLICATIONS_PER_CUSTOMER = 5
+MOCK_TRANSACTIONS_PER_CUSTOMER = 20
+
+
+def mock_loan_applications(spark: SparkSession, root: str) -> DataFrame:
+    """Mock applications over the stored customers and products (five per customer, seed 42)."""
+    customers = read_table(spark, root, "customers")
+    n = customers.count() * MOCK_APPLICATIONS_PER_CUSTOMER
+    return synthetic.mock_loan_applications(spark, customers, read_table(spark, root, "loan_products"), n, 42, AS_OF)
+
+
+def mock_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Mock transactions over the stored customers (twenty per customer, seed 42)."""
+    customers = read_table(spark, root, "customers")
+    n = customers.count() * MOCK_TRANSACTIONS_PER_CUSTOMER
+    return synthetic.mock_transactions(spark, customers, n, 42, AS_OF)
