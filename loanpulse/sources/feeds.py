@@ -210,3 +210,37 @@ def ingest_primary_key(records: DataFrame) -> DataFrame:
         grouped = parsed.groupBy("file_name", "key_value").agg(F.count(F.lit(1)).alias("occurrences"))
         parts.append(grouped.where(F.col("key_value").isNull() | (F.col("occurrences") > 1)))
     return reduce(DataFrame.unionByName, parts)
+
+
+def read_feed_files(spark, path: str, feed: str) -> DataFrame:
+    """Feed records from files on disk, ready for validation.
+
+    Each file holds either JSON Lines (one record per line) or one JSON array
+    of records (possibly indented over many lines). Files are read whole, one
+    task per file, and split into records with their 1-based ``line_no``
+    (record position for arrays); the result has the columns of the stored
+    feed records, with ``received_at`` set to the file's modification time.
+    """
+    raw = (
+        spark.read.format("binaryFile")
+        .load(path)
+        .select(
+            F.element_at(F.split(F.col("path"), "/"), -1).alias("file_name"),
+            F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
+            F.decode(F.col("content"), "UTF-8").alias("text"),
+        )
+    )
+    is_array = F.trim(F.col("text")).startswith("[")
+    as_array = F.from_json(F.col("text"), "array<string>")
+    lines = F.filter(F.split(F.col("text"), r"\r?\n"), lambda x: F.trim(x) != "")
+    records = raw.select(
+        "file_name", "received_at", F.posexplode(F.when(is_array, as_array).otherwise(lines)).alias("pos", "body")
+    )
+    return records.select(
+        F.xxhash64("file_name", "pos").alias("record_id"),
+        F.lit(feed).alias("feed"),
+        "file_name",
+        (F.col("pos") + 1).cast("int").alias("line_no"),
+        "received_at",
+        "body",
+    )

@@ -185,3 +185,15 @@ def test_report_matches_brute_force(spark):
         for r in feeds.ingest_file_report(records).collect()
     }
     assert actual == expected
+
+
+def test_read_feed_files_arrays_and_lines(spark, tmp_path):
+    # Made-up feed records written as one JSON array file and one JSON Lines file.
+    recs = [_txn(i) for i in (1, 2, 3)]
+    (tmp_path / "array.json").write_text(json.dumps(recs, indent=2))
+    (tmp_path / "lines.json").write_text("\n".join(json.dumps(r) for r in recs) + "\n")
+    records = feeds.read_feed_files(spark, str(tmp_path), "transactions")
+    got = sorted((r["file_name"], r["line_no"], json.loads(r["body"])["transaction_id"]) for r in records.collect())
+    assert got == [("array.json", i, i) for i in (1, 2, 3)] + [("lines.json", i, i) for i in (1, 2, 3)]
+    report = {r["file_name"]: r["accepted"] for r in feeds.ingest_file_report(records).collect()}
+    assert report == {"array.json": True, "lines.json": True}
