@@ -31,13 +31,17 @@ def build_intermediate_from_staged(
     staged_transactions: DataFrame,
     as_of: _dt.date | str | None = None,
 ) -> dict[str, DataFrame]:
-    """Intermediate models plus the private wide profile used by the marts."""
-    wide = models.risk_profile_wide(t.customers, staged_applications, t.credit_score_bands, as_of)
+    """Intermediate models plus the private wide profile used by the marts.
+
+    The application statistics and each customer's latest application come
+    from one aggregation over the application summary.
+    """
+    app_summary = models.loan_application_summary_from_staged(staged_applications, t.loan_products)
+    stats = models.customer_application_stats(app_summary, models.latest_application_agg())
+    wide = models.risk_profile_wide(t.customers, None, t.credit_score_bands, as_of, stats=stats)
     return {
         "customer_risk_profile": wide.select(*models.RISK_PROFILE_COLUMNS),
-        "loan_application_summary": models.loan_application_summary_from_staged(
-            staged_applications, t.loan_products
-        ),
+        "loan_application_summary": app_summary,
         "customer_transactions_summary": models.transaction_summary(staged_transactions).select(
             *models.TRANSACTION_SUMMARY_COLUMNS
         ),

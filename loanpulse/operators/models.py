@@ -90,13 +90,15 @@ LOAN_PORTFOLIO_COLUMNS = [
 # Aggregations
 # --------------------------------------------------------------------------
 
-def customer_application_stats(staged_applications: DataFrame) -> DataFrame:
+def customer_application_stats(staged_applications: DataFrame, *extra_aggs) -> DataFrame:
     """Per customer: exact score and ratio sums and counts, totals and outcome counts.
 
     Statuses are matched exactly; a disbursed loan does not count as approved.
+    ``extra_aggs`` are computed in the same aggregation (one shuffle).
     """
     status = F.col("loan_status")
     return staged_applications.groupBy("customer_id").agg(
+        *extra_aggs,
         F.sum(F.col("credit_score").cast("long")).alias("_score_sum"),
         F.count("credit_score").alias("_score_n"),
         F.sum("debt_to_income_ratio").alias("_ratio_sum"),
@@ -166,12 +168,18 @@ def risk_profile_wide(
     staged_applications: DataFrame,
     bands: DataFrame,
     as_of: _dt.date | str | None = None,
+    stats: DataFrame | None = None,
 ) -> DataFrame:
-    """Risk profile with the exact sums needed downstream (private ``_`` columns)."""
+    """Risk profile with the exact sums needed downstream (private ``_`` columns).
+
+    ``stats`` may carry precomputed :func:`customer_application_stats` (with
+    extra columns), in which case ``staged_applications`` is not read.
+    """
     cust = stg_customers(customers, as_of).select(
         "customer_id", "full_name", "age", "country", "city", "employment_status", "annual_income"
     )
-    stats = customer_application_stats(staged_applications)
+    if stats is None:
+        stats = customer_application_stats(staged_applications)
     profile = cust.join(stats, "customer_id", "left")
     profile = band_match(profile, bands)
     return profile.withColumn(
@@ -278,14 +286,9 @@ def customer_risk_assessment(
     return risk_assessment_from_parts(wide, summary)
 
 
-def latest_application_from_summary(app_summary: DataFrame) -> DataFrame:
-    """Per customer_id: the newest application (null ``applied_at`` counts as newest).
-
-    Ties on ``applied_at`` go to the greatest ``application_id``. Implemented as
-    ``max`` over a struct whose leading fields are the ordering keys, which
-    Spark aggregates partially before the shuffle.
-    """
-    newest = F.max(
+def latest_application_agg():
+    """Aggregate: the newest application as a struct (undated first, then time, then id)."""
+    return F.max(
         F.struct(
             F.col("applied_at").isNull().alias("k_undated"),
             F.col("applied_at").alias("k_applied"),
@@ -296,7 +299,16 @@ def latest_application_from_summary(app_summary: DataFrame) -> DataFrame:
             F.col("requested_amount").alias("requested_amount"),
         )
     ).alias("_latest")
-    return app_summary.groupBy("customer_id").agg(newest).select(
+
+
+def latest_application_from_summary(app_summary: DataFrame) -> DataFrame:
+    """Per customer_id: the newest application (null ``applied_at`` counts as newest).
+
+    Ties on ``applied_at`` go to the greatest ``application_id``. Implemented as
+    ``max`` over a struct whose leading fields are the ordering keys, which
+    Spark aggregates partially before the shuffle.
+    """
+    return app_summary.groupBy("customer_id").agg(latest_application_agg()).select(
         "customer_id",
         F.col("_latest.application_id").alias("application_id"),
         F.col("_latest.product_name").alias("product_name"),
@@ -307,15 +319,35 @@ def latest_application_from_summary(app_summary: DataFrame) -> DataFrame:
     )
 
 
-def customer_360_from_parts(profile_wide: DataFrame, txn_summary: DataFrame, app_summary: DataFrame) -> DataFrame:
-    latest = latest_application_from_summary(app_summary).select(
-        "customer_id",
-        F.col("product_name").alias("latest_product"),
-        F.col("product_type").alias("latest_product_type"),
-        "latest_loan_status",
-        "latest_requested_amount",
-        "latest_applied_at",
-    )
+def _latest_columns():
+    return [
+        F.col("_latest.product_name").alias("latest_product"),
+        F.col("_latest.product_type").alias("latest_product_type"),
+        F.col("_latest.loan_status").alias("latest_loan_status"),
+        F.col("_latest.requested_amount").alias("latest_requested_amount"),
+        F.col("_latest.k_applied").alias("latest_applied_at"),
+    ]
+
+
+def customer_360_from_parts(profile_wide: DataFrame, txn_summary: DataFrame, app_summary: DataFrame | None = None) -> DataFrame:
+    """Customer 360 from the wide profile, the transaction summary and the latest application.
+
+    When ``profile_wide`` already carries the ``_latest`` struct (computed in
+    the same aggregation as the application statistics), ``app_summary`` is
+    not needed; otherwise the latest application is aggregated from it.
+    """
+    if "_latest" in profile_wide.columns:
+        joined_latest = profile_wide.select("*", *_latest_columns())
+    else:
+        latest = latest_application_from_summary(app_summary).select(
+            "customer_id",
+            F.col("product_name").alias("latest_product"),
+            F.col("product_type").alias("latest_product_type"),
+            "latest_loan_status",
+            "latest_requested_amount",
+            "latest_applied_at",
+        )
+        joined_latest = profile_wide.join(latest, "customer_id", "left")
     activity = txn_summary.select(
         "customer_id",
         "total_transactions",
@@ -325,7 +357,7 @@ def customer_360_from_parts(profile_wide: DataFrame, txn_summary: DataFrame, app
         "avg_transaction_amount",
         "last_transaction_at",
     )
-    joined = profile_wide.join(activity, "customer_id", "left").join(latest, "customer_id", "left")
+    joined = joined_latest.join(activity, "customer_id", "left")
     return joined.select(*CUSTOMER_360_COLUMNS)
 
 
@@ -337,12 +369,17 @@ def customer_360(
     products: DataFrame,
     as_of: _dt.date | str | None = None,
 ) -> DataFrame:
-    """Profile, credit band, activity summary and latest application per customer."""
-    staged_apps = current_applications(applications)
-    wide = risk_profile_wide(customers, staged_apps, bands, as_of)
+    """Profile, credit band, activity summary and latest application per customer.
+
+    Application statistics and the latest application come from one
+    aggregation over the application summary, so the applications are
+    de-duplicated and shuffled by customer only once.
+    """
+    apps = loan_application_summary_from_staged(current_applications(applications), products)
+    stats = customer_application_stats(apps, latest_application_agg())
+    wide = risk_profile_wide(customers, None, bands, as_of, stats=stats)
     summary = transaction_summary(current_transactions(transactions))
-    apps = loan_application_summary_from_staged(staged_apps, products)
-    return customer_360_from_parts(wide, summary, apps)
+    return customer_360_from_parts(wide, summary)
 
 
 def portfolio_from_summary(app_summary: DataFrame) -> DataFrame:

@@ -101,17 +101,29 @@ def _violation_item(index: int, check: Check):
     return F.when(cond, F.struct(F.lit(index).alias("check"), value.alias("value")))
 
 
-def check_model(spark: SparkSession, df: DataFrame, model: str, checks: list[Check]) -> DataFrame:
-    """Failure counts of ``checks`` on ``df``, one report row per check, in one scan."""
-    items = F.filter(F.array(*[_violation_item(i, ch) for i, ch in enumerate(checks)]), lambda x: x.isNotNull())
-    counted = (
-        df.select(F.explode(items).alias("item"))
-        .select("item.check", "item.value")
-        .groupBy("check", "value")
-        .agg(F.count(F.lit(1)).alias("n"))
+def _violation_items(df: DataFrame, checks: list[Check], first_index: int) -> DataFrame:
+    """``(check, value)`` items a model's rows emit for the given checks (one scan)."""
+    items = F.filter(
+        F.array(*[_violation_item(first_index + i, ch) for i, ch in enumerate(checks)]),
+        lambda x: x.isNotNull(),
     )
-    unique_ids = [i for i, ch in enumerate(checks) if ch.check_name == "unique"]
-    not_null_ids = [i for i, ch in enumerate(checks) if ch.check_name == "not_null"]
+    return df.select(F.explode(items).alias("item")).select("item.check", "item.value")
+
+
+def _report(spark: SparkSession, parts: list[tuple[str, DataFrame, list[Check]]]) -> DataFrame:
+    """Failure counts for every (model, check), all counted in one aggregation."""
+    declared_rows, item_frames, kinds = [], [], {}
+    index = 0
+    for model, df, checks in parts:
+        item_frames.append(_violation_items(df, checks, index))
+        for ch in checks:
+            declared_rows.append((index, model, ch.column, ch.check_name))
+            kinds[index] = ch.check_name
+            index += 1
+    items = reduce(DataFrame.unionByName, item_frames)
+    counted = items.groupBy("check", "value").agg(F.count(F.lit(1)).alias("n"))
+    unique_ids = [i for i, k in kinds.items() if k == "unique"]
+    not_null_ids = [i for i, k in kinds.items() if k == "not_null"]
     contribution = (
         F.when(F.col("check").isin(unique_ids), (F.col("n") > 1).cast("long"))
         .when(F.col("check").isin(not_null_ids), F.col("n"))
@@ -119,8 +131,7 @@ def check_model(spark: SparkSession, df: DataFrame, model: str, checks: list[Che
     )
     per_check = counted.groupBy("check").agg(F.sum(contribution).alias("_failures"))
     declared = spark.createDataFrame(
-        [(i, model, ch.column, ch.check_name) for i, ch in enumerate(checks)],
-        "check int, model string, column_name string, check_name string",
+        declared_rows, "check int, model string, column_name string, check_name string"
     )
     failures = F.coalesce(F.col("_failures"), F.lit(0).cast("long"))
     return (
@@ -136,10 +147,18 @@ def check_model(spark: SparkSession, df: DataFrame, model: str, checks: list[Che
     )
 
 
+def check_model(spark: SparkSession, df: DataFrame, model: str, checks: list[Check]) -> DataFrame:
+    """Failure counts of ``checks`` on ``df``, one report row per check, in one scan."""
+    return _report(spark, [(model, df, checks)])
+
+
 def run_suite(spark: SparkSession, models: dict[str, DataFrame], checks: dict[str, list[Check]]) -> DataFrame:
-    """Report for every declared check of every model (model, column_name, check_name, failures, passed)."""
-    parts = [check_model(spark, models[name], name, model_checks) for name, model_checks in checks.items()]
-    return reduce(DataFrame.unionByName, parts)
+    """Report for every declared check of every model (model, column_name, check_name, failures, passed).
+
+    Each model is scanned once; the violation items of all models are counted
+    by a single partially aggregated shuffle.
+    """
+    return _report(spark, [(name, models[name], model_checks) for name, model_checks in checks.items()])
 
 
 # Declared checks per layer. Models are named as in the published catalog.
