@@ -16,7 +16,6 @@ and returns a lazy DataFrame. Scale notes:
 
 from __future__ import annotations
 
-import datetime as _dt
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
@@ -33,8 +32,8 @@ from loanpulse.functions import (
     normal_email,
 )
 from loanpulse.operators.asof import asof_latest
+from loanpulse.operators.sequences import previous_in_group, trailing_30d_counts
 
-_EPOCH = _dt.datetime(1970, 1, 1)
 _MICROS_PER_DAY = 86_400_000_000
 
 
@@ -48,11 +47,6 @@ def with_product_type(staged_applications: DataFrame, products: DataFrame) -> Da
     return staged_applications.join(p, F.col("product_id") == F.col("_pid"), "left").drop("_pid")
 
 
-def _micros(ts) -> F.Column:
-    """Microseconds since 1970-01-01 of a zone-less timestamp."""
-    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), F.col(ts))
-
-
 # ---------------------------------------------------------------- transaction reports
 
 def daily_transaction_volume(staged_transactions: DataFrame) -> DataFrame:
@@ -249,42 +243,36 @@ def review_turnaround_by_product(staged_applications: DataFrame, products: DataF
 
 
 def credit_score_change_between_applications(staged_applications: DataFrame) -> DataFrame:
-    """Per application: the customer's previous application, score change and days since."""
-    apps = staged_applications.where(F.col("customer_id").isNotNull() & F.col("applied_at").isNotNull())
-    w = Window.partitionBy("customer_id").orderBy("applied_at", "application_id")
-    prev = apps.select(
-        "application_id",
-        "customer_id",
-        "credit_score",
-        "applied_at",
-        F.lag("application_id").over(w).alias("prev_application_id"),
-        F.lag("credit_score").over(w).alias("_prev_score"),
-        F.lag("applied_at").over(w).alias("_prev_at"),
-    )
+    """Per application: the customer's previous application, score change and days since.
+
+    Order within a customer is (applied_at, application_id); see
+    :func:`loanpulse.operators.sequences.previous_in_group` for the skew-safe plan.
+    """
+    apps = staged_applications.select("application_id", "customer_id", "credit_score", "applied_at")
+    prev = previous_in_group(apps, "customer_id", "applied_at", "application_id", ["credit_score"])
     return prev.select(
         "application_id",
         "customer_id",
         "prev_application_id",
-        (F.col("credit_score") - F.col("_prev_score")).cast("int").alias("score_change"),
+        (F.col("credit_score") - F.col("prev_credit_score")).cast("int").alias("score_change"),
         (
-            F.timestamp_diff("MICROSECOND", F.col("_prev_at"), F.col("applied_at")) / F.lit(float(_MICROS_PER_DAY))
+            F.timestamp_diff("MICROSECOND", F.col("prev_applied_at"), F.col("applied_at")) / F.lit(float(_MICROS_PER_DAY))
         ).alias("days_since_previous"),
     )
 
 
 def applications_last_30d(staged_applications: DataFrame) -> DataFrame:
-    """Per application: the customer's applications in the 30 days up to it, and distinct products."""
-    apps = staged_applications.where(F.col("customer_id").isNotNull() & F.col("applied_at").isNotNull())
-    w = (
-        Window.partitionBy("customer_id")
-        .orderBy(_micros("applied_at"))
-        .rangeBetween(-30 * _MICROS_PER_DAY + 1, 0)
-    )
-    return apps.select(
+    """Per application: the customer's applications in the 30 days up to it, and distinct products.
+
+    See :func:`loanpulse.operators.sequences.trailing_30d_counts` for the skew-safe plan.
+    """
+    apps = staged_applications.select("application_id", "customer_id", "applied_at", "product_id")
+    counted = trailing_30d_counts(apps, "customer_id", "applied_at", "product_id")
+    return counted.select(
         "application_id",
         "customer_id",
-        F.count(F.lit(1)).over(w).alias("apps_30d"),
-        F.size(F.collect_set("product_id").over(w)).cast("long").alias("distinct_products_30d"),
+        F.col("n_30d").alias("apps_30d"),
+        F.col("distinct_30d").alias("distinct_products_30d"),
     )
 
 
