@@ -63,13 +63,28 @@ def spark():
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def duck(sf_dir):
+def duck_views(folder: str):
+    """A DuckDB connection with one view per lending table of ``folder``."""
     import duckdb
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in LENDING_TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{sf_dir}/{name}.parquet')")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    return con
+
+
+@pytest.fixture(scope="session")
+def duck(sf_dir):
+    con = duck_views(sf_dir)
     yield con
     con.close()
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def dataset(request):
+    """A table set and DuckDB views over it: the regular one and the one with odd rows."""
+    folder = str(data_root() / request.param)
+    con = duck_views(folder)
+    yield folder, con
+    con.close()

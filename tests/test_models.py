@@ -25,8 +25,9 @@ CORE = [
 
 
 @pytest.mark.parametrize("name", CORE)
-def test_matches_reference_sql(spark, duck, sf_dir, name):
-    df = getattr(jobs, name)(spark, sf_dir)
+def test_matches_reference_sql(spark, dataset, name):
+    folder, duck = dataset
+    df = getattr(jobs, name)(spark, folder)
     assert_matches_sql(df, duck, reference_sql(name))
 
 
