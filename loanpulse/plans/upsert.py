@@ -15,7 +15,10 @@ bucket of the key (``_bucket``). Merging a batch
 5. overwrites just those partitions with Spark's dynamic partition overwrite.
 
 Untouched buckets are not rewritten, and applying the same batch twice gives
-the same table, because step 3 is idempotent.
+the same table, because step 3 is idempotent. A merge replaces files in
+place, so readers re-read the table after it (a DataFrame planned before the
+merge may point at replaced files); use :mod:`loanpulse.sinks.publish` where
+readers must never see a change in progress.
 """
 
 from __future__ import annotations
