@@ -68,12 +68,21 @@ def row_count_at_most(df: DataFrame, limit: int) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
+_SMALL_SIDE_CACHE: dict[tuple, bool] = {}
+
+
 def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark a lookup table for broadcast when its row count is proven small.
 
     Above the limit the table is returned unchanged and the join shuffles.
+    The verdict is remembered per logical plan and set of input files, so a
+    lookup used by several queries of a session is counted once, and a
+    rewritten table (new files) is counted again.
     """
-    return F.broadcast(df) if row_count_at_most(df, limit) else df
+    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), limit)
+    if key not in _SMALL_SIDE_CACHE:
+        _SMALL_SIDE_CACHE[key] = row_count_at_most(df, limit)
+    return F.broadcast(df) if _SMALL_SIDE_CACHE[key] else df
 
 
 def as_date(value) -> _dt.date:

@@ -493,13 +493,15 @@ def orphan_reference_report(
     prod_ids = small_side(products.select(F.col("product_id").alias("_ref")).distinct().withColumn("_hit", F.lit(True)))
 
     def reference(df, source, column, lookup):
-        ids = df.select(F.col(column).alias("_id"))
+        # Rows per id first (partial aggregation), so the join sees each id once.
+        ids = df.groupBy(F.col(column).alias("_id")).agg(F.count(F.lit(1)).alias("_rows"))
         joined = ids.join(lookup, F.col("_id") == F.col("_ref"), "left")
         missing = F.col("_id").isNotNull() & F.col("_hit").isNull()
+        zero = F.lit(0).cast("long")
         stats = joined.agg(
-            F.count_if(F.col("_id").isNull()).alias("_null_rows"),
-            F.count_if(missing).alias("_missing_rows"),
-            F.count_distinct(F.when(missing, F.col("_id"))).alias("_missing_ids"),
+            F.coalesce(F.sum(F.when(F.col("_id").isNull(), F.col("_rows"))), zero).alias("_null_rows"),
+            F.coalesce(F.sum(F.when(missing, F.col("_rows"))), zero).alias("_missing_rows"),
+            F.count_if(missing).alias("_missing_ids"),
         )
         return stats.select(
             F.explode(

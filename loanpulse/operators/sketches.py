@@ -62,7 +62,7 @@ def approx_top_customers_by_volume(staged_transactions: DataFrame, share: float
     """
     known = staged_transactions.where(F.col("customer_id").isNotNull())
     counts = known.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_c"))
-    total = known.select(F.count(F.lit(1))).scalar()
+    total = counts.select(F.sum("_c")).scalar()
     return counts.where(F.col("_c") >= total * F.lit(share)).select(
         "customer_id", F.col("_c").cast("double").alias("est_transactions")
     )
