@@ -391,3 +391,13 @@ def mock_transactions(spark: SparkSession, root: str) -> DataFrame:
     customers = read_table(spark, root, "customers")
     n = customers.count() * MOCK_TRANSACTIONS_PER_CUSTOMER
     return synthetic.mock_transactions(spark, customers, n, 42, AS_OF)
+
+
+# ---------------------------------------------------------------- added reports
+
+def eligibility_by_product(spark: SparkSession, root: str) -> DataFrame:
+    return reports.eligibility_by_product(loan_application_summary(spark, root))
+
+
+def recommended_action_summary(spark: SparkSession, root: str) -> DataFrame:
+    return reports.recommended_action_summary(customer_risk_assessment(spark, root))

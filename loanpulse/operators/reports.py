@@ -570,3 +570,30 @@ def label_variant_report(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------- added reports
+
+def eligibility_by_product(app_summary: DataFrame) -> DataFrame:
+    """Per (product type, amount eligibility): applications and requested amount.
+
+    Shows how often requested amounts fall below or above the product's range.
+    """
+    return app_summary.groupBy("product_type", "amount_eligibility").agg(
+        F.count(F.lit(1)).alias("applications"),
+        F.sum("requested_amount").alias("requested_amount"),
+    )
+
+
+def recommended_action_summary(assessment: DataFrame) -> DataFrame:
+    """Per recommended action of the assessment: customers, defaulters, applications and mean score.
+
+    Customers without a band (no score or between bands) form the null action.
+    """
+    return assessment.groupBy("recommended_action").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count_if(F.col("has_defaults")).alias("customers_with_defaults"),
+        F.sum("total_applications").cast("long").alias("applications"),
+        F.sum("total_defaults").cast("long").alias("defaults"),
+        F.avg("avg_credit_score").alias("mean_credit_score"),
+    )

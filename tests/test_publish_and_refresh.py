@@ -115,3 +115,16 @@ def test_upsert_is_idempotent(spark, small_dir):
     expected = jobs.stg_loan_applications(spark, small_dir)
     assert twice.drop("extracted_at").exceptAll(expected).count() == 0
     assert twice.count() == expected.count()
+
+
+def test_json_lines_round_trip_is_exact(spark, sf_dir):
+    from loanpulse.sinks import exports
+
+    rows = read_table(spark, sf_dir, "account_transactions")
+    path = fresh_subdir(spark, "test-export") + "/transactions"
+    exports.write_json_lines(rows, path)
+    back = exports.read_json_lines(spark, path, schemas.ACCOUNT_TRANSACTIONS)
+    assert back.count() == rows.count()
+    assert back.exceptAll(rows).count() == 0 and rows.exceptAll(back).count() == 0
+    line = spark.read.text(path).where(F.col("value").contains('"merchant":null')).limit(1).collect()
+    assert line, "null fields are written as explicit keys"
