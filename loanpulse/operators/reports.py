@@ -548,24 +548,38 @@ LABEL_COLUMNS = [
 
 
 def label_variant_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """Label values outside their accepted list, with the list entry they fix to (if any)."""
-    parts = []
+    """Label values outside their accepted list, with the list entry they fix to (if any).
+
+    Each table is scanned once: its checked columns are unpivoted into
+    ``(column_name, value)`` items, counted with one partial aggregation.
+    """
+    by_table: dict[str, list[tuple[str, list[str]]]] = {}
     for table, column, accepted in LABEL_COLUMNS:
-        c = F.col(column)
-        part = (
+        by_table.setdefault(table, []).append((column, accepted))
+    parts = []
+    for table, columns in by_table.items():
+        items = F.array(
+            *[
+                F.when(
+                    F.col(column).isNotNull() & ~F.col(column).isin(accepted),
+                    F.struct(F.lit(column).alias("column_name"), F.col(column).alias("value")),
+                )
+                for column, accepted in columns
+            ]
+        )
+        counted = (
             tables[table]
-            .where(c.isNotNull() & ~c.isin(accepted))
-            .groupBy(c.alias("value"))
+            .select(F.explode(F.filter(items, lambda x: x.isNotNull())).alias("item"))
+            .groupBy("item.column_name", "item.value")
             .agg(F.count(F.lit(1)).alias("rows"))
-            .select(
-                F.lit(table).alias("table_name"),
-                F.lit(column).alias("column_name"),
-                "value",
-                "rows",
-                label_fix("value", accepted).alias("fixes_to"),
-            )
         )
-        parts.append(part)
+        fix = None
+        for column, accepted in columns:
+            fixed = label_fix("value", accepted)
+            fix = F.when(F.col("column_name") == column, fixed) if fix is None else fix.when(F.col("column_name") == column, fixed)
+        parts.append(
+            counted.select(F.lit(table).alias("table_name"), "column_name", "value", "rows", fix.alias("fixes_to"))
+        )
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
