@@ -75,30 +75,37 @@ def test_refresh_gates_and_resumes(spark, small_dir):
 
 
 def test_refresh_publishes_marts_when_checks_pass(spark, small_dir):
+    """Inputs cleaned so that every declared check passes: all 48 checks run and the marts publish."""
     t = LendingTables.load(spark, small_dir)
-    valid_email = F.concat(F.col("customer_id").cast("string"), F.lit("@example.com"))
-    clean = t.replace(
-        customers=t.customers.withColumn("email", valid_email).withColumn("annual_income", F.coalesce("annual_income", F.lit(0).cast("decimal(18,2)"))).where(
+    products = t.loan_products.where(F.col("risk_category").isin(schemas.RISK_CATEGORY))
+    apps = t.loan_applications.where(
+        F.col("loan_status").isin(schemas.LOAN_STATUS)
+        & F.col("customer_id").isNotNull()
+        & F.col("credit_score").isNotNull()
+    ).join(products.select("product_id"), "product_id", "left_semi")
+    txns = t.account_transactions.where(
+        F.col("transaction_type").isin(schemas.TRANSACTION_TYPE)
+        & F.col("customer_id").isNotNull()
+        & F.col("amount").isNotNull()
+    )
+    customers = (
+        t.customers.where(
             F.col("employment_status").isin(schemas.EMPLOYMENT_STATUS)
-        ),
-        loan_applications=t.loan_applications.where(
-            F.col("loan_status").isin(schemas.LOAN_STATUS) & F.col("customer_id").isNotNull()
-        ),
-        account_transactions=t.account_transactions.where(
-            F.col("transaction_type").isin(schemas.TRANSACTION_TYPE) & F.col("customer_id").isNotNull()
-        ),
-        loan_products=t.loan_products.where(F.col("risk_category").isin(schemas.RISK_CATEGORY)),
+            & F.col("last_name").isNotNull()
+            & F.col("annual_income").isNotNull()
+        )
+        .withColumn("email", F.concat(F.col("customer_id").cast("string"), F.lit("@example.com")))
+        .join(apps.select("customer_id"), "customer_id", "left_semi")
     )
+    clean = t.replace(customers=customers, loan_products=products, loan_applications=apps, account_transactions=txns)
     records = read_table(spark, small_dir, "api_records").where(F.lit(False))
     target = fresh_subdir(spark, "test-refresh-pass")
     report = refresh.gated_refresh(spark, records, clean, target, "2026-01-01").collect()
-    layers_run = {r["model"] for r in report}
-    if all(r["passed"] for r in report):
-        assert len(report) == 48
-        assert TableStore(spark, target).exists("customer_360")
-    else:
-        assert not TableStore(spark, target).exists("customer_360")
-        assert layers_run
+    assert len(report) == 48 and all(r["passed"] for r in report), [r for r in report if not r["passed"]]
+    store = TableStore(spark, target)
+    for mart in refresh.MART_TABLES:
+        assert store.exists(mart)
+    assert store.read("customer_360").count() == customers.count()
 
 
 def test_upsert_is_idempotent(spark, small_dir):
