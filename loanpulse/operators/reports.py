@@ -428,8 +428,7 @@ def score_band_distribution(profile: DataFrame) -> DataFrame:
         F.when(F.col("avg_credit_score").isNull(), F.lit("no_score")).otherwise(F.lit("between_bands")),
     )
     counts = profile.groupBy(band.alias("band")).agg(F.count(F.lit(1)).alias("customers"))
-    # One row per band value: the grouped result is as small as the band table.
-    total = F.sum("customers").over(Window.partitionBy())
+    total = counts.select(F.sum("customers")).scalar()
     return counts.select("band", "customers", (F.col("customers") / total).alias("share"))
 
 
