@@ -85,7 +85,7 @@ def is_test_row(application_id) -> F.Column:
     return (F.col(application_id) % 5) == 0
 
 
-def fit_default_model(features: DataFrame):
+def fit_default_model(features: DataFrame, reg_param: float = 0.001):
     """Fit the default-risk pipeline on labelled, non-test rows."""
     labelled = features.withColumn("label", _label(F.col("loan_status"))).where(F.col("label").isNotNull())
     train = labelled.where(~is_test_row("application_id"))
@@ -100,7 +100,7 @@ def fit_default_model(features: DataFrame):
             outputCol="features",
             handleInvalid="keep",
         ),
-        LogisticRegression(maxIter=100, regParam=0.001, elasticNetParam=0.0, standardization=True),
+        LogisticRegression(maxIter=100, regParam=reg_param, elasticNetParam=0.0, standardization=True),
     ]
     with_flags = train
     for c in _NUMERIC_FEATURES:
