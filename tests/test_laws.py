@@ -208,3 +208,23 @@ def test_mock_generators_are_partition_independent(spark, sf_dir):
     tx = synthetic.mock_transactions(spark, customers, 500, 7, "2026-01-01").collect()
     assert all((r["merchant"] is not None) == (r["transaction_type"] in ("payment", "refund")) for r in tx)
     assert all(10 <= r["amount"] <= 50_000 for r in tx)
+
+
+def test_approx_review_hours_percentiles(spark, sf_dir, staged_apps):
+    products = {r["product_id"]: r["product_type"] for r in read_table(spark, sf_dir, "loan_products").collect()}
+    groups = defaultdict(list)
+    for r in staged_apps:
+        if r["applied_at"] is not None and r["reviewed_at"] is not None:
+            hours = (r["reviewed_at"] - r["applied_at"]).total_seconds() / 3600.0
+            if hours >= 0:
+                groups[products.get(r["product_id"])].append(hours)
+    rows = {r["product_type"]: r for r in jobs.approx_review_hours_percentiles(spark, sf_dir).collect()}
+    assert set(rows) == set(groups)
+    for kind, values in groups.items():
+        for col, fraction in (("median_hours", 0.5), ("p95_hours", 0.95)):
+            got = rows[kind][col]
+            assert any(abs(v - got) < 1e-9 for v in values)
+            ranked = sorted(values)
+            n = len(ranked)
+            positions = [k for k in range(1, n + 1) if abs(ranked[k - 1] - got) < 1e-9]
+            assert any(abs(k - fraction * n) <= 0.01 * n + 1 for k in positions), (kind, col)
