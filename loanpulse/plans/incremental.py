@@ -37,6 +37,7 @@ class IncrementalTransactionSummary:
     """Per-customer transaction summary maintained from extraction batches."""
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+        """``buckets``: hash buckets of the stored state; size them so one bucket holds about a gigabyte."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.buckets = buckets
@@ -88,12 +89,16 @@ class IncrementalTransactionSummary:
             return False
         ensure_checkpoint_dir(self.spark)
         columns = batch.columns
-        incoming = batch.withColumn(CUSTOMER_BUCKET, bucket_of(F.col("customer_id"), self.buckets))
-        new_buckets = {r[0] for r in incoming.select(CUSTOMER_BUCKET).distinct().collect()}
+        # The batch is read once and kept in the shared folder for the steps below.
+        incoming = batch.withColumn(CUSTOMER_BUCKET, bucket_of(F.col("customer_id"), self.buckets)).checkpoint()
+        pairs = incoming.select(
+            CUSTOMER_BUCKET, bucket_of(F.col("transaction_id"), self.buckets).alias("_tbucket")
+        ).distinct().collect()
+        new_buckets = {r[0] for r in pairs}
         old_buckets = set()
         if self._has_state():
             ids = incoming.select("transaction_id").distinct()
-            id_buckets = [r[0] for r in ids.select(bucket_of(F.col("transaction_id"), self.buckets)).distinct().collect()]
+            id_buckets = sorted({r[1] for r in pairs})
             old = (
                 self.spark.read.parquet(self.index.path)
                 .where(F.col("_bucket").isin(id_buckets))
