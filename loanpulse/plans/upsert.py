@@ -57,6 +57,15 @@ class CurrentStateTable:
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.path).drop(BUCKET)
 
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """Stored rows for the keys in ``keys`` (one column named like the key).
+
+        Only the partitions of those keys' buckets are scanned.
+        """
+        buckets = [r[0] for r in keys.select(bucket_of(F.col(self.key), self.buckets)).distinct().collect()]
+        stored = self.spark.read.parquet(self.path).where(F.col(BUCKET).isin(buckets)).drop(BUCKET)
+        return stored.join(keys.select(self.key).distinct(), self.key, "left_semi")
+
     def create(self, rows: DataFrame) -> None:
         """Create (or replace) the table from rows of any versions."""
         latest = latest_per_key(rows, self.key, self.version_col)
