@@ -152,18 +152,21 @@ def ingest_file_report(records: DataFrame) -> DataFrame:
 def accepted_rows(records: DataFrame, spec: FeedSpec) -> DataFrame:
     """Typed rows of every accepted file of ``spec.feed`` plus ``file_name``, ``line_no``, ``received_at``.
 
-    A file is accepted when none of its records breaks a rule; the check is a
-    window per file over the record verdicts.
+    A file is accepted when none of its records breaks a rule. The verdict is
+    a per-file aggregate (combined map-side, so a large file is not one task)
+    joined back to the records. The rejected-file table has one row per file;
+    adaptive execution measures it after the aggregation and broadcasts it
+    when it is small, without a separate counting pass.
     """
     verdicts = record_verdicts(parse_feed(records, spec))
     broken = (
         F.col("malformed") | F.col("has_missing_key") | F.col("has_bad_type") | F.col("has_too_long") | F.col("has_bad_key")
     )
-    per_file = verdicts.withColumn(
-        "_file_ok", ~F.max(broken.cast("int")).over(Window.partitionBy("file_name")).cast("boolean")
-    )
+    rejected = verdicts.groupBy("file_name").agg(F.max(broken.cast("int")).alias("_broken")).where("_broken = 1")
     fields = [f.name for f in spec.fields.fields]
-    return per_file.where("_file_ok").select(*fields, "file_name", "line_no", "received_at")
+    return verdicts.join(rejected.select("file_name"), "file_name", "left_anti").select(
+        *fields, "file_name", "line_no", "received_at"
+    )
 
 
 def ingest_loan_applications(records: DataFrame) -> DataFrame:
