@@ -10,6 +10,7 @@ explicitly.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanpulse import schemas
 from loanpulse.config import DEFAULT_AS_OF, fresh_subdir
@@ -368,8 +369,13 @@ def load_jdbc_table(spark: SparkSession, root: str) -> DataFrame:
     Connection settings come from the environment (see :mod:`loanpulse.sinks.exports`).
     """
     settings = exports.jdbc_settings_from_env()
-    exports.write_jdbc_table(stg_loan_applications(spark, root), "stg_loan_applications", settings)
-    return exports.read_jdbc_table(spark, "stg_loan_applications", settings, schemas.APPLICATION_FIELDS)
+    staged = stg_loan_applications(spark, root)
+    exports.write_jdbc_table(staged, "stg_loan_applications", settings)
+    low, high = staged.agg(F.min("application_id"), F.max("application_id")).first()
+    bounds = (low, high) if low is not None else None
+    return exports.read_jdbc_table(
+        spark, "stg_loan_applications", settings, schemas.APPLICATION_FIELDS, "application_id", bounds
+    )
 
 
 # ---------------------------------------------------------------- mock data
