@@ -16,6 +16,7 @@ Subpackages:
 * ``plans`` - multi-step jobs: gated refresh, layer rebuild, upserts,
   incremental folds and point-in-time rebuilds.
 * ``streaming`` - Structured Streaming jobs over extraction-ordered records.
+* ``jobs`` - one runnable function per report or mart, ``job(spark, root)``.
 """
 
 __version__ = "0.1.0"
