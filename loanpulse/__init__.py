@@ -9,9 +9,9 @@ that Catalyst plans, prunes and distributes the work.
 Subpackages:
 
 * ``functions`` - column expressions shared by the models.
-* ``sources`` - readers: Parquet tables, JSON feed validation, CSV seeds, JDBC,
-  parallel mock-data generators.
-* ``sinks`` - writers: versioned publishing, JSON export, views.
+* ``sources`` - readers: Parquet tables, JSON feed files and their validation,
+  CSV seeds, parallel mock-data generators.
+* ``sinks`` - writers: versioned publishing, JSON Lines and JDBC exports.
 * ``operators`` - staging, models, marts, quality checks and analytic reports.
 * ``plans`` - multi-step jobs: gated refresh, layer rebuild, upserts,
   incremental folds and point-in-time rebuilds.

@@ -24,7 +24,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanpulse.config import as_date, small_side
+from loanpulse.config import as_date, ensure_checkpoint_dir, small_side
 from loanpulse.functions import age_years
 
 #: Loan statuses with a known outcome: defaulted (1) or repaid/performing (0).
@@ -118,8 +118,13 @@ def score_applications(model, features: DataFrame) -> DataFrame:
 
 
 def default_risk_classifier(staged_applications: DataFrame, products: DataFrame, customers: DataFrame, as_of=None) -> DataFrame:
-    """Default score in [0, 1] (higher is riskier) for every staged application."""
-    features = application_features(staged_applications, products, customers, as_of)
+    """Default score in [0, 1] (higher is riskier) for every staged application.
+
+    The features are checkpointed to the shared folder once, so fitting and
+    scoring do not each repeat the de-duplication and joins behind them.
+    """
+    ensure_checkpoint_dir(staged_applications.sparkSession)
+    features = application_features(staged_applications, products, customers, as_of).checkpoint()
     model = fit_default_model(features)
     return score_applications(model, features)
 
