@@ -74,7 +74,10 @@ def parse_feed(records: DataFrame, spec: FeedSpec) -> DataFrame:
             raw[f.name] = parsed_text
         else:
             token = F.col("_num_" + f.name)
-            raw[f.name] = F.when(parsed_text.isNotNull(), F.when(token != "", token).otherwise(parsed_text))
+            # The exact digits are used only when they agree with the parsed top-level value,
+            # so a same-named key inside a nested object cannot stand in for it.
+            agrees = (token != "") & (token.try_cast("double") == parsed_text.try_cast("double"))
+            raw[f.name] = F.when(parsed_text.isNotNull(), F.when(agrees, token).otherwise(parsed_text))
 
     required = F.array(*[F.lit(k) for k in spec.required])
     missing = F.when(~F.col("malformed"), F.array_except(required, F.col("_keys")))

@@ -197,3 +197,17 @@ def test_read_feed_files_arrays_and_lines(spark, tmp_path):
     assert got == [("array.json", i, i) for i in (1, 2, 3)] + [("lines.json", i, i) for i in (1, 2, 3)]
     report = {r["file_name"]: r["accepted"] for r in feeds.ingest_file_report(records).collect()}
     assert report == {"array.json": True, "lines.json": True}
+
+
+def test_numbers_are_read_from_the_top_level_value(spark):
+    # Made-up records: a nested object and a description that mention the amount key.
+    nested = {"meta": {"amount": 1.005}, **_txn(30, amount=12.5)}
+    body = json.dumps(nested)
+    assert body.index('"amount": 1.005') < body.index('"amount": 12.5')
+    described = _txn(31, description='note "amount": 99.999 inside text', amount=7.25)
+    precise = _txn(32, amount=1.005)
+    records = _records(spark, {"nested.json": [body], "described.json": [described], "precise.json": [precise]})
+    report = {r["file_name"]: r["n_bad_type"] for r in feeds.ingest_file_report(records).collect()}
+    assert report == {"nested.json": 0, "described.json": 0, "precise.json": 1}
+    amounts = {r["transaction_id"]: r["amount"] for r in feeds.ingest_transactions(records).collect()}
+    assert amounts == {30: Decimal("12.50"), 31: Decimal("7.25")}
