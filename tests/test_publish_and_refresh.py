@@ -135,3 +135,17 @@ def test_json_lines_round_trip_is_exact(spark, sf_dir):
     assert back.exceptAll(rows).count() == 0 and rows.exceptAll(back).count() == 0
     line = spark.read.text(path).where(F.col("value").contains('"merchant":null')).limit(1).collect()
     assert line, "null fields are written as explicit keys"
+
+
+@pytest.mark.parametrize("layer,checks,stored", [
+    ("staging", 21, ["stg_customers", "stg_transactions"]),
+    ("intermediate", 15, ["customer_risk_profile", "customer_transactions_summary"]),
+])
+def test_layer_rebuild_reports_and_stores(spark, small_dir, layer, checks, stored):
+    target = fresh_subdir(spark, f"test-rebuild-{layer}")
+    report = refresh.layer_rebuild(spark, LendingTables.load(spark, small_dir), target, layer, "2026-01-01").collect()
+    assert len(report) == checks
+    store = TableStore(spark, target)
+    for name in stored:
+        assert store.exists(name)
+        assert spark.table(name).count() == store.read(name).count()
