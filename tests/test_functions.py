@@ -6,7 +6,6 @@ import datetime as dt
 import random
 from decimal import ROUND_HALF_UP, Decimal
 
-from pyspark.sql import functions as F
 
 from loanpulse import functions as lf
 
