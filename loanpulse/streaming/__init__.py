@@ -1 +1 @@
-"""streaming"""
+"""Structured Streaming jobs over extraction-ordered lending records."""
