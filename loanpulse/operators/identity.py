@@ -1,15 +1,11 @@
 """Identity linking: connected components of customers sharing an email or phone.
 
-Customers and their normalised identifiers form a bipartite graph. Labels are
-propagated by alternating two aggregations - the least customer label per
-identifier, then the least identifier label per customer - until no label
-changes. Each round is a pair of partially aggregated shuffles, so an
-identifier shared by a very large number of customers is combined map-side.
-Each round's labels are checkpointed to the shared folder, which keeps the
-lineage short and lets a lost executor recompute only the latest round.
-
-The loop runs to convergence (at most the graph diameter in rounds); it does
-not stop early with partial components.
+Customers and their normalised identifiers form a bipartite graph. All
+customers of one identifier are linked to the least customer id among them (a
+partially aggregated grouping, so an identifier shared by a very large number
+of customers is combined before the shuffle), which keeps the number of links
+at the number of shared identifiers; see :mod:`loanpulse.operators.components`
+for how the links become groups.
 """
 
 from __future__ import annotations
@@ -17,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanpulse.config import ensure_checkpoint_dir
 from loanpulse.functions import normal_email, normal_phone
+from loanpulse.operators.components import connected_components
 
 
 def identity_links(customers: DataFrame) -> DataFrame:
@@ -35,26 +31,12 @@ def identity_links(customers: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(links: DataFrame, node: str = "customer_id", ident: str = "ident", safety_rounds: int = 10_000) -> DataFrame:
-    """``(node, component)`` where component is the least node id reachable through shared idents."""
-    spark = links.sparkSession
-    ensure_checkpoint_dir(spark)
-    links = links.select(F.col(node).alias("n"), F.col(ident).alias("i")).checkpoint()
-    labels = links.groupBy("n").agg(F.min("n").alias("c")).checkpoint()
-    for _ in range(safety_rounds):
-        ident_min = links.join(labels, "n").groupBy("i").agg(F.min("c").alias("ic"))
-        new = links.join(ident_min, "i").groupBy("n").agg(F.min("ic").alias("c")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("c", "old"), "n").where(F.col("c") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            return labels.select(F.col("n").alias(node), F.col("c").alias("component"))
-    raise RuntimeError("label propagation did not converge")
-
-
 def customer_identity_components(customers: DataFrame) -> DataFrame:
     """Customers in identity groups of two or more: group_id (least id) and group_size."""
-    comps = connected_components(identity_links(customers))
-    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("group_size")).where(F.col("group_size") >= 2)
+    links = identity_links(customers)
+    least = links.groupBy("ident").agg(F.min("customer_id").alias("least_id"))
+    comps = connected_components(links.join(least, "ident").distinct(), "customer_id", "least_id")
+    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("group_size")).where("group_size >= 2")
     return comps.join(sizes, "component").select(
-        "customer_id", F.col("component").alias("group_id"), "group_size"
+        F.col("node").alias("customer_id"), F.col("component").alias("group_id"), "group_size"
     )
