@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanpulse.llm import language, near_duplicates, packing
+from loanpulse.llm import language, near_duplicates, packing, quality_rules
 from loanpulse.sources.tables import read_table
 
 #: Quarter of the documents, by checksum of their id, that language training leaves out.
@@ -33,3 +33,11 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents as pieces of 1,024-token sequences that hold the corpus's mixture of sources."""
     return packing.pack(read_table(spark, root, "documents"), packing.default_tokenizer())
+
+
+def document_quality_rules(spark: SparkSession, root: str) -> DataFrame:
+    """The measures of every document and the quality rules' verdict on it."""
+    judged = quality_rules.with_rules(read_table(spark, root, "documents").select("doc_id", "text"))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "broken_rules"
+    )
