@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanpulse.llm import language, near_duplicates, packing, quality_rules
+from loanpulse.llm import decontamination, language, licences, near_duplicates, packing, personal_data, quality_classifier, quality_rules
 from loanpulse.sources.tables import read_table
 
 #: Quarter of the documents, by checksum of their id, that language training leaves out.
@@ -41,3 +41,25 @@ def document_quality_rules(spark: SparkSession, root: str) -> DataFrame:
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "broken_rules"
     )
+
+
+def document_quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The probability that each document is good, from its text and its source's record."""
+    return quality_classifier.classify_quality(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def document_licences(spark: SparkSession, root: str) -> DataFrame:
+    """Every licence notice in the documents."""
+    return licences.scan_licences(read_table(spark, root, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Every document that holds a benchmark question, with the question."""
+    return decontamination.contaminated_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal identifiers in every document: counts by kind, and where they are."""
+    found = personal_data.personal_data(read_table(spark, root, "documents"))
+    counts = [personal_data.count_of(F.col("base"), k).alias(f"n_{k}") for k in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(personal_data.listed(F.col("base")), 256).alias("base_sha256"), personal_data.listed(F.col("spans")).alias("spans"))

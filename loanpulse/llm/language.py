@@ -40,6 +40,8 @@ FAMILIES = {
 }
 #: Labelled texts used for training, about so many per language (all, if there are fewer).
 SAMPLE_PER_LANGUAGE = 1000
+#: Score below which no language stands out: both steps are close to a coin toss.
+LEAST_SCORE = 0.26
 #: Trigrams are counted in so many hashed columns.
 BUCKETS = 4096
 #: Characters read at once.
@@ -88,13 +90,13 @@ def has_letter(text: Column) -> Column:
 def train(labelled: DataFrame) -> LanguageModel:
     """Learn from the columns ``text`` and ``lang``; rows without a letter or a label are left out.
 
-    Raises ValueError if no labelled text is left.
+    If no labelled text is left, the model knows no language.
     """
     ensure_checkpoint_dir(labelled.sparkSession)
     usable = labelled.select("text", "lang").where(F.col("lang").isNotNull() & has_letter(F.col("text")))
     counts = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
     if not counts:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel((), (), np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
     sampled = usable.sampleBy("lang", {x: min(1.0, SAMPLE_PER_LANGUAGE / n) for x, n in counts.items()}, seed=17)
     profiles = sampled.mapInPandas(_profiles, "lang string, profile array<double>").select("lang", array_to_vector("profile").alias("features")).checkpoint()
     languages = tuple(sorted(counts))
@@ -119,11 +121,11 @@ def _winner(classes: list[str], margins: dict[tuple[str, str], float]) -> tuple[
     return best, float(1 / (1 + np.exp(-np.clip(2 * min(against[best]), -30, 30))))
 
 
-def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` (0 to 1) to every row, from the column ``text`` alone.
+def guess_language(text: Column, model: LanguageModel) -> Column:
+    """``struct<lang string, score double>`` for each text; score is from 0 to 1.
 
-    Texts that are null or have no letter get ``und`` and 0. Columns that
-    already have one of these names are replaced.
+    Texts that are null or have no letter get ``und`` and 0, and so do all texts
+    if the model knows no language.
     """
     families = sorted({family_of(x) for x in model.languages})
     members = {f: [x for x in model.languages if family_of(x) == f] for f in families}
@@ -133,10 +135,10 @@ def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     weights, biases = model.weights, model.biases
 
     @F.pandas_udf("lang string, score double")
-    def predict(texts: pd.Series) -> pd.DataFrame:
+    def guess(texts: pd.Series) -> pd.DataFrame:
         found = []
         for text in texts:
-            if text is None:
+            if text is None or not families:
                 found.append((UNDETERMINED, 0.0))
                 continue
             total, n = np.zeros(len(biases)), 0
@@ -149,6 +151,28 @@ def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
             found.append((lang, sure * surer))
         return pd.DataFrame(found, columns=["lang", "score"])
 
+    return guess.asNondeterministic()(F.when(has_letter(text), text))
+
+
+def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """Add ``lang_pred`` and ``score`` to every row, from the column ``text`` alone; see :func:`guess_language`.
+
+    Columns that already have one of these names are replaced.
+    """
     kept = [F.col(f"`{c}`") for c in documents.columns if c not in ("lang_pred", "score")]
-    guess = predict(F.when(has_letter(F.col("text")), F.col("text")))
-    return documents.select(*kept, guess.alias("_guess")).select(*kept, F.col("_guess.lang").alias("lang_pred"), F.col("_guess.score").alias("score"))
+    guessed = documents.select(*kept, guess_language(F.col("text"), model).alias("_guess"))
+    return guessed.select(*kept, F.col("_guess.lang").alias("lang_pred"), F.col("_guess.score").alias("score"))
+
+
+def in_known_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of ``documents`` that have a language; columns are unchanged.
+
+    Texts without a letter go, and texts that fit no language better than
+    another. A null ``lang``, if there is such a column, is filled in. If the model
+    knows no language, all texts with a letter stay.
+    """
+    columns = [F.coalesce("lang", "_guess.lang").alias("lang") if c == "lang" else F.col(f"`{c}`") for c in documents.columns]
+    if not model.languages:
+        return documents.where(has_letter(F.col("text")))
+    guessed = documents.withColumn("_guess", guess_language(F.col("text"), model))
+    return guessed.where((F.col("_guess.lang") != UNDETERMINED) & (F.col("_guess.score") >= LEAST_SCORE)).select(*columns)
