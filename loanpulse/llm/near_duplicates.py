@@ -42,7 +42,7 @@ from loanpulse.operators.components import connected_components
 MIN_SIMILARITY = 85
 #: Minimum hashes per document; every tree starts with three of its own.
 SIGNATURE = 64
-TREES = 16
+TREES = 21
 #: Signature values that a region's members share, from shallow to deep.
 DEPTHS = (3, 5, 8)
 #: Documents in a region that is not split further.
@@ -50,7 +50,7 @@ REGION_ROWS = 1000
 #: Centres of a region, each from its own share of the members.
 CENTRES = 4
 #: Following documents in a region's order that each document is compared with.
-NEIGHBOURS = 2
+NEIGHBOURS = 4
 #: Equal signature values below which a pair is ruled out (4.5 standard deviations below the threshold).
 LEAST_AGREEING = 41
 
