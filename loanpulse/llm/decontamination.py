@@ -38,14 +38,21 @@ _NUMBER, _UNIT, _NAME = "\u0001", "\u0002", "\u0003"
 
 
 def _marked(text: Column) -> Column:
-    """The text with a mark before each number, unit and name, and only spaces between words."""
+    """The text with a mark before each number, unit and name, and only spaces between words.
+
+    Texts without a digit, most of a corpus, skip what concerns numbers.
+    """
     units = "|".join(sorted((u.replace("$", r"\$") for u in UNITS), key=len, reverse=True))
-    text = F.regexp_replace(F.coalesce(text, F.lit("")), "[\u0001-\u0003]+", " ")
-    text = F.regexp_replace(text, r"\p{Lu}(?<=[\p{Ll}\p{N},;] \p{Lu})\p{Ll}++", _NAME + "$0")
-    text = F.regexp_replace(text, r"[0-9](?<![\p{L}\p{N}][0-9])[0-9]*+(?:[.,:/][0-9]++)*+", f" {_NUMBER}$0 ")
-    text = F.regexp_replace(text, f"(?i)({_NUMBER}[^ ]++ {{1,2}})({units})(?![\\p{{L}}\\p{{N}}])", f"$1{_UNIT}$2 ")
-    text = F.regexp_replace(text, "[^\\p{L}\\p{N}\u0001-\u0003%$€£.,:/ ]+", " ")
-    return F.regexp_replace(text, "[.,:/]++(?![0-9])|[.,:/]++(?<=[^0-9][.,:/])", " ")
+    text = F.coalesce(text, F.lit(""))
+    taken = text.contains(_NUMBER) | text.contains(_UNIT) | text.contains(_NAME)
+    text = F.when(taken, F.regexp_replace(text, "[\u0001-\u0003]+", " ")).otherwise(text)
+    named = F.regexp_replace(text, r"\p{Lu}(?<=[\p{Ll}\p{N},;] \p{Lu})\p{Ll}++", _NAME + "$0")
+    counted = F.regexp_replace(named, r"[0-9](?<![\p{L}\p{N}][0-9])[0-9]*+(?:[.,:/][0-9]++)*+", f" {_NUMBER}$0 ")
+    counted = F.regexp_replace(counted, f"(?i)({_NUMBER}[^ ]++ {{1,2}})({units})(?![\\p{{L}}\\p{{N}}])", f"$1{_UNIT}$2 ")
+    counted = F.regexp_replace(counted, "[^a-zA-Z0-9 \\p{L}\\p{N}\u0001-\u0003%$€£.,:/]+", " ")
+    counted = F.regexp_replace(counted, "[.,:/]++(?![0-9])|[.,:/]++(?<=[^0-9][.,:/])", " ")
+    plain = F.regexp_replace(named, "[^a-zA-Z \\p{L}\\p{N}\u0003%$€£]+", " ")
+    return F.when(text.rlike("[0-9]"), counted).otherwise(plain)
 
 
 def _words(marked: Column) -> Column:
@@ -97,7 +104,8 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame) -> DataFr
     known = broadcast_if_small(questions.select("window").distinct().checkpoint())
     texts = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     canonical = texts.select("doc_id", _template_words(_marked(F.col("text"))).alias("_words"))
-    seen = _with_windows(canonical).select("doc_id", F.explode("windows").alias("window")).join(known, "window").distinct().checkpoint()
+    # An outer explode: the plain one adds a filter that works out all windows a second time.
+    seen = _with_windows(canonical).select("doc_id", F.explode_outer("windows").alias("window")).join(known, "window").distinct().checkpoint()
     sizes = questions.groupBy("item").agg(F.count(F.lit(1)).alias("n"))
     shares = seen.join(questions, "window").groupBy("doc_id", "item").agg(F.count(F.lit(1)).alias("held")).join(sizes, "item")
     held = shares.withColumn("share", F.col("held") / F.col("n")).where(F.col("share") >= LEAST_SHARE).select("doc_id", "item", "share").checkpoint()
