@@ -9,13 +9,14 @@ compute its place from its queue's running total alone: no task has to wait for
 another's deficit, and nothing depends on how rows are partitioned.
 
 The stream of windows is cut into sequences of ``SEQUENCE`` tokens without gaps;
-only the last sequence of a corpus can be short. Texts are tokenised twice, once
-for their length and once when their place is known, because that costs less
-than storing and moving all token ids.
+only the last sequence of a corpus can be short. Token ids are stored once below
+the session's shared folder, two bytes each where the vocabulary allows, and
+fetched when all places are known.
 """
 
 from __future__ import annotations
 
+import base64
 import os
 import re
 import zlib
@@ -26,7 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanpulse.config import ensure_checkpoint_dir
+from loanpulse.config import fresh_subdir
 
 #: Tokens in a sequence.
 SEQUENCE = 1024
@@ -39,7 +40,9 @@ BLOCK_ROWS = 100_000
 #: Id that ends every document.
 END_ID = 0
 #: Distinct words whose ids a task remembers.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 500_000
+#: What the tokenizer takes as a unit before it merges bytes.
+UNITS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, source string"
 
@@ -47,23 +50,35 @@ PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long,
 class WordTokenizer:
     """Token ids of a text, remembering the ids of words.
 
-    A byte-level tokenizer starts a new unit at every space that follows a
-    character other than white space and precedes one, so words can be encoded
-    apart. Texts with a space before white space are encoded whole.
+    The tokenizer starts a new unit at every space that follows a character
+    other than white space and precedes one, so words can be encoded apart.
+    Texts with a space before white space are encoded whole.
     """
 
     _WIDE = re.compile(r" \s")
 
     def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
+        import tiktoken
 
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        with open(path, "rb") as ranks:
+            order = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks)}
+        self._encode = tiktoken.Encoding("corpus", pat_str=UNITS, mergeable_ranks=order, special_tokens={}).encode_ordinary
+        self._size = np.zeros(max(order.values()) + 1, np.int64)
+        self._size[list(order.values())] = [len(token) for token in order]
         self._known: dict[str, bytes] = {}
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+    def _learn(self, words: list[str]) -> None:
+        """Encode words in one go, and tell their ids apart by the bytes that each id stands for."""
+        ids = np.array(self._encode(" " + " ".join(words)), "<u4")
+        ends = np.cumsum([1 + len(w.encode("utf-8", "replace")) for w in words])
+        cuts = 4 * (np.searchsorted(np.cumsum(self._size[ids]), ends) + 1)
+        data, at = ids.tobytes(), 0
+        for word, cut in zip(words, cuts.tolist(), strict=True):
+            self._known[word] = data[at:cut]
+            at = cut
+
+    def _ids(self, text: str) -> bytes:
+        return np.array(self._encode(text), "<u4").tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """The ids as little-endian unsigned 32-bit integers, with the end id."""
@@ -71,16 +86,15 @@ class WordTokenizer:
         if not text:
             return end
         if self._WIDE.search(text):
-            return self._ids([text])[0] + end
+            return self._ids(text) + end
         first, *words = text.split(" ")
         known = self._known
-        missing = [w for w in dict.fromkeys(words) if w not in known]
-        if missing:
-            if len(known) + len(missing) > REMEMBERED_WORDS:
-                known.clear()
-                missing = list(dict.fromkeys(words))
-            known.update(zip(missing, self._ids([" " + w for w in missing]), strict=True))
-        return b"".join([*(self._ids([first]) if first else ()), *map(known.__getitem__, words), end])
+        if len(known) > REMEMBERED_WORDS:
+            known.clear()
+        known.setdefault("", self._ids(" "))
+        if missing := [w for w in dict.fromkeys(words) if w not in known]:
+            self._learn(missing)
+        return b"".join([self._ids(first), *map(known.__getitem__, words), end])
 
 
 def _with_running_total(sizes: DataFrame) -> DataFrame:
@@ -127,21 +141,26 @@ def pack(documents: DataFrame, tokenizer: str, window_sequences: int = WINDOW_SE
     ``ids_crc32`` is the checksum of the piece's ids as little-endian unsigned
     32-bit integers, ``doc_tokens`` the document's ids with the end id. Null
     texts count as empty and take one token. ``tokenizer`` is the path of a
-    byte-level tokenizer file that every executor can read. Rows that repeat an
+    byte-level vocabulary, as merge ranks, that every executor can read. Rows that repeat an
     id are documents of their own; a null source is a source. Other columns are
     ignored; an empty table gives an empty result.
     """
-    ensure_checkpoint_dir(documents.sparkSession)
     source = F.coalesce(F.col("source").cast("string"), F.lit("")) if "source" in documents.columns else F.lit("")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), source.alias("source"), "text").withColumn("row", F.xxhash64("source", "text"))
 
-    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    narrow = "<u2" if _vocabulary(tokenizer) <= 1 << 16 else "<u4"
+
+    def tokenise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = WordTokenizer(tokenizer).encode
         for batch in batches:
-            yield batch.drop(columns="text").assign(tokens=[len(encode(t)) // 4 for t in batch["text"]])
-
-    sizes = texts.mapInPandas(measure, "doc_id long, source string, row long, tokens long")
-    sizes = sizes.select("doc_id", "row", F.pmod(F.xxhash64("source"), F.lit(QUEUES)).alias("queue"), "tokens").checkpoint()
+            ids = [np.frombuffer(encode(t), "<u4") for t in batch["text"]]
+            yield batch.drop(columns="text").assign(tokens=[len(x) for x in ids], ids=[x.astype(narrow).tobytes() for x in ids])
+
+    folder = fresh_subdir(documents.sparkSession, "token-ids")
+    made = texts.mapInPandas(tokenise, "doc_id long, source string, row long, tokens long, ids binary")
+    made.write.option("compression", "zstd").parquet(folder)
+    stored = documents.sparkSession.read.parquet(folder)
+    sizes = stored.select("doc_id", "row", F.pmod(F.xxhash64("source"), F.lit(QUEUES)).alias("queue"), "tokens")
     queues = {r["queue"]: r["n"] for r in sizes.groupBy("queue").agg(F.sum("tokens").alias("n")).collect()}
     total, low, share = sum(queues.values()), 0, {}
     for queue, n in sorted(queues.items()):
@@ -150,11 +169,10 @@ def pack(documents: DataFrame, tokenizer: str, window_sequences: int = WINDOW_SE
     window = window_sequences * SEQUENCE
 
     def lay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = WordTokenizer(tokenizer).encode
         for batch in batches:
             rows = []
-            for doc, source, text, queue, before in zip(*(batch[c] for c in ("doc_id", "source", "text", "queue", "before")), strict=True):
-                ids = encode(text)
+            for doc, source, packed, queue, before in zip(*(batch[c] for c in ("doc_id", "source", "ids", "queue", "before")), strict=True):
+                ids = np.frombuffer(packed, narrow).astype("<u4").tobytes()
                 for start, place, n in _places(int(before), len(ids) // 4, *share[queue], total, window):
                     while n:
                         take = min(n, SEQUENCE - place % SEQUENCE)
@@ -163,15 +181,21 @@ def pack(documents: DataFrame, tokenizer: str, window_sequences: int = WINDOW_SE
                         start, place, n = start + take, place + take, n - take
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in PIECES.split(", ")])
 
-    placed, keys = _with_running_total(sizes).select("doc_id", "row", "queue", "before"), ["doc_id", "row"]
-    if not sizes.groupBy(*keys).count().where("count > 1").isEmpty():
-        keys.append("copy")
-        placed = placed.withColumn("copy", F.row_number().over(Window.partitionBy("doc_id", "row").orderBy("before")))
-        texts = texts.withColumn("copy", F.row_number().over(Window.partitionBy("doc_id", "row").orderBy("source")))
-    same = [texts[k].eqNullSafe(placed[k]) for k in keys]
-    return texts.join(placed, same).select(texts["doc_id"], "source", "text", "queue", "before").mapInPandas(lay, PIECES)
+    placed = _with_running_total(sizes).select(F.col("doc_id").alias("_id"), F.col("row").alias("_row"), "queue", "before")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("row") == F.col("_row"))
+    if not sizes.groupBy("doc_id", "row").count().where("count > 1").isEmpty():
+        placed = placed.withColumn("_copy", F.row_number().over(Window.partitionBy("_id", "_row").orderBy("before")))
+        stored = stored.withColumn("copy", F.row_number().over(Window.partitionBy("doc_id", "row").orderBy("tokens")))
+        same = same & (F.col("copy") == F.col("_copy"))
+    return stored.join(placed, same).select("doc_id", "source", "ids", "queue", "before").mapInPandas(lay, PIECES)
+
+
+def _vocabulary(path: str) -> int:
+    """One more than the greatest id."""
+    with open(path, "rb") as ranks:
+        return 1 + max(int(line.split()[1]) for line in ranks)
 
 
 def default_tokenizer() -> str:
-    """The 50,257-id byte-level tokenizer in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    """The ranks of the 50,257-id byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")

@@ -66,7 +66,7 @@ def _passes_luhn(digits: Column) -> Column:
 
 def _valid(kind: str, value: Column) -> Column:
     if kind == "ip":
-        part = "0*+(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
+        part = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
         return value.rlike(rf"^{part}(?:\.{part}){{3}}$")
     if kind == "card":
         return F.when(F.length(_digits(value)).between(12, 19), _passes_luhn(_digits(value))).otherwise(F.lit(False))
