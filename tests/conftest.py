@@ -6,7 +6,6 @@ The folder that holds ``sf0.001``, ``sf0.01`` and ``sf0.1`` comes from the
 
 from __future__ import annotations
 
-import os
 import sys
 import tempfile
 from pathlib import Path
@@ -14,6 +13,9 @@ from pathlib import Path
 import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
+sys.path.insert(0, str(Path(__file__).resolve().parent))
+
+from table_sets import data_root
 
 LENDING_TABLES = [
     "customers",
@@ -25,10 +27,6 @@ LENDING_TABLES = [
 ]
 
 
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
-
-
 @pytest.fixture(scope="session")
 def sf_dir() -> str:
     return str(data_root() / "sf0.01")
@@ -52,13 +50,10 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.warehouse.dir", scratch + "/warehouse")
+        .config("spark.checkpoint.dir", scratch + "/shared")
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", scratch + "/shared")
-    if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(scratch + "/rdd-checkpoints")
     yield session
     session.stop()
 

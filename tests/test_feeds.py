@@ -10,7 +10,7 @@ from decimal import Decimal, InvalidOperation
 
 import pytest
 
-from conftest import data_root
+from table_sets import data_root
 from loanpulse import schemas
 from loanpulse.sources import feeds
 from loanpulse.sources.tables import read_table
