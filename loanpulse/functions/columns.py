@@ -139,7 +139,7 @@ def month_start(ts) -> Column:
 
 def label_fix(value, accepted: list[str]) -> Column:
     """The accepted label equal to ``value`` once trimmed and lower-cased, else null."""
-    normal = F.lower(F.trim(col(value)))
+    normal = F.lower(F.regexp_replace(col(value), r"^\s+|\s+$", ""))
     return F.when(normal.isin(accepted), normal)
 
 

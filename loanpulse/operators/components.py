@@ -1,8 +1,8 @@
 """Connected components of an undirected graph, by repeated contraction.
 
-Every round points each remaining node at its least neighbour, follows that
-pointer once more and replaces the endpoints of all edges by what they point
-at. Edges inside one group vanish, so the edge table shrinks from round to
+Every round points each remaining node at its least neighbour, follows these
+pointers to their ends and replaces the endpoints of all edges by what they
+point at. Edges inside one group vanish, so the edge table shrinks from round to
 round and long chains take a number of rounds that grows with the logarithm of
 their length. All steps are joins and partially aggregated groupings: a node
 with very many edges is combined before the shuffle.
@@ -30,13 +30,22 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     while not left.isEmpty():
         both = left.unionByName(left.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("at"), F.least("a", "b").alias("to")).checkpoint()
-        onward = least.select(F.col("at").alias("to"), F.col("to").alias("beyond"))
-        jump = least.join(onward, "to").select("at", F.col("beyond").alias("to")).checkpoint()
+        jump = _to_the_end(least)
         members = _follow(members, jump, "root").checkpoint()
         left = _proper(_follow(_follow(left, jump, "a"), jump, "b")).checkpoint()
     return members.select("node", F.col("root").alias("component"))
 
 
+def _to_the_end(jump: DataFrame) -> DataFrame:
+    """Follow every pointer to its end; each step doubles the distance that a pointer spans."""
+    while True:
+        onward = jump.select(F.col("at").alias("to"), F.col("to").alias("beyond"))
+        further = jump.join(onward, "to").select("at", F.col("beyond").alias("to"), (F.col("to") != F.col("beyond")).alias("moved")).checkpoint()
+        jump = further.drop("moved")
+        if further.where("moved").isEmpty():
+            return jump
+
+
 def _proper(edges: DataFrame) -> DataFrame:
     """Each edge once, without loops."""
     return edges.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()

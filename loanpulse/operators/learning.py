@@ -42,6 +42,11 @@ _NUMERIC_FEATURES = [
 ]
 
 
+def _at_least_zero(amount):
+    """Negative amounts as zero; a missing amount stays missing."""
+    return F.when(amount > 0, amount).when(amount <= 0, F.lit(0.0))
+
+
 def application_features(staged_applications: DataFrame, products: DataFrame, customers: DataFrame, as_of=None) -> DataFrame:
     """Feature columns per staged application (no outcome or review columns used)."""
     prod = small_side(products.select(F.col("product_id").alias("_pid"), "product_type", "base_interest_rate"))
@@ -62,9 +67,9 @@ def application_features(staged_applications: DataFrame, products: DataFrame, cu
         "loan_status",
         clipped.alias("f_score"),
         F.col("debt_to_income_ratio").cast("double").alias("f_ratio"),
-        F.log1p(F.greatest(amount, F.lit(0.0))).alias("f_log_amount"),
-        F.log1p(F.greatest(income, F.lit(0.0))).alias("f_log_income"),
-        F.log1p(F.greatest(F.col("_cust_income").cast("double"), F.lit(0.0))).alias("f_log_customer_income"),
+        F.log1p(_at_least_zero(amount)).alias("f_log_amount"),
+        F.log1p(_at_least_zero(income)).alias("f_log_income"),
+        F.log1p(_at_least_zero(F.col("_cust_income").cast("double"))).alias("f_log_customer_income"),
         F.col("base_interest_rate").cast("double").alias("f_rate"),
         F.try_divide(amount, F.when(income > 0, income)).alias("f_amount_to_income"),
         F.col("_age").cast("double").alias("f_age"),
@@ -144,6 +149,13 @@ def held_out_auc(scores: DataFrame, staged_applications: DataFrame) -> float:
 _SEGMENT_FEATURES = ["avg_credit_score", "avg_debt_to_income_ratio", "annual_income"]
 
 
+def _farthest(z: DataFrame, centres: list[list[float]], cols: list[str]) -> list[float] | None:
+    """The customer farthest from its centre, or None if all lie on theirs."""
+    _, best = _nearest(centres, cols)
+    row = z.select(best.alias("far"), *cols).orderBy(F.desc("far"), *cols).first()
+    return [float(row[c]) for c in cols] if row and row["far"] > 0 else None
+
+
 def _nearest(centres: list[list[float]], cols: list[str]):
     """Column expressions: index of the nearest centre and the squared distance to it."""
     dists = [
@@ -157,8 +169,13 @@ def _nearest(centres: list[list[float]], cols: list[str]):
     return idx, best
 
 
-def customer_kmeans_segments(profile: DataFrame, k: int = 5, seed: int = 7, max_refinements: int = 100) -> DataFrame:
-    """Customers with all three features: segment (0..k-1) and distance to its centre."""
+def customer_kmeans_segments(profile: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
+    """Customers with all three features: segment (0..k-1) and distance to its centre.
+
+    Centres are refined until they stay where they are, so each is the mean of
+    its members. A segment that loses all members starts anew at the customer
+    farthest from its centre.
+    """
     base = profile.where(
         F.col("avg_credit_score").isNotNull()
         & F.col("avg_debt_to_income_ratio").isNotNull()
@@ -181,7 +198,8 @@ def customer_kmeans_segments(profile: DataFrame, k: int = 5, seed: int = 7, max_
     model = kmeans.fit(VectorAssembler(inputCols=cols, outputCol="features").transform(z))
     centres = [list(map(float, c)) for c in model.clusterCenters()]
 
-    for _ in range(max_refinements):
+    moved = 1.0
+    while moved > 1e-12:
         idx, _ = _nearest(centres, cols)
         means = (
             z.select(idx.alias("segment"), *cols)
@@ -192,10 +210,11 @@ def customer_kmeans_segments(profile: DataFrame, k: int = 5, seed: int = 7, max_
         new = [list(c) for c in centres]
         for row in means:
             new[row["segment"]] = [float(row[c]) for c in cols]
+        empty = set(range(len(centres))) - {row["segment"] for row in means}
+        if means and empty and (far := _farthest(z, centres, cols)):
+            new[min(empty)] = far
         moved = max(abs(a - b) for ca, cb in zip(centres, new) for a, b in zip(ca, cb))
         centres = new
-        if moved <= 1e-12:
-            break
 
     idx, best = _nearest(centres, cols)
     return z.select("customer_id", idx.cast("int").alias("segment"), F.sqrt(best).alias("distance"))

@@ -7,5 +7,5 @@ WITH v AS (
   UNION ALL SELECT 'account_transactions', 'transaction_type', transaction_type, ['deposit','withdrawal','transfer','payment','refund'] FROM account_transactions
   UNION ALL SELECT 'account_transactions', 'status', status, ['completed','pending','failed'] FROM account_transactions)
 SELECT table_name, column_name, value, count(*) AS rows,
-       CASE WHEN list_contains(any_value(ok), lower(trim(value))) THEN lower(trim(value)) END AS fixes_to
+       CASE WHEN list_contains(any_value(ok), lower(regexp_replace(value, '^\s+|\s+$', '', 'g'))) THEN lower(regexp_replace(value, '^\s+|\s+$', '', 'g')) END AS fixes_to
 FROM v WHERE value IS NOT NULL AND NOT list_contains(ok, value) GROUP BY table_name, column_name, value

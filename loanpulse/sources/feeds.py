@@ -54,7 +54,8 @@ def parse_feed(records: DataFrame, spec: FeedSpec) -> DataFrame:
     base = records.where(F.col("feed") == spec.feed)
     trimmed = F.trim(F.col("body"))
     keys = F.json_object_keys("body")
-    malformed = keys.isNull() | ~trimmed.startswith("{") | ~trimmed.endswith("}")
+    objects = F.size(F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<string>"))
+    malformed = keys.isNull() | (F.coalesce(objects, F.lit(0)) != 1) | ~trimmed.startswith("{") | ~trimmed.endswith("}")
     parsed = base.select(
         "record_id",
         "feed",

@@ -35,6 +35,7 @@ def read_seed_text(spark: SparkSession, path: str, schema: T.StructType) -> Data
         .option("header", "true")
         .option("mode", "FAILFAST")
         .option("multiLine", "true")
+        .option("enforceSchema", "false")
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")

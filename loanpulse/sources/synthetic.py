@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanpulse import schemas
-from loanpulse.config import as_timestamp
+from loanpulse.config import as_timestamp, ensure_checkpoint_dir
 
 # Syllables and company suffixes used to invent merchant names and descriptions.
 SYLLABLES = ["bel", "cor", "dan", "fen", "gar", "hol", "kal", "lem", "mor", "nor",
@@ -52,10 +52,15 @@ def _cents(seed: int, field: str, low: int, high: int):
     return (_uniform_int(seed, field, low * 100, high * 100) / F.lit(100)).cast(schemas.MONEY)
 
 
-def dense_ids(ids: DataFrame, column: str, partitions: int = 16) -> tuple[DataFrame, int]:
-    """``(rank, id)`` with rank 0..n-1 in id order, computed without a global window."""
+def dense_ids(ids: DataFrame, column: str) -> tuple[DataFrame, int]:
+    """``(rank, id)`` with rank 0..n-1 in id order, computed without a global window.
+
+    Range partitions are drawn from a sample that can differ each time, so they
+    are stored before they are counted and ranked.
+    """
+    ensure_checkpoint_dir(ids.sparkSession)
     distinct = ids.select(F.col(column).alias("_id")).where(F.col("_id").isNotNull()).distinct()
-    ranged = distinct.repartitionByRange(partitions, "_id").withColumn("_pid", F.spark_partition_id())
+    ranged = distinct.repartitionByRange("_id").withColumn("_pid", F.spark_partition_id()).checkpoint()
     counts = {r["_pid"]: r["count"] for r in ranged.groupBy("_pid").count().collect()}
     offsets, total = {}, 0
     for pid in sorted(counts):
@@ -85,7 +90,7 @@ def _words(seed: int, field: str, count: int):
         b = _pick(seed, f"{field}:{i}:b", SYLLABLES)
         words.append(F.concat(a, b))
     sentence = F.concat_ws(" ", *words)
-    return F.concat(F.upper(F.substring(sentence, 1, 1)), F.substring(sentence, 2, 10_000), F.lit("."))
+    return F.concat(F.upper(F.substring(sentence, 1, 1)), F.substr(sentence, F.lit(2)), F.lit("."))
 
 
 def _time_before(seed: int, field: str, as_of: _dt.datetime):
