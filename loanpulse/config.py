@@ -1,16 +1,11 @@
-"""Session-level helpers: shared storage, size-checked broadcasts, defaults."""
+"""Session-level helpers: shared storage and defaults."""
 
 from __future__ import annotations
 
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-#: Largest lookup table (in rows) that the models will broadcast. Lookup
-#: tables above this size are joined with a shuffle instead.
-BROADCAST_ROW_LIMIT = 200_000
+from pyspark.sql import SparkSession
 
 #: Default reporting date used when a caller does not supply one.
 DEFAULT_AS_OF = _dt.date(2026, 1, 1)
@@ -59,31 +54,6 @@ def fresh_subdir(spark: SparkSession, prefix: str) -> str:
     return f"{shared_dir(spark)}/{prefix}-{uuid.uuid4().hex[:12]}"
 
 
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` holds at most ``limit`` rows.
-
-    Reads at most ``limit + 1`` rows, so the check stays cheap on large inputs.
-    """
-    return df.limit(limit + 1).count() <= limit
-
-
-_SMALL_SIDE_CACHE: dict[tuple, bool] = {}
-
-
-def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark a lookup table for broadcast when its row count is proven small.
-
-    Above the limit the table is returned unchanged and the join shuffles.
-    The verdict is remembered per logical plan and set of input files, so a
-    lookup used by several queries of a session is counted once, and a
-    rewritten table (new files) is counted again.
-    """
-    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), limit)
-    if key not in _SMALL_SIDE_CACHE:
-        _SMALL_SIDE_CACHE[key] = row_count_at_most(df, limit)
-    return F.broadcast(df) if _SMALL_SIDE_CACHE[key] else df
-
-
 def as_date(value) -> _dt.date:
     """Accept a date, datetime or ISO string and return a date."""
     if value is None:

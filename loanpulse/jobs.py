@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanpulse import schemas
-from loanpulse.config import DEFAULT_AS_OF, fresh_subdir
-from loanpulse.operators import identity, layers, learning, models, quality, reports, sketches, staging
+from loanpulse.config import DEFAULT_AS_OF, fresh_subdir, shared_dir
+from loanpulse.operators import exposure, identity, layers, learning, models, quality, reports, sketches, staging
 from loanpulse.plans import history, refresh
 from loanpulse.sinks import exports
+from loanpulse.sinks.publish import TableStore
 from loanpulse.sources import feeds, synthetic
 from loanpulse.sources.tables import LendingTables, read_table
 
@@ -66,23 +67,37 @@ def customer_transactions_summary(spark: SparkSession, root: str) -> DataFrame:
     return models.customer_transactions_summary(read_table(spark, root, "account_transactions"))
 
 
-def customer_risk_assessment(spark: SparkSession, root: str) -> DataFrame:
+def _stored_mart(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    """Replace the stored table ``lending.<name>`` below the shared folder, and read it back."""
+    store = TableStore(spark, f"{shared_dir(spark)}/marts")
+    return store.read(name, store.publish(rows, name))
+
+
+def _risk_assessment(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     return models.customer_risk_assessment(
         t.customers, t.loan_applications, t.credit_score_bands, t.account_transactions, AS_OF
     )
 
 
+def customer_risk_assessment(spark: SparkSession, root: str) -> DataFrame:
+    """The stored risk assessment mart, rebuilt in full."""
+    return _stored_mart(spark, "customer_risk_assessment", _risk_assessment(spark, root))
+
+
 def customer_360(spark: SparkSession, root: str) -> DataFrame:
+    """The stored customer 360 mart, rebuilt in full."""
     t = _tables(spark, root)
-    return models.customer_360(
+    rows = models.customer_360(
         t.customers, t.loan_applications, t.credit_score_bands, t.account_transactions, t.loan_products, AS_OF
     )
+    return _stored_mart(spark, "customer_360", rows)
 
 
 def loan_portfolio(spark: SparkSession, root: str) -> DataFrame:
+    """The stored loan portfolio mart, rebuilt in full."""
     t = _tables(spark, root)
-    return models.loan_portfolio(t.loan_applications, t.loan_products)
+    return _stored_mart(spark, "loan_portfolio", models.loan_portfolio(t.loan_applications, t.loan_products))
 
 
 def latest_application_per_customer(spark: SparkSession, root: str) -> DataFrame:
@@ -168,7 +183,7 @@ def portfolio_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def risk_debt_segment_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return reports.risk_debt_segment_matrix(customer_risk_assessment(spark, root))
+    return reports.risk_debt_segment_matrix(_risk_assessment(spark, root))
 
 
 def approx_distinct_customers_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -406,4 +421,26 @@ def eligibility_by_product(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recommended_action_summary(spark: SparkSession, root: str) -> DataFrame:
-    return reports.recommended_action_summary(customer_risk_assessment(spark, root))
+    return reports.recommended_action_summary(_risk_assessment(spark, root))
+
+
+def customer_exposure_limits(spark: SparkSession, root: str) -> DataFrame:
+    return exposure.customer_exposure_limits(read_table(spark, root, "customers"), _staged_apps(spark, root))
+
+
+def expected_loss_by_product(spark: SparkSession, root: str) -> DataFrame:
+    return exposure.expected_loss_by_product(
+        _staged_apps(spark, root), read_table(spark, root, "loan_products"), read_table(spark, root, "credit_score_bands")
+    )
+
+
+def merged_customer_records(spark: SparkSession, root: str) -> DataFrame:
+    """One record per person; which customer id was merged into which is stored as ``lending.customer_merges``."""
+    customers = read_table(spark, root, "customers")
+    merges = _stored_mart(spark, "customer_merges", exposure.customer_merges(customers, identity.customer_identity_components(customers)))
+    return exposure.merged_customer_records(customers, merges, _staged_apps(spark, root), _staged_txns(spark, root))
+
+
+def refresh_run_log(spark: SparkSession, root: str) -> DataFrame:
+    """Every step of every refresh run, from the stored run events."""
+    return exposure.refresh_run_log(read_table(spark, root, "refresh_run_events"))

@@ -24,7 +24,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanpulse.config import as_date, ensure_checkpoint_dir, small_side
+from loanpulse.config import as_date, ensure_checkpoint_dir
 from loanpulse.functions import age_years
 
 #: Loan statuses with a known outcome: defaulted (1) or repaid/performing (0).
@@ -49,7 +49,7 @@ def _at_least_zero(amount):
 
 def application_features(staged_applications: DataFrame, products: DataFrame, customers: DataFrame, as_of=None) -> DataFrame:
     """Feature columns per staged application (no outcome or review columns used)."""
-    prod = small_side(products.select(F.col("product_id").alias("_pid"), "product_type", "base_interest_rate"))
+    prod = products.select(F.col("product_id").alias("_pid"), "product_type", "base_interest_rate")
     cust = customers.select(
         F.col("customer_id").alias("_cid"),
         F.col("annual_income").alias("_cust_income"),

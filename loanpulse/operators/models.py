@@ -6,8 +6,8 @@ Shapes chosen for scale:
   customer table, so applications never multiply transactions and joins see
   one row per customer on each side. Aggregations run partial (map-side) and
   final phases, which absorbs hot customers.
-* Lookup tables (products, score bands) are broadcast only after their row
-  count is checked (:func:`loanpulse.config.small_side`).
+* Lookup tables (products, score bands) carry no hint: adaptive
+  execution broadcasts them while their measured size allows it.
 * The score-band match compares exact integer sums with the bounds
   (``score_min * n <= sum <= score_max * n``), so a fractional mean such as
   789.5 matches no band, as it would with the unrounded mean.
@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanpulse import schemas
-from loanpulse.config import small_side
 from loanpulse.functions import (
     amount_eligibility,
     annual_interest,
@@ -142,18 +141,16 @@ def transaction_summary(staged_transactions: DataFrame) -> DataFrame:
 def band_match(profile: DataFrame, bands: DataFrame) -> DataFrame:
     """Left-join the band whose inclusive integer bounds hold the exact mean score.
 
-    ``profile`` carries ``_score_sum`` and ``_score_n``. The bands table is
-    broadcast when small; the join is a nested-loop join against that copy.
+    ``profile`` carries ``_score_sum`` and ``_score_n``. A range join
+    has no key to shuffle on, so every task holds the handful of bands.
     """
-    b = small_side(
-        bands.select(
-            F.col("band_name").alias("credit_band"),
-            "score_min",
-            "score_max",
-            "risk_level",
-            "recommended_action",
-            "default_probability",
-        )
+    b = bands.select(
+        F.col("band_name").alias("credit_band"),
+        "score_min",
+        "score_max",
+        "risk_level",
+        "recommended_action",
+        "default_probability",
     )
     cond = (
         (F.col("_score_n") > 0)
@@ -203,16 +200,14 @@ def customer_risk_profile(
 
 
 def loan_application_summary_from_staged(staged_applications: DataFrame, products: DataFrame) -> DataFrame:
-    prod = small_side(
-        products.select(
-            F.col("product_id").alias("_product_id"),
-            "product_name",
-            "product_type",
-            "base_interest_rate",
-            "risk_category",
-            "min_amount",
-            "max_amount",
-        )
+    prod = products.select(
+        F.col("product_id").alias("_product_id"),
+        "product_name",
+        "product_type",
+        "base_interest_rate",
+        "risk_category",
+        "min_amount",
+        "max_amount",
     )
     joined = staged_applications.join(prod, F.col("product_id") == F.col("_product_id"), "left")
     return joined.select(

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanpulse import schemas
-from loanpulse.config import as_date, small_side
+from loanpulse.config import as_date
 from loanpulse.functions import (
     age_years,
     exact_mean_double,
@@ -35,10 +35,12 @@ from loanpulse.operators.asof import asof_latest
 from loanpulse.operators.sequences import previous_in_group, trailing_30d_counts
 
 _MICROS_PER_DAY = 86_400_000_000
+#: Parts into which each customer's transactions are split for joins with per-customer statistics.
+CUSTOMER_SHARES = 8
 
 
 def _product_types(products: DataFrame) -> DataFrame:
-    return small_side(products.select(F.col("product_id").alias("_pid"), "product_type"))
+    return products.select(F.col("product_id").alias("_pid"), "product_type")
 
 
 def with_product_type(staged_applications: DataFrame, products: DataFrame) -> DataFrame:
@@ -181,7 +183,10 @@ def transaction_amount_outliers(staged_transactions: DataFrame, min_rows: int =
         )
         .where(F.col("_n") >= min_rows)
     )
-    joined = base.join(stats, ["customer_id", "transaction_type"], "inner")
+    # Statistics are repeated once per share, so that the rows of one busy customer go to several tasks.
+    share = F.pmod(F.xxhash64("transaction_id"), F.lit(CUSTOMER_SHARES)).cast("int")
+    shares = F.explode(F.sequence(F.lit(0), F.lit(CUSTOMER_SHARES - 1)))
+    joined = base.withColumn("_share", share).join(stats.withColumn("_share", shares), ["customer_id", "transaction_type", "_share"])
     amt = F.col("amount").cast("double")
     return joined.where(amt > F.col("_mean") + F.lit(z_limit) * F.col("_sd")).select(
         "transaction_id",
@@ -322,7 +327,7 @@ def balance_before_application(staged_applications: DataFrame, staged_transactio
 
 def application_score_band(staged_applications: DataFrame, bands: DataFrame) -> DataFrame:
     """Each application with the band holding its own credit score (inclusive bounds)."""
-    b = small_side(bands.select("band_id", "band_name", "risk_level", "score_min", "score_max"))
+    b = bands.select("band_id", "band_name", "risk_level", "score_min", "score_max")
     cond = (F.col("credit_score") >= F.col("score_min")) & (F.col("credit_score") <= F.col("score_max"))
     return staged_applications.select("application_id", "credit_score", "loan_status").join(b, cond, "left").select(
         "application_id", "credit_score", "band_id", "band_name", "risk_level", "loan_status"
@@ -338,7 +343,7 @@ def band_default_backtest(scored_applications: DataFrame, bands: DataFrame) -> D
         .groupBy("band_id")
         .agg(F.count_if(outcome).alias("outcomes"), F.count_if(status == "defaulted").alias("defaulted"))
     )
-    prob = small_side(bands.select(F.col("band_id").alias("_bid"), "default_probability"))
+    prob = bands.select(F.col("band_id").alias("_bid"), "default_probability")
     return per_band.join(prob, F.col("band_id") == F.col("_bid"), "left").select(
         "band_id",
         "outcomes",
@@ -489,7 +494,7 @@ def orphan_reference_report(
 ) -> DataFrame:
     """Null and unmatched customer/product references of staged applications and transactions."""
     cust_ids = customers.select(F.col("customer_id").alias("_ref")).distinct().withColumn("_hit", F.lit(True))
-    prod_ids = small_side(products.select(F.col("product_id").alias("_ref")).distinct().withColumn("_hit", F.lit(True)))
+    prod_ids = products.select(F.col("product_id").alias("_ref")).distinct().withColumn("_hit", F.lit(True))
 
     def reference(df, source, column, lookup):
         # Rows per id first (partial aggregation), so the join sees each id once.

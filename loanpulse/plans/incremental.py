@@ -1,145 +1,138 @@
 """Keep the per-customer transaction summary current, one extraction batch at a time.
 
-State lives in three stored tables under one root:
-
-* ``transactions`` - current version of every transaction, partitioned by a
-  hash bucket of its **customer** id, so one customer's rows share a bucket;
-* ``summary`` - the per-customer summary, partitioned by the same bucket;
-* ``id_index`` - transaction id -> (version time, customer bucket), a
-  current-state table partitioned by a bucket of the **transaction** id, used
-  to find where an earlier version of a re-extracted transaction lives.
-
-Applying a batch touches only the customer buckets of its rows and of the
-earlier versions they replace: those partitions of ``transactions`` are
-merged (latest version per id wins), the summary of those buckets is
-recomputed from their rows, and both are rewritten with dynamic partition
-overwrite; then the id index is merged and the batch is marked applied.
-Every step is idempotent, and a batch that is already marked is skipped, so a
-batch processed twice - or a run interrupted half-way and repeated - leaves
-the same state as a single clean pass.
+A batch changes the summary by the transactions that it brings and by the earlier
+versions that these replace: counts and sums are adjusted by the difference, and
+the extremes (largest amount, first and last activity) are compared. Only where a
+replaced version held an extreme and its successor does not reach it are the
+customer's transactions read again.
+
+Each batch appends its transactions and the new state of the customers that it
+touches, in one commit (see :mod:`loanpulse.plans.changes`). A batch interrupted
+before the commit is simply applied again, and one that is committed is skipped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanpulse import schemas
 from loanpulse.config import ensure_checkpoint_dir
-from loanpulse.operators.models import TRANSACTION_SUMMARY_COLUMNS, transaction_summary
-from loanpulse.plans.upsert import CurrentStateTable, bucket_of
-from loanpulse.sinks.publish import list_names, path_exists, write_marker
-
-CUSTOMER_BUCKET = "_cbucket"
-SENTINEL = "_sentinel"
+from loanpulse.functions.columns import exact_mean_double
+from loanpulse.operators.models import TRANSACTION_SUMMARY_COLUMNS
+from loanpulse.operators.staging import latest_version
+from loanpulse.plans.changes import ChangeLog
+
+TRANSACTIONS, SUMMARY = "transactions", "summary"
+#: Summary column and transaction type of each gross sum.
+TYPE_SUMS = {"total_deposits": "deposit", "total_withdrawals": "withdrawal", "total_payments": "payment"}
+#: Extremes: summary column, transaction column, and what picks the extreme of two values or of many.
+EXTREMES = {
+    "max_transaction_amount": ("amount", F.greatest, F.max),
+    "last_transaction_at": ("created_at", F.greatest, F.max),
+    "first_transaction_at": ("created_at", F.least, F.min),
+}
+_COUNTS = ["total_transactions", "known_amounts", "total_failed_transactions", *(f"unknown_{c}" for c in TYPE_SUMS)]
+_SUMS = ["total_amount", *TYPE_SUMS]
+STATE = ", ".join(
+    ["customer_id long", *(f"{c} long" for c in _COUNTS), *(f"{c} decimal(28,2)" for c in _SUMS)]
+    + ["max_transaction_amount decimal(18,2)", "last_transaction_at timestamp_ntz", "first_transaction_at timestamp_ntz", "batch long"]
+)
+
+
+def _differences(changes: DataFrame) -> DataFrame:
+    """Per customer, what to add to the stored counts and sums, and the extremes of the rows that come and go."""
+    kind, amount, sign = F.col("transaction_type"), F.col("amount"), F.col("_sign")
+
+    def count(condition: Column) -> Column:
+        return F.sum(F.when(condition, sign).otherwise(0))
+
+    def total(condition: Column) -> Column:
+        return F.sum(F.when(condition & amount.isNotNull(), amount * sign).otherwise(0)).cast("decimal(28,2)")
+
+    found = {
+        "total_transactions": F.sum(sign),
+        "known_amounts": count(amount.isNotNull()),
+        "total_failed_transactions": count(F.col("status") == "failed"),
+        "total_amount": total(F.lit(True)),
+    }
+    for name, label in TYPE_SUMS.items():
+        found[name] = total(kind == label)
+        found[f"unknown_{name}"] = count((kind == label) & amount.isNull())
+    for name, (column, _, of_many) in EXTREMES.items():
+        found[f"come_{name}"] = of_many(F.when(sign > 0, F.col(column)))
+        found[f"gone_{name}"] = of_many(F.when(sign < 0, F.col(column)))
+    return changes.groupBy("customer_id").agg(*(c.alias(name) for name, c in found.items()))
 
 
 class IncrementalTransactionSummary:
     """Per-customer transaction summary maintained from extraction batches."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
-        """``buckets``: hash buckets of the stored state; size them so one bucket holds about a gigabyte."""
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self.buckets = buckets
-        self.transactions_path = self.root + "/transactions"
-        self.summary_path = self.root + "/summary"
-        self.index = CurrentStateTable(spark, self.root + "/id_index", key="transaction_id", buckets=buckets)
-
-    # state ---------------------------------------------------------------
-    def applied_batches(self) -> list[str]:
-        return list_names(self.spark, self.root + "/_applied")
+        self.log = ChangeLog(spark, root)
 
-    def is_applied(self, batch_id: str) -> bool:
-        return path_exists(self.spark, f"{self.root}/_applied/{batch_id}")
+    def _state(self) -> DataFrame:
+        return latest_version(self.log.read(SUMMARY, STATE), "customer_id", "batch")
 
-    def _has_state(self) -> bool:
-        return path_exists(self.spark, self.transactions_path)
+    def _stored_transactions(self) -> DataFrame:
+        return self.log.read(TRANSACTIONS, schemas.ACCOUNT_TRANSACTIONS)
 
     def summary(self) -> DataFrame:
-        return (
-            self.spark.read.parquet(self.summary_path)
-            .where(~F.col(SENTINEL))
-            .select(*TRANSACTION_SUMMARY_COLUMNS)
-        )
-
-    def _write_partitions(self, df: DataFrame, path: str, touched: list[int]) -> None:
-        """Overwrite the touched bucket partitions of ``path`` with ``df``.
-
-        One sentinel row per touched bucket makes sure every touched partition
-        is replaced, even one whose rows all moved to another bucket; readers
-        drop the sentinels.
-        """
-        sentinels = self.spark.createDataFrame([(b,) for b in touched], f"{CUSTOMER_BUCKET} int").select(
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields if f.name != CUSTOMER_BUCKET],
-            CUSTOMER_BUCKET,
-            F.lit(True).alias(SENTINEL),
-        )
-        rows = df.withColumn(SENTINEL, F.lit(False)).unionByName(sentinels)
-        previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            rows.repartition(CUSTOMER_BUCKET).write.mode("overwrite").partitionBy(CUSTOMER_BUCKET).parquet(path)
-        finally:
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-
-    # folding ---------------------------------------------------------------
+        """The summary of all transactions applied so far, one row per customer id seen in them."""
+        state = self._state().where("total_transactions > 0")
+        total = F.when(F.col("known_amounts") > 0, F.col("total_amount"))
+        shown = {"total_amount": total, "avg_transaction_amount": exact_mean_double(total, "known_amounts")}
+        # A sum is unknown only if every transaction is of its type and has no amount.
+        shown |= {c: F.when(F.col(f"unknown_{c}") < F.col("total_transactions"), F.col(c)) for c in TYPE_SUMS}
+        return state.select(*(shown.get(c, F.col(c)).alias(c) for c in TRANSACTION_SUMMARY_COLUMNS))
+
     def apply(self, batch_id: str, batch: DataFrame) -> bool:
-        """Fold one batch of extracted transaction records; False when it was already applied."""
-        if self.is_applied(batch_id):
+        """Fold in one batch of extracted transaction records; False if it was already applied."""
+        if self.log.holds(batch_id):
             return False
         ensure_checkpoint_dir(self.spark)
-        columns = batch.columns
-        # The batch is read once and kept in the shared folder for the steps below.
-        incoming = batch.withColumn(CUSTOMER_BUCKET, bucket_of(F.col("customer_id"), self.buckets)).checkpoint()
-        pairs = incoming.select(
-            CUSTOMER_BUCKET, bucket_of(F.col("transaction_id"), self.buckets).alias("_tbucket")
-        ).distinct().collect()
-        new_buckets = {r[0] for r in pairs}
-        old_buckets = set()
-        if self._has_state():
-            ids = incoming.select("transaction_id").distinct()
-            id_buckets = sorted({r[1] for r in pairs})
-            old = (
-                self.spark.read.parquet(self.index.path)
-                .where(F.col("_bucket").isin(id_buckets))
-                .join(ids, "transaction_id", "left_semi")
-                .select(CUSTOMER_BUCKET)
-                .distinct()
-                .collect()
-            )
-            old_buckets = {r[0] for r in old}
-        touched = sorted(new_buckets | old_buckets)
-        if not touched:
-            write_marker(self.spark, f"{self.root}/_applied/{batch_id}")
-            return True
-
-        parts = [incoming.select(*columns, CUSTOMER_BUCKET).withColumn("_from_batch", F.lit(1))]
-        if self._has_state():
-            stored = (
-                self.spark.read.parquet(self.transactions_path)
-                .where(F.col(CUSTOMER_BUCKET).isin(touched) & ~F.col(SENTINEL))
-                .select(*columns, CUSTOMER_BUCKET)
-                .withColumn("_from_batch", F.lit(0))
-            )
-            parts.insert(0, stored)
-        union = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        w = Window.partitionBy("transaction_id").orderBy(F.col("extracted_at").desc(), F.col("_from_batch").desc())
-        rows = (
-            union.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank", "_from_batch").checkpoint()
-        )
-        summary = (
-            transaction_summary(rows)
-            .withColumn(CUSTOMER_BUCKET, bucket_of(F.col("customer_id"), self.buckets))
-            .checkpoint()
-        )
-        self._write_partitions(rows, self.transactions_path, touched)
-        self._write_partitions(summary, self.summary_path, touched)
-        index_rows = incoming.select(
-            "transaction_id", "extracted_at", CUSTOMER_BUCKET
-        )
-        if self.index.exists():
-            self.index.merge(index_rows)
-        else:
-            self.index.create(index_rows)
-        write_marker(self.spark, f"{self.root}/_applied/{batch_id}")
+        incoming = latest_version(batch, "transaction_id").checkpoint()
+        stored = self._stored_transactions()
+        earlier = latest_version(stored.join(incoming.select("transaction_id"), "transaction_id", "left_semi"), "transaction_id")
+        known = earlier.select("transaction_id", F.col("extracted_at").alias("_known_at")).checkpoint()
+        news = incoming.join(known, "transaction_id", "left").where("_known_at IS NULL OR extracted_at > _known_at").drop("_known_at")
+        replaced = earlier.join(news.select("transaction_id"), "transaction_id", "left_semi")
+        changes = news.withColumn("_sign", F.lit(1)).unionByName(replaced.withColumn("_sign", F.lit(-1)))
+        self.log.add({TRANSACTIONS: news, SUMMARY: self._adjusted(_differences(changes), stored.unionByName(news))}, batch_id)
         return True
+
+    def compact(self) -> None:
+        """Store the current state as one version, for faster reading."""
+        transactions = latest_version(self._stored_transactions(), "transaction_id")
+        self.log.add({TRANSACTIONS: transactions, SUMMARY: self._state()}, replaces=self.log.versions())
+
+    def _adjusted(self, differences: DataFrame, transactions: DataFrame) -> DataFrame:
+        """The new state of every customer in ``differences``."""
+        old = self._state().select(*(F.col(c).alias(f"old_{c}") for c in [*_COUNTS, *_SUMS, *EXTREMES]), F.col("customer_id").alias("_id"))
+        rows = differences.join(old, F.col("customer_id").eqNullSafe(F.col("_id")), "left")
+        new = {c: (F.coalesce(f"old_{c}", F.lit(0)) + F.col(c)).alias(c) for c in [*_COUNTS, *_SUMS]}
+        lost = F.lit(False)
+        for name, (_, of_two, _) in EXTREMES.items():
+            come, gone = F.col(f"come_{name}"), F.col(f"gone_{name}")
+            reached = F.coalesce(of_two(come, gone) == come, F.lit(False))
+            lost = lost | (F.coalesce(gone == F.col(f"old_{name}"), F.lit(False)) & ~reached)
+            new[name] = of_two(f"old_{name}", come).alias(name)
+        rows = rows.select("customer_id", *new.values(), lost.alias("_lost")).checkpoint()
+        again = rows.where("_lost").select("customer_id")
+        if not again.isEmpty():
+            rows = self._with_extremes(rows, again, transactions)
+        typed = [F.col(name).cast(kind).alias(name) for name, kind in map(str.split, STATE.split(", "))]
+        return rows.withColumn("batch", F.lit(self.log.commits())).select(*typed)
+
+    @staticmethod
+    def _with_extremes(rows: DataFrame, customers: DataFrame, transactions: DataFrame) -> DataFrame:
+        """Work out the extremes of ``customers`` from their current transactions."""
+        wanted = customers.select(F.col("customer_id").alias("_id"))
+        theirs = F.col("customer_id").eqNullSafe(F.col("_id"))
+        narrow = transactions.select("transaction_id", "customer_id", "amount", "created_at", "extracted_at")
+        ids = narrow.join(wanted, theirs, "left_semi").select("transaction_id").distinct()
+        current = latest_version(narrow.join(ids, "transaction_id", "left_semi"), "transaction_id").join(wanted, theirs, "left_semi")
+        exact = current.groupBy(F.col("customer_id").alias("_id")).agg(*(of_many(column).alias(f"exact_{name}") for name, (column, _, of_many) in EXTREMES.items()))
+        joined = rows.join(exact, theirs, "left")
+        return joined.withColumns({name: F.when(F.col("_lost"), F.col(f"exact_{name}")).otherwise(F.col(name)) for name in EXTREMES})

@@ -14,17 +14,18 @@ The daily refresh turns feed records and stored tables into published marts:
    :class:`loanpulse.sinks.publish.TableStore`) only when all three suites
    pass; otherwise the previously published marts stay current.
 
-Every step records completion durably in ``<target>/_runs/<run_id>/`` before
-the next step starts: its outputs are written first, then a ``.done`` marker.
-A restarted run skips completed steps and reuses their stored outputs, so an
-interruption at any point (during ingest, a build, a check or a publish) ends
-with the same tables and report as an uninterrupted run. Publishing is keyed
-by run id, so a publish is never repeated for the same run.
+Every step records completion durably in ``<target>/_runs/<run>/`` before the
+next step starts: its outputs are written first, then a ``.done`` marker. A call
+after an interruption resumes the date's last run if its inputs are unchanged:
+it skips completed steps, reuses their stored outputs and publishes nothing
+twice. After a run that came to its end, passed or not, or with changed inputs, a
+call starts a new run, so mended data is checked again the same day.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,17 +34,15 @@ from pyspark.sql import functions as F
 from loanpulse import schemas
 from loanpulse.config import as_date
 from loanpulse.operators import layers, quality
-from loanpulse.sinks.publish import TableStore, path_exists, read_marker, write_marker
+from loanpulse.sinks.publish import TableStore, list_names, path_exists, read_marker, write_marker
 from loanpulse.sources import feeds
 from loanpulse.sources.tables import LendingTables, conform
 
 LAYERS = ["staging", "intermediate", "mart"]
 RAW_TABLES = ["customers", "loan_products", "credit_score_bands", "loan_applications", "account_transactions"]
 MART_TABLES = ["customer_risk_assessment", "loan_portfolio", "customer_360"]
-
-
-class RefreshInterrupted(RuntimeError):
-    """Raised by the fault hook to simulate a stop at a given step."""
+#: Markers of a run: what it reads, and that it has come to its end.
+INPUTS, FINISHED = "inputs", "finished"
 
 
 class RunLog:
@@ -75,17 +74,35 @@ class RunLog:
         return self.spark.read.parquet(self.path(step))
 
 
-def _stage(log: RunLog, step: str, build, fail_at: str | None) -> DataFrame:
+def _fingerprint(inputs: dict[str, DataFrame]) -> str:
+    """Row count and checksum of every input, in one pass without a shuffle of rows."""
+    sums = [
+        df.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*df.columns).cast("decimal(20,0)")).alias("sum")).select(F.lit(name).alias("name"), "n", "sum")
+        for name, df in inputs.items()
+    ]
+    return ";".join(f"{r['name']}:{r['n']}:{r['sum']}" for r in sorted(reduce(DataFrame.unionByName, sums).collect()))
+
+
+def _open_run(spark: SparkSession, target: str, as_of: _dt.date, inputs: str) -> RunLog:
+    """The date's unfinished run over the same inputs, or a new one."""
+    date = f"refresh-{as_of.isoformat()}"
+    runs = [name for name in list_names(spark, f"{target.rstrip('/')}/_runs") if name.startswith(date)]
+    if runs:
+        last = RunLog(spark, target, runs[-1])
+        if last.done(INPUTS) and last.note(INPUTS) == inputs and not last.done(FINISHED):
+            return last
+    log = RunLog(spark, target, f"{date}-{len(runs) + 1:06d}")
+    log.mark(INPUTS, inputs)
+    return log
+
+
+def _stage(log: RunLog, step: str, build: Callable[[], DataFrame], on_step: Callable[[str], None]) -> DataFrame:
     """Run one step unless already done; returns its stored output."""
-    if log.done(step):
-        return log.load(step)
-    if fail_at == f"before:{step}":
-        raise RefreshInterrupted(step)
-    out = log.save(build(), step)
-    if fail_at == f"after:{step}":
-        raise RefreshInterrupted(step)
-    log.mark(step)
-    return out
+    if not log.done(step):
+        log.save(build(), step)
+        on_step(step)
+        log.mark(step)
+    return log.load(step)
 
 
 def ingest_raw(records: DataFrame, t: LendingTables) -> dict[str, DataFrame]:
@@ -119,89 +136,62 @@ def gated_refresh(
     inputs: LendingTables,
     target: str,
     as_of: _dt.date | str | None = None,
-    run_id: str | None = None,
-    fail_at: str | None = None,
+    on_step: Callable[[str], None] = lambda step: None,
 ) -> DataFrame:
     """Run (or resume) the gated refresh into ``target``; returns the check report of the layers that ran.
 
-    ``fail_at`` ("before:<step>" or "after:<step>") raises
-    :class:`RefreshInterrupted` at that point, to exercise restarts.
+    ``on_step`` is called with each step's name when its output is stored and
+    the step is about to be marked as done, for progress reports; if it raises,
+    the run stops there and the next call resumes it.
     """
     as_of = as_date(as_of)
-    run_id = run_id or f"refresh-{as_of.isoformat()}"
-    log = RunLog(spark, target, run_id)
-    store = TableStore(spark, target)
+    tables = {name: getattr(inputs, name) for name in RAW_TABLES}
+    log = _open_run(spark, target, as_of, _fingerprint({"api_records": records, **tables}))
+    report = _run_layers(spark, log, records, inputs, TableStore(spark, target), as_of, on_step)
+    log.mark(FINISHED)
+    return report
+
+
+def _publish(log: RunLog, store: TableStore, step: str, df: DataFrame, table: str, on_step: Callable[[str], None]) -> DataFrame:
+    """Publish a table once per run; returns the published version."""
+    if not log.done(step):
+        version = store.publish(df, table)
+        on_step(step)
+        log.mark(step, version)
+    return store.read(table, log.note(step))
 
-    # 1. ingest: file report, then raw tables published as new versions
-    _stage(log, "ingest_report", lambda: feeds.ingest_file_report(records), fail_at)
-    raw_new = ingest_raw(records, inputs)
-    raw = {}
-    for name in RAW_TABLES:
-        step = f"raw_published/{name}"
-        if log.done(step):
-            version = log.note(step)
-        else:
-            version = store.publish(raw_new[name], f"raw_{name}")
-            if fail_at == f"after:{step}":
-                raise RefreshInterrupted(step)
-            log.mark(step, version)
-        raw[name] = store.read(f"raw_{name}", version)
-    t = LendingTables(**raw)
+
+def _run_layers(
+    spark: SparkSession, log: RunLog, records: DataFrame, inputs: LendingTables, store: TableStore, as_of: _dt.date, on_step: Callable[[str], None]
+) -> DataFrame:
+    _stage(log, "ingest_report", lambda: feeds.ingest_file_report(records), on_step)
+    raw = ingest_raw(records, inputs)
+    t = LendingTables(**{name: _publish(log, store, f"raw_published/{name}", raw[name], f"raw_{name}", on_step) for name in RAW_TABLES})
 
     reports = []
-    # 2. staging
-    staged = layers.build_staging(t, as_of)
-    staged = {name: _stage(log, f"staging/{name}", lambda df=df: df, fail_at) for name, df in staged.items()}
+
+    def checked(layer: str, models: dict[str, DataFrame]) -> bool:
+        reports.append(_stage(log, f"report/{layer}", lambda: _report(spark, models, layer), on_step))
+        return _all_passed(reports[-1])
+
+    def stored(layer: str, models: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        return {name: _stage(log, f"{layer}/{name}", lambda df=df: df, on_step) for name, df in models.items()}
+
+    staged = stored("staging", layers.build_staging(t, as_of))
     for name, df in staged.items():
         df.createOrReplaceTempView(name)
-    rep = _stage(log, "report/staging", lambda: _report(spark, staged, "staging"), fail_at)
-    reports.append(rep)
-    if not _all_passed(rep):
-        return reduce(DataFrame.unionByName, reports)
-
-    # 3. intermediate (from the stored staged tables)
-    staged_apps = staged["stg_loan_applications"]
-    staged_txns = staged["stg_transactions"]
-    inter = layers.build_intermediate_from_staged(t, staged_apps, staged_txns, as_of)
-    inter = {name: _stage(log, f"intermediate/{name}", lambda df=df: df, fail_at) for name, df in inter.items()}
-    for name, df in layers.public(inter).items():
-        df.createOrReplaceTempView(name)
-    rep = _stage(log, "report/intermediate", lambda: _report(spark, layers.public(inter), "intermediate"), fail_at)
-    reports.append(rep)
-    if not _all_passed(rep):
-        return reduce(DataFrame.unionByName, reports)
-
-    # 4. marts (written to the run folder, checked, then published)
-    marts = layers.build_marts_from_intermediate(inter)
-    marts = {name: _stage(log, f"mart/{name}", lambda df=df: df, fail_at) for name, df in marts.items()}
-    rep = _stage(log, "report/mart", lambda: _report(spark, marts, "mart"), fail_at)
-    reports.append(rep)
-    if not _all_passed(rep):
-        return reduce(DataFrame.unionByName, reports)
-
-    # 5. publish
-    if not log.done("marts_published"):
-        for name in MART_TABLES:
-            if not log.done(f"published/{name}"):
-                version = store.publish(marts[name], name)
-                log.mark(f"published/{name}", version)
-                if fail_at == f"after:published/{name}":
-                    raise RefreshInterrupted(name)
-        log.mark("marts_published")
+    if checked("staging", staged):
+        inter = stored("intermediate", layers.build_intermediate_from_staged(t, staged["stg_loan_applications"], staged["stg_transactions"], as_of))
+        for name, df in layers.public(inter).items():
+            df.createOrReplaceTempView(name)
+        if checked("intermediate", layers.public(inter)):
+            marts = stored("mart", layers.build_marts_from_intermediate(inter))
+            if checked("mart", marts):
+                for name in MART_TABLES:
+                    _publish(log, store, f"published/{name}", marts[name], name, on_step)
     return reduce(DataFrame.unionByName, reports)
 
 
-def resume_refresh(spark, records, inputs, target, as_of=None, run_id=None, attempts: int = 3, fail_at: str | None = None) -> DataFrame:
-    """Run the refresh, restarting after an interruption until it completes."""
-    last = None
-    for attempt in range(attempts):
-        try:
-            return gated_refresh(spark, records, inputs, target, as_of, run_id, fail_at if attempt == 0 else None)
-        except RefreshInterrupted as exc:
-            last = exc
-    raise RuntimeError("refresh did not complete") from last
-
-
 def layer_rebuild(spark: SparkSession, raw: LendingTables, target: str, layer: str, as_of=None) -> DataFrame:
     """Rebuild one layer from stored raw tables, store its relations and report its checks.
 

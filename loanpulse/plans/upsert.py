@@ -1,110 +1,50 @@
 """Merge batches of newly extracted records into a stored current-state table.
 
-The current-state table keeps one row per primary key: the version with the
-greatest ``extracted_at``. It is stored as Parquet partitioned by a hash
-bucket of the key (``_bucket``). Merging a batch
-
-1. reduces the batch to its latest version per key,
-2. reads only the stored partitions of buckets the batch touches (partition
-   pruning on ``_bucket``),
-3. keeps, per key, the later of the stored and the batch version (a batch
-   version with an equal ``extracted_at`` replaces the stored one; such rows
-   are identical),
-4. checkpoints the result to the shared folder (so the write below never
-   reads the files it replaces), and
-5. overwrites just those partitions with Spark's dynamic partition overwrite.
-
-Untouched buckets are not rewritten, and applying the same batch twice gives
-the same table, because step 3 is idempotent. A merge replaces files in
-place, so readers re-read the table after it (a DataFrame planned before the
-merge may point at replaced files); use :mod:`loanpulse.sinks.publish` where
-readers must never see a change in progress.
+The table holds one row per primary key: the version with the greatest
+``extracted_at``. A merge appends the latest versions of its batch (see
+:mod:`loanpulse.plans.changes`), and readers keep the latest version per key, so
+a merge costs as much as its batch, applying a batch twice changes nothing, and
+a crash loses nothing. :meth:`CurrentStateTable.compact` folds what has been
+appended into one version whenever reading becomes slow.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-
-from loanpulse.config import ensure_checkpoint_dir
-from loanpulse.sinks.publish import path_exists
-
-BUCKET = "_bucket"
-
-
-def bucket_of(key_col, buckets: int):
-    return F.pmod(F.xxhash64(key_col), F.lit(buckets)).cast("int")
+from pyspark.sql import DataFrame, SparkSession
 
+from loanpulse.operators.staging import latest_version
+from loanpulse.plans.changes import ChangeLog
 
-def latest_per_key(df: DataFrame, key: str, version_col: str) -> DataFrame:
-    w = Window.partitionBy(key).orderBy(F.col(version_col).desc())
-    return df.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
+ROWS = "rows"
 
 
 class CurrentStateTable:
-    """A stored current-state table keyed by ``key`` and versioned by ``version_col``."""
+    """A stored current-state table with the columns of ``schema``, keyed by ``key`` and versioned by ``version_col``."""
 
-    def __init__(self, spark: SparkSession, path: str, key: str, version_col: str = "extracted_at", buckets: int = 64):
-        self.spark = spark
-        self.path = path.rstrip("/")
+    def __init__(self, spark: SparkSession, path: str, schema, key: str, version_col: str = "extracted_at"):
+        self.log = ChangeLog(spark, path)
+        self.schema = schema
         self.key = key
         self.version_col = version_col
-        self.buckets = buckets
 
-    def exists(self) -> bool:
-        return path_exists(self.spark, self.path + "/_SUCCESS") or path_exists(self.spark, self.path)
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest_version(rows, self.key, self.version_col)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).drop(BUCKET)
+        return self._latest(self.log.read(ROWS, self.schema))
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
-        """Stored rows for the keys in ``keys`` (one column named like the key).
+        """Stored rows for the keys in ``keys`` (a column named like the key).
 
-        Only the partitions of those keys' buckets are scanned.
+        Rows of other keys are dropped before the shuffle.
         """
-        buckets = [r[0] for r in keys.select(bucket_of(F.col(self.key), self.buckets)).distinct().collect()]
-        stored = self.spark.read.parquet(self.path).where(F.col(BUCKET).isin(buckets)).drop(BUCKET)
-        return stored.join(keys.select(self.key).distinct(), self.key, "left_semi")
+        return self._latest(self.log.read(ROWS, self.schema).join(keys.select(self.key).distinct(), self.key, "left_semi"))
 
-    def create(self, rows: DataFrame) -> None:
-        """Create (or replace) the table from rows of any versions."""
-        latest = latest_per_key(rows, self.key, self.version_col)
-        (
-            latest.withColumn(BUCKET, bucket_of(F.col(self.key), self.buckets))
-            .repartition(BUCKET)
-            .write.mode("overwrite")
-            .partitionBy(BUCKET)
-            .parquet(self.path)
-        )
+    def merge(self, batch: DataFrame) -> None:
+        """Insert new keys and replace rows of which ``batch`` holds a later or equal version."""
+        self.log.add({ROWS: self._latest(batch)})
 
-    def merge(self, batch: DataFrame) -> dict:
-        """Merge ``batch`` into the table; returns how many buckets were rewritten."""
-        ensure_checkpoint_dir(self.spark)
-        columns = batch.columns
-        incoming = latest_per_key(batch, self.key, self.version_col).withColumn(
-            BUCKET, bucket_of(F.col(self.key), self.buckets)
-        ).withColumn("_from_batch", F.lit(1))
-        touched = [r[BUCKET] for r in incoming.select(BUCKET).distinct().collect()]
-        if not touched:
-            return {"buckets": 0}
-        stored = (
-            self.spark.read.parquet(self.path)
-            .where(F.col(BUCKET).isin(touched))
-            .select(*columns, BUCKET)
-            .withColumn("_from_batch", F.lit(0))
-        )
-        w = Window.partitionBy(self.key).orderBy(F.col(self.version_col).desc(), F.col("_from_batch").desc())
-        merged = (
-            stored.unionByName(incoming.select(*columns, BUCKET, "_from_batch"))
-            .withColumn("_rank", F.row_number().over(w))
-            .where("_rank = 1")
-            .drop("_rank", "_from_batch")
-            .checkpoint()
-        )
-        previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
-        finally:
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-        return {"buckets": len(touched)}
+    def compact(self) -> None:
+        """Store the current rows as one version; batches merged meanwhile stay in force."""
+        replaced = self.log.versions()
+        self.log.add({ROWS: self.read()}, replaces=replaced)

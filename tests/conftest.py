@@ -24,6 +24,7 @@ LENDING_TABLES = [
     "loan_applications",
     "account_transactions",
     "api_records",
+    "refresh_run_events",
 ]
 
 

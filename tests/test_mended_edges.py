@@ -8,8 +8,13 @@ from pyspark.sql import types as T
 
 from loanpulse import schemas
 from loanpulse.functions.columns import label_fix
+from loanpulse.config import fresh_subdir
+from loanpulse.operators import exposure
 from loanpulse.operators.components import connected_components
+from loanpulse.operators.models import customer_transactions_summary
+from loanpulse.plans.incremental import IncrementalTransactionSummary
 from loanpulse.sources import feeds, seeds, synthetic
+from loanpulse.sources.tables import conform
 
 
 def test_two_objects_in_one_record_are_malformed(spark):
@@ -35,6 +40,38 @@ def test_mock_rows_are_complete(spark):
     assert tuple(rows) == (500_000, 500_000)
 
 
+def test_merged_record_takes_each_newest_value(spark):
+    """Made-up customers: 1 and 3 are one person, 2 is another."""
+    customers = spark.sql("""
+        SELECT * FROM VALUES (1, 'Ann', 'x', TIMESTAMP_NTZ '2024-01-01'), (3, NULL, 'y', TIMESTAMP_NTZ '2024-02-01'), (2, 'Bo', NULL, TIMESTAMP_NTZ '2024-01-01')
+        AS t(customer_id, first_name, city, created_at)""")
+    for name in set(exposure.MERGED_ATTRIBUTES) - {"first_name", "city"}:
+        customers = customers.withColumn(name, F.lit(None).cast("string"))
+    groups = spark.sql("SELECT * FROM VALUES (1, 1), (3, 1) AS t(customer_id, group_id)")
+    loans = spark.sql("SELECT * FROM VALUES (3, 'disbursed', 5.00BD), (1, 'closed', 7.00BD), (NULL, 'disbursed', 9.00BD) AS t(customer_id, loan_status, requested_amount)")
+    merges = exposure.customer_merges(customers, groups)
+    rows = exposure.merged_customer_records(customers, merges, loans, loans.where("customer_id = 1"))
+    found = {r["customer_id"]: (r["records"], r["first_name"], r["city"], r["applications"], r["transactions"], int(r["disbursed_amount"])) for r in rows.collect()}
+    assert found == {1: (2, "Ann", "y", 2, 1, 5), 2: (1, "Bo", None, 0, 0, 0)}
+
+
+def test_replaced_extremes_are_worked_out_again(spark):
+    """Made-up versions: the largest amount is corrected downwards, and a transaction moves to another customer."""
+    def batch(values):
+        rows = spark.sql(f"SELECT * FROM VALUES {values} AS t(transaction_id, customer_id, amount, created_at, extracted_at)")
+        return conform(rows.withColumn("transaction_type", F.lit("deposit")), schemas.ACCOUNT_TRANSACTIONS)
+
+    first = batch("(1, 7, 50, '2025-01-01', '2025-01-02'), (2, 7, 900, '2025-01-05', '2025-01-06'), (3, NULL, 4, '2025-01-03', '2025-01-04')")
+    second = batch("(2, 7, 10, '2025-01-05', '2025-01-09'), (1, 8, 50, '2025-01-01', '2025-01-09'), (2, 7, 900, '2025-01-05', '2025-01-06')")
+    summary = IncrementalTransactionSummary(spark, fresh_subdir(spark, "test-incremental"))
+    assert [summary.apply(name, rows) for name, rows in (("a", first), ("b", second), ("b", second))] == [True, True, False]
+    summary.apply("again", first)
+    expected = customer_transactions_summary(first.unionByName(second))
+    assert sorted(map(str, summary.summary().collect())) == sorted(map(str, expected.collect()))
+    summary.compact()
+    assert sorted(map(str, summary.summary().collect())) == sorted(map(str, expected.collect()))
+
+
 def test_label_with_a_tab_is_fixed(spark):
     assert spark.range(1).select(label_fix(F.lit("Deposit\t"), ["deposit"])).first()[0] == "deposit"
 

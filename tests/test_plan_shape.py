@@ -53,23 +53,6 @@ def test_staging_prunes_columns(spark, small_dir):
     assert "description" not in scan and "merchant" not in scan
 
 
-def test_broadcast_only_below_the_checked_size(spark):
-    from pyspark.sql import functions as F
-
-    from loanpulse.config import small_side
-
-    big = spark.range(0, 100).withColumnRenamed("id", "k")
-    lookup = spark.range(0, 3).withColumnRenamed("id", "k")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        hinted = _plan(big.join(small_side(lookup, limit=10), "k"))
-        unhinted = _plan(big.join(small_side(lookup.withColumn("x", F.lit(1)), limit=2), "k"))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "BroadcastHashJoin" in hinted
-    assert "BroadcastHashJoin" not in unhinted and "SortMergeJoin" in unhinted
-
-
 def test_current_state_key_lookup(spark):
     from pyspark.sql import functions as F
 
@@ -81,7 +64,7 @@ def test_current_state_key_lookup(spark):
         [(1, "a", "2025-01-01 00:00:00"), (1, "b", "2025-01-02 00:00:00"), (2, "c", "2025-01-01 00:00:00"), (3, "d", "2025-01-01 00:00:00")],
         "id long, v string, extracted_at string",
     ).withColumn("extracted_at", F.col("extracted_at").cast("timestamp_ntz"))
-    table = CurrentStateTable(spark, fresh_subdir(spark, "test-keys"), key="id", buckets=4)
-    table.create(rows)
+    table = CurrentStateTable(spark, fresh_subdir(spark, "test-keys"), rows.schema, key="id")
+    table.merge(rows)
     got = sorted((r["id"], r["v"]) for r in table.read_keys(spark.createDataFrame([(1,), (3,), (9,)], "id long")).collect())
     assert got == [(1, "b"), (3, "d")]

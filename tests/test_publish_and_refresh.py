@@ -9,7 +9,7 @@ from loanpulse import jobs, schemas
 from loanpulse.config import fresh_subdir
 from loanpulse.plans import refresh
 from loanpulse.plans.upsert import CurrentStateTable
-from loanpulse.sinks.publish import TableStore
+from loanpulse.sinks.publish import TableStore, list_names
 from loanpulse.sources.seeds import SeedLoadError, load_and_publish_seeds, load_seed_csv
 from loanpulse.sources.tables import LendingTables, read_table
 
@@ -62,18 +62,42 @@ def test_refresh_gates_and_resumes(spark, small_dir):
     expected = sorted(refresh.gated_refresh(spark, records, tables, clean_target, "2026-01-01").collect())
     assert len(expected) == 21
     assert not TableStore(spark, clean_target).exists("customer_risk_assessment")
-    for point in ("after:ingest_report", "after:raw_published/loan_applications", "before:report/staging"):
+    for point in ("ingest_report", "raw_published/loan_applications", "staging/stg_transactions"):
         target = fresh_subdir(spark, "test-resume")
-        with pytest.raises(refresh.RefreshInterrupted):
-            refresh.gated_refresh(spark, records, tables, target, "2026-01-01", fail_at=point)
+
+        def stop(step):
+            if step == point:
+                raise InterruptedError(step)
+
+        with pytest.raises(InterruptedError):
+            refresh.gated_refresh(spark, records, tables, target, "2026-01-01", stop)
         resumed = sorted(refresh.gated_refresh(spark, records, tables, target, "2026-01-01").collect())
         assert resumed == expected
+        assert len(list_names(spark, f"{target}/_runs")) == 1
         store = TableStore(spark, target)
         raw = store.read("raw_loan_applications")
         clean_raw = TableStore(spark, clean_target).read("raw_loan_applications")
         assert raw.exceptAll(clean_raw).count() == 0 and clean_raw.exceptAll(raw).count() == 0
 
 
+def test_mended_input_is_checked_again_the_same_day(spark, small_dir):
+    """The same target reports the old failure first, and none once the input is mended."""
+    tables = LendingTables.load(spark, small_dir)
+    records = read_table(spark, small_dir, "api_records").where(F.lit(False))
+    target = fresh_subdir(spark, "test-mended")
+
+    def failures(inputs):
+        report = refresh.gated_refresh(spark, records, inputs, target, "2026-01-01").collect()
+        return {(r["model"], r["column_name"], r["check_name"]): r["failures"] for r in report}
+
+    # Made-up fault: every customer has the same address.
+    broken = failures(tables.replace(customers=tables.customers.withColumn("email", F.lit("same@example.com"))))
+    emails = [key for key in broken if key[1:] == ("email", "unique")]
+    assert emails and broken[emails[0]] > 0
+    mended = tables.customers.withColumn("email", F.concat(F.col("customer_id").cast("string"), F.lit("@example.com")))
+    assert failures(tables.replace(customers=mended))[emails[0]] == 0
+
+
 def test_refresh_publishes_marts_when_checks_pass(spark, small_dir):
     """Inputs cleaned so that every declared check passes: all 48 checks run and the marts publish."""
     t = LendingTables.load(spark, small_dir)
@@ -111,14 +135,17 @@ def test_refresh_publishes_marts_when_checks_pass(spark, small_dir):
 def test_upsert_is_idempotent(spark, small_dir):
     rows = read_table(spark, small_dir, "loan_applications")
     cutoff = F.lit("2025-09-01").cast("timestamp_ntz")
-    table = CurrentStateTable(spark, fresh_subdir(spark, "test-upsert"), key="application_id", buckets=8)
-    table.create(rows.where(F.col("extracted_at") < cutoff))
+    table = CurrentStateTable(spark, fresh_subdir(spark, "test-upsert"), rows.schema, key="application_id")
+    table.merge(rows.where(F.col("extracted_at") < cutoff))
     batch = rows.where(F.col("extracted_at") >= cutoff)
     table.merge(batch)
     first = sorted(table.read().collect())
     table.merge(batch)
+    assert sorted(table.read().collect()) == first
+    table.compact()
+    table.merge(batch)
     twice = table.read()
-    assert sorted(twice.collect()) == first
+    assert len(table.log.versions()) == 2 and sorted(twice.collect()) == first
     expected = jobs.stg_loan_applications(spark, small_dir)
     assert twice.drop("extracted_at").exceptAll(expected).count() == 0
     assert twice.count() == expected.count()
