@@ -50,13 +50,19 @@ class ChangeLog:
         folders = [f"{self.path}/data/{v}/{part}" for v in self.versions()]
         return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
 
-    def add(self, parts: dict[str, DataFrame], batch_id: str = "batch", replaces: list[str] | None = None) -> str:
-        """Store the parts of one batch and commit them together; returns the version's name.
+    def write(self, version: str, part: str, rows: DataFrame) -> DataFrame:
+        """Store one part of a version that is not committed yet, and read it back."""
+        folder = f"{self.path}/data/{version}/{part}"
+        rows.write.parquet(folder)
+        return self.spark.read.schema(rows.schema).parquet(folder)
+
+    def commit(self, version: str, replaces: list[str] | None = None) -> None:
+        """Let all parts of a version count; it stands for the versions in ``replaces`` from now on."""
+        write_marker(self.spark, f"{self.path}/_commits/{version}", "\n".join(replaces or []))
 
-        With ``replaces``, the parts stand for these versions from now on.
-        """
-        version = new_version_name() + (WHOLE if replaces is not None else f".{batch_id}")
+    def add(self, parts: dict[str, DataFrame], replaces: list[str] | None = None) -> None:
+        """Store parts and commit them together; with ``replaces``, they stand for the whole state."""
+        version = new_version_name() + (WHOLE if replaces is not None else "")
         for part, rows in parts.items():
-            rows.write.parquet(f"{self.path}/data/{version}/{part}")
-        write_marker(self.spark, f"{self.path}/_commits/{version}", "\n".join(replaces or []))
-        return version
+            self.write(version, part, rows)
+        self.commit(version, replaces)

@@ -17,11 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanpulse import schemas
-from loanpulse.config import ensure_checkpoint_dir
 from loanpulse.functions.columns import exact_mean_double
 from loanpulse.operators.models import TRANSACTION_SUMMARY_COLUMNS
 from loanpulse.operators.staging import latest_version
 from loanpulse.plans.changes import ChangeLog
+from loanpulse.sinks.publish import new_version_name
 
 TRANSACTIONS, SUMMARY = "transactions", "summary"
 #: Summary column and transaction type of each gross sum.
@@ -91,15 +91,21 @@ class IncrementalTransactionSummary:
         """Fold in one batch of extracted transaction records; False if it was already applied."""
         if self.log.holds(batch_id):
             return False
-        ensure_checkpoint_dir(self.spark)
-        incoming = latest_version(batch, "transaction_id").checkpoint()
+        version = f"{new_version_name()}.{batch_id}"
         stored = self._stored_transactions()
-        earlier = latest_version(stored.join(incoming.select("transaction_id"), "transaction_id", "left_semi"), "transaction_id")
-        known = earlier.select("transaction_id", F.col("extracted_at").alias("_known_at")).checkpoint()
-        news = incoming.join(known, "transaction_id", "left").where("_known_at IS NULL OR extracted_at > _known_at").drop("_known_at")
-        replaced = earlier.join(news.select("transaction_id"), "transaction_id", "left_semi")
+        incoming = latest_version(batch, "transaction_id")
+        known = stored.join(incoming.select("transaction_id"), "transaction_id", "left_semi").groupBy("transaction_id").agg(F.max("extracted_at").alias("_known_at"))
+        newer = incoming.join(known, "transaction_id", "left").where("_known_at IS NULL OR extracted_at > _known_at").drop("_known_at")
+        news = self.log.write(version, TRANSACTIONS, newer)
+        replaced = latest_version(stored.join(news.select("transaction_id"), "transaction_id", "left_semi"), "transaction_id")
         changes = news.withColumn("_sign", F.lit(1)).unionByName(replaced.withColumn("_sign", F.lit(-1)))
-        self.log.add({TRANSACTIONS: news, SUMMARY: self._adjusted(_differences(changes), stored.unionByName(news))}, batch_id)
+        rows = self._adjusted(_differences(changes)).persist()
+        lost = rows.where("_lost").select("customer_id")
+        state = rows if lost.isEmpty() else self._with_extremes(rows, lost, stored.unionByName(news))
+        typed = [F.col(name).cast(kind).alias(name) for name, kind in map(str.split, STATE.split(", "))]
+        self.log.write(version, SUMMARY, state.withColumn("batch", F.lit(self.log.commits())).select(*typed))
+        rows.unpersist()
+        self.log.commit(version)
         return True
 
     def compact(self) -> None:
@@ -107,8 +113,8 @@ class IncrementalTransactionSummary:
         transactions = latest_version(self._stored_transactions(), "transaction_id")
         self.log.add({TRANSACTIONS: transactions, SUMMARY: self._state()}, replaces=self.log.versions())
 
-    def _adjusted(self, differences: DataFrame, transactions: DataFrame) -> DataFrame:
-        """The new state of every customer in ``differences``."""
+    def _adjusted(self, differences: DataFrame) -> DataFrame:
+        """The new state of every customer in ``differences``; ``_lost`` marks those whose extremes are unsure."""
         old = self._state().select(*(F.col(c).alias(f"old_{c}") for c in [*_COUNTS, *_SUMS, *EXTREMES]), F.col("customer_id").alias("_id"))
         rows = differences.join(old, F.col("customer_id").eqNullSafe(F.col("_id")), "left")
         new = {c: (F.coalesce(f"old_{c}", F.lit(0)) + F.col(c)).alias(c) for c in [*_COUNTS, *_SUMS]}
@@ -118,12 +124,7 @@ class IncrementalTransactionSummary:
             reached = F.coalesce(of_two(come, gone) == come, F.lit(False))
             lost = lost | (F.coalesce(gone == F.col(f"old_{name}"), F.lit(False)) & ~reached)
             new[name] = of_two(f"old_{name}", come).alias(name)
-        rows = rows.select("customer_id", *new.values(), lost.alias("_lost")).checkpoint()
-        again = rows.where("_lost").select("customer_id")
-        if not again.isEmpty():
-            rows = self._with_extremes(rows, again, transactions)
-        typed = [F.col(name).cast(kind).alias(name) for name, kind in map(str.split, STATE.split(", "))]
-        return rows.withColumn("batch", F.lit(self.log.commits())).select(*typed)
+        return rows.select("customer_id", *new.values(), lost.alias("_lost"))
 
     @staticmethod
     def _with_extremes(rows: DataFrame, customers: DataFrame, transactions: DataFrame) -> DataFrame:
