@@ -23,7 +23,7 @@ from loanpulse.operators.staging import latest_version
 from loanpulse.plans.changes import ChangeLog
 from loanpulse.sinks.publish import new_version_name
 
-TRANSACTIONS, SUMMARY = "transactions", "summary"
+TRANSACTIONS, ADJUSTED, SUMMARY = "transactions", "adjusted", "summary"
 #: Summary column and transaction type of each gross sum.
 TYPE_SUMS = {"total_deposits": "deposit", "total_withdrawals": "withdrawal", "total_payments": "payment"}
 #: Extremes: summary column, transaction column, and what picks the extreme of two values or of many.
@@ -99,12 +99,11 @@ class IncrementalTransactionSummary:
         news = self.log.write(version, TRANSACTIONS, newer)
         replaced = latest_version(stored.join(news.select("transaction_id"), "transaction_id", "left_semi"), "transaction_id")
         changes = news.withColumn("_sign", F.lit(1)).unionByName(replaced.withColumn("_sign", F.lit(-1)))
-        rows = self._adjusted(_differences(changes)).persist()
+        rows = self.log.write(version, ADJUSTED, self._adjusted(_differences(changes)))
         lost = rows.where("_lost").select("customer_id")
         state = rows if lost.isEmpty() else self._with_extremes(rows, lost, stored.unionByName(news))
         typed = [F.col(name).cast(kind).alias(name) for name, kind in map(str.split, STATE.split(", "))]
         self.log.write(version, SUMMARY, state.withColumn("batch", F.lit(self.log.commits())).select(*typed))
-        rows.unpersist()
         self.log.commit(version)
         return True
 
