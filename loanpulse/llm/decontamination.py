@@ -7,7 +7,9 @@ windows of all documents are looked up among those of the benchmark. A document
 that holds at least ``LEAST_SHARE`` of a question's windows is a candidate. A
 question whose template has placeholders is confirmed by its slots: the same
 value in the question has to stand for the same value in the document, which
-tells a question with new parameters from text that only shares its form.
+tells a question with new parameters from text that only shares its form. Slots
+are judged for each occurrence of the question apart, as a document can hold it
+several times with different values, and the best occurrence counts.
 """
 
 from __future__ import annotations
@@ -75,12 +77,35 @@ def _with_windows(rows: DataFrame) -> DataFrame:
     return rows.withColumn("windows", F.slice("_five", 1, F.greatest(F.size("_words") - (WINDOW_WORDS - 1), F.lit(0)))).drop("_one", "_two", "_four", "_five")
 
 
-def _slots(rows: DataFrame, key: str) -> DataFrame:
-    """``(key, window, place, value)`` of every marked word in every window."""
+def _filled_windows(rows: DataFrame, key: str) -> DataFrame:
+    """``(key, window, at, slots, n_words)``: every window with its place and its marked words, in text order."""
     marked = rows.withColumn("_marked", _marked(F.col("text"))).withColumn("_words", _template_words(F.col("_marked"))).withColumn("_raw", _words(F.col("_marked")))
     windows = _with_windows(marked).select(key, "_raw", F.posexplode("windows").alias("at", "window"))
-    words = windows.select(key, "window", F.posexplode(F.slice("_raw", F.col("at") + 1, WINDOW_WORDS)).alias("place", "value"))
-    return words.where(F.col("value").rlike("^[\u0001-\u0003]")).distinct()
+    slots = F.filter(F.slice("_raw", F.col("at") + 1, WINDOW_WORDS), lambda w: w.rlike("^[\u0001-\u0003]"))
+    return windows.select(key, "window", "at", slots.alias("slots"), F.size("_raw").alias("n_words"))
+
+
+def _consistency(pairs: DataFrame, asked: DataFrame, found: DataFrame) -> DataFrame:
+    """``(doc_id, item, slot_consistency)`` of each pair's best occurrence.
+
+    An occurrence is what lies at one distance from the question's own places,
+    or, as words can be put in or left out, within a question's length of it. It
+    has to hold ``LEAST_SHARE`` of the question's windows. The whole document
+    counts as one more, for questions that are spread over it.
+    """
+    shift, length = F.col("at") - F.col("asked_at"), F.col("n_words")
+    spans = [(0, F.lit(0)), (1, shift), (2, F.floor(shift / length)), (3, F.floor(shift / length + 0.5))]
+    occurrences = F.array(*(F.struct(F.lit(kind).alias("kind"), start.cast("long").alias("start")) for kind, start in spans))
+    questions = asked.select("item", "window", F.col("at").alias("asked_at"), F.col("slots").alias("values"), "n_words")
+    same = pairs.join(questions, "item").join(found.select("doc_id", "window", "at", "slots"), ["doc_id", "window"])
+    same = same.withColumn("occurrence", F.explode(occurrences)).checkpoint()
+    one = ["doc_id", "item", "occurrence"]
+    held = same.groupBy(*one, "n_words").agg(F.count_distinct("asked_at").alias("held"))
+    whole = held.where((F.col("occurrence.kind") == 0) | (F.col("held") >= LEAST_SHARE * (length - (WINDOW_WORDS - 1)))).select(*one)
+    swaps = same.select(*one, "window", F.posexplode(F.arrays_zip("values", "slots")).alias("place", "swap")).distinct().groupBy(*one, "swap").count()
+    steady = swaps.groupBy(*one, "swap.values").agg(F.max("count").alias("most"), F.sum("count").alias("all"))
+    each = steady.groupBy(*one).agg((F.sum("most") / F.sum("all")).alias("consistency")).join(whole, one)
+    return each.groupBy("doc_id", "item").agg(F.max("consistency").alias("slot_consistency"))
 
 
 def _question_windows(benchmark: DataFrame) -> DataFrame:
@@ -110,13 +135,10 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame) -> DataFr
     shares = seen.join(questions, "window").groupBy("doc_id", "item").agg(F.count(F.lit(1)).alias("held")).join(sizes, "item")
     held = shares.withColumn("share", F.col("held") / F.col("n")).where(F.col("share") >= LEAST_SHARE).select("doc_id", "item", "share").checkpoint()
 
-    asked = _slots(benchmark.select(F.col("item_id").cast("long").alias("item"), "text"), "item").checkpoint()
-    open_pairs = held.join(asked.select("item").distinct(), "item", "left_semi").select("doc_id", "item").checkpoint()
+    asked = _filled_windows(benchmark.select(F.col("item_id").cast("long").alias("item"), "text"), "item").checkpoint()
+    open_pairs = held.join(asked.where(F.size("slots") > 0).select("item").distinct(), "item", "left_semi").select("doc_id", "item").checkpoint()
     suspects = broadcast_if_small(open_pairs.select("doc_id").distinct().checkpoint())
-    found = _slots(texts.join(suspects, "doc_id", "left_semi"), "doc_id").withColumnRenamed("value", "filled")
-    swaps = open_pairs.join(asked, "item").join(found, ["doc_id", "window", "place"]).groupBy("doc_id", "item", "value", "filled").count()
-    steady = swaps.groupBy("doc_id", "item", "value").agg(F.max("count").alias("most"), F.sum("count").alias("all"))
-    consistency = steady.groupBy("doc_id", "item").agg((F.sum("most") / F.sum("all")).alias("slot_consistency"))
+    consistency = _consistency(open_pairs, asked, _filled_windows(texts.join(suspects, "doc_id", "left_semi"), "doc_id"))
     judged = held.join(consistency, ["doc_id", "item"], "left").where(f"slot_consistency IS NULL OR slot_consistency >= {LEAST_CONSISTENT}")
     return judged.select("doc_id", F.col("item").alias("item_id"), "share", "slot_consistency")
 

@@ -100,6 +100,15 @@ def test_questions_with_other_parameters(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(1, 1), (2, 1)}
 
 
+def test_question_beside_its_variants(spark):
+    question = "A train leaves the old station with Anna and 40 people, then Anna counts 12 km of track and sees Anna wave."
+    variants = [question.replace("Anna", name).replace("40", str(k)).replace("12", str(k + 7)) for k, name in enumerate(["Boris", "Clara", "Dora"], 50)]
+    mixed = question.replace("sees Anna", "sees Clara").replace("then Anna", "then Dora")
+    texts = [f"{question} {variants[0]}", " ".join([*variants, prose(4, 30), question]), f"{mixed} {mixed}"]
+    found = decontamination.contaminated_documents(docs(spark, texts), spark.createDataFrame([(1, question)], "item_id long, text string"))
+    assert {(r["doc_id"], r["slot_consistency"]) for r in found.collect()} == {(1, 1.0), (2, 1.0)}
+
+
 def test_rule_measures(spark):
     repeated = " ".join(["one two three four five six seven eight nine ten"] * 3)
     texts = [repeated, "a #b\na #b\n\n|", "", None, "the cat and the dog sat with a bird on the mat for an hour as it was raining and cold"]
