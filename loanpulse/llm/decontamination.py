@@ -10,6 +10,11 @@ value in the question has to stand for the same value in the document, which
 tells a question with new parameters from text that only shares its form. Slots
 are judged for each occurrence of the question apart, as a document can hold it
 several times with different values, and the best occurrence counts.
+
+Some questions have no template window that says enough: they are shorter than
+one, or little else than numbers and names. These are looked for by their exact
+words instead, so only copies of them are found, whatever the case and the
+punctuation.
 """
 
 from __future__ import annotations
@@ -36,6 +41,9 @@ UNITS = (
     "percent % degree degrees dollar dollars euro euros cent cents usd eur gbp $ € £ mph kmh w kw v a j kj cal kcal hz khz mhz ghz"
 ).split()
 
+#: What separates exact words: anything else than letters, digits and signs of units, and the change from digits to letters.
+_BETWEEN = r"[^\p{L}\p{N}%$€£]+|(?<=[0-9])(?=\p{L})"
+
 _NUMBER, _UNIT, _NAME = "\u0001", "\u0002", "\u0003"
 
 
@@ -116,13 +124,51 @@ def _question_windows(benchmark: DataFrame) -> DataFrame:
     return windows.where(marks <= MOST_PLACEHOLDERS).select("item", "window").distinct()
 
 
+def _exact_windows(rows: DataFrame, key: str, lengths: list[int]) -> DataFrame:
+    """``(key, n_words, window)``: the hashed runs of exact words, for each of the lengths; ``n_words`` is the whole text's."""
+    words = F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), _BETWEEN), "")
+    one = rows.select(key, F.transform(words, lambda w: F.xxhash64(w)).alias("_run"))
+    runs = []
+    for length in range(1, max(lengths) + 1):
+        if length > 1:
+            one = one.withColumn("_run", F.zip_with("_run", F.slice("_one", length, F.size("_one")), lambda a, b: F.xxhash64(a, b)))
+        else:
+            one = one.withColumn("_one", F.col("_run"))
+        if length in lengths:
+            one = one.withColumn(f"_run{length}", F.slice("_run", 1, F.greatest(F.size("_one") - (length - 1), F.lit(0))))
+            runs.append(f"_run{length}")
+    return one.select(key, F.size("_one").alias("n_words"), F.explode_outer(F.concat(*runs)).alias("window"))
+
+
+def _exact_copies(texts: DataFrame, questions: DataFrame) -> DataFrame:
+    """``(doc_id, item, share)`` of documents that hold questions ``(item, text)`` in their exact words.
+
+    A question of fewer words than a window is one window as a whole.
+    """
+    asked = None
+    for length in range(1, WINDOW_WORDS + 1):
+        fits = F.col("n_words") == length if length < WINDOW_WORDS else F.col("n_words") >= length
+        part = _exact_windows(questions, "item", [length]).where(fits & F.col("window").isNotNull()).select("item", "window", F.lit(length).alias("length"))
+        asked = part if asked is None else asked.unionByName(part)
+    asked = asked.distinct().checkpoint()
+    lengths = [r["length"] for r in asked.select("length").distinct().collect()]
+    if not lengths:
+        return questions.select(F.lit(0).cast("long").alias("doc_id"), "item", F.lit(1.0).alias("share")).where("false")
+    known = broadcast_if_small(asked.select("window").distinct().checkpoint())
+    seen = _exact_windows(texts, "doc_id", lengths).select("doc_id", "window").join(known, "window").distinct()
+    sizes = asked.groupBy("item").agg(F.count(F.lit(1)).alias("n"))
+    shares = seen.join(asked, "window").groupBy("doc_id", "item").agg(F.count(F.lit(1)).alias("held")).join(sizes, "item")
+    return shares.select("doc_id", "item", (F.col("held") / F.col("n")).alias("share")).where(F.col("share") >= LEAST_SHARE)
+
+
 def contaminated_documents(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``(doc_id, item_id, share, slot_consistency)`` for each question that a document holds.
 
     Clean documents are not in the result. slot_consistency is null where the
-    question's template has no placeholder. Rows that repeat an id count as one
-    document; null ids, null texts and questions of fewer than five words match
-    nothing.
+    question's template has no placeholder or its exact words were found. Rows that
+    repeat an id count as one document; null ids, null texts and questions without
+    a word match nothing. A question of a single word is in every document with
+    that word.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     questions = _question_windows(benchmark).checkpoint()
@@ -140,7 +186,9 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame) -> DataFr
     suspects = broadcast_if_small(open_pairs.select("doc_id").distinct().checkpoint())
     consistency = _consistency(open_pairs, asked, _filled_windows(texts.join(suspects, "doc_id", "left_semi"), "doc_id"))
     judged = held.join(consistency, ["doc_id", "item"], "left").where(f"slot_consistency IS NULL OR slot_consistency >= {LEAST_CONSISTENT}")
-    return judged.select("doc_id", F.col("item").alias("item_id"), "share", "slot_consistency")
+    plain = benchmark.where("item_id IS NOT NULL").select(F.col("item_id").cast("long").alias("item"), "text").join(questions, "item", "left_anti")
+    copies = _exact_copies(texts, plain).withColumn("slot_consistency", F.lit(None).cast("double"))
+    return judged.select("doc_id", "item", "share", "slot_consistency").unionByName(copies).withColumnRenamed("item", "item_id")
 
 
 def without_benchmark_text(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

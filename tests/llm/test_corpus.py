@@ -109,6 +109,13 @@ def test_question_beside_its_variants(spark):
     assert {(r["doc_id"], r["slot_consistency"]) for r in found.collect()} == {(1, 1.0), (2, 1.0)}
 
 
+def test_questions_of_few_words_or_many_numbers(spark):
+    questions = ["Convert 5 km 300 m to miles", "Compute 17 + 25 - 3 * 4", "Who was Ada?", "Name  seven\nprime numbers", "...", None]
+    texts = [*(f"{prose(k, 20)}. {q} {prose(k + 9, 20)}" for k, q in enumerate(questions[:4])), "convert 5km 300m to miles", "Compute 17 + 25 - 4 * 3", "who was it, Ada?", None]
+    found = decontamination.contaminated_documents(docs(spark, texts), spark.createDataFrame(list(enumerate(questions, 1)), "item_id long, text string"))
+    assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(1, 1), (2, 2), (3, 3), (4, 4), (5, 1)]
+
+
 def test_rule_measures(spark):
     repeated = " ".join(["one two three four five six seven eight nine ten"] * 3)
     texts = [repeated, "a #b\na #b\n\n|", "", None, "the cat and the dog sat with a bird on the mat for an hour as it was raining and cold"]
