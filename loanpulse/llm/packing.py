@@ -17,6 +17,7 @@ fetched when all places are known.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 import zlib
@@ -52,7 +53,8 @@ class WordTokenizer:
 
     The tokenizer starts a new unit at every space that follows a character
     other than white space and precedes one, so words can be encoded apart.
-    Texts with a space before white space are encoded whole.
+    Texts with a space before white space are encoded whole. Texts with an added
+    token, such as an end mark, go through the vocabulary's full definition.
     """
 
     _WIDE = re.compile(r" \s")
@@ -66,6 +68,9 @@ class WordTokenizer:
         self._size = np.zeros(max(order.values()) + 1, np.int64)
         self._size[list(order.values())] = [len(token) for token in order]
         self._known: dict[str, bytes] = {}
+        self._definition = _definition(path)
+        self._added = list(_added_tokens(path))
+        self._full = None
 
     def _learn(self, words: list[str]) -> None:
         """Encode words in one go, and tell their ids apart by the bytes that each id stands for."""
@@ -80,11 +85,20 @@ class WordTokenizer:
     def _ids(self, text: str) -> bytes:
         return np.array(self._encode(text), "<u4").tobytes()
 
+    def _ids_with_added(self, text: str) -> bytes:
+        if self._full is None:
+            from tokenizers import Tokenizer
+
+            self._full = Tokenizer.from_file(self._definition)
+        return np.array(self._full.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
     def encode(self, text: str | None) -> bytes:
         """The ids as little-endian unsigned 32-bit integers, with the end id."""
         end = END_ID.to_bytes(4, "little")
         if not text:
             return end
+        if any(token in text for token in self._added):
+            return self._ids_with_added(text) + end
         if self._WIDE.search(text):
             return self._ids(text) + end
         first, *words = text.split(" ")
@@ -141,8 +155,8 @@ def pack(documents: DataFrame, tokenizer: str, window_sequences: int = WINDOW_SE
     ``ids_crc32`` is the checksum of the piece's ids as little-endian unsigned
     32-bit integers, ``doc_tokens`` the document's ids with the end id. Null
     texts count as empty and take one token. ``tokenizer`` is the path of a
-    byte-level vocabulary, as merge ranks, that every executor can read. Rows that repeat an
-    id are documents of their own; a null source is a source. Other columns are
+    byte-level vocabulary, as merge ranks, that every executor can read; its full
+    definition lies beside it under the same name with ``.json``. Rows that repeat an id are documents of their own; a null source is a source. Other columns are
     ignored; an empty table gives an empty result.
     """
     source = F.coalesce(F.col("source").cast("string"), F.lit("")) if "source" in documents.columns else F.lit("")
@@ -193,7 +207,17 @@ def pack(documents: DataFrame, tokenizer: str, window_sequences: int = WINDOW_SE
 def _vocabulary(path: str) -> int:
     """One more than the greatest id."""
     with open(path, "rb") as ranks:
-        return 1 + max(int(line.split()[1]) for line in ranks)
+        return 1 + max(*_added_tokens(path).values(), *(int(line.split()[1]) for line in ranks))
+
+
+def _definition(path: str) -> str:
+    return os.path.splitext(path)[0] + ".json"
+
+
+def _added_tokens(path: str) -> dict[str, int]:
+    """Ids of the texts that stand for one token as they are."""
+    with open(_definition(path), encoding="utf-8") as definition:
+        return {token["content"]: token["id"] for token in json.load(definition)["added_tokens"]}
 
 
 def default_tokenizer() -> str:

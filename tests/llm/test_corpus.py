@@ -64,7 +64,7 @@ def test_empty_tables_give_empty_results(spark):
 def test_packing_keeps_every_id_once(spark):
     from tokenizers import Tokenizer
 
-    texts = ["", None, "a", prose(3, 3000), "odd   spaces \n here\n\n and  there ", " leading", "same", "línea ünï 漢字"]
+    texts = ["", None, "a", prose(3, 3000), "odd   spaces \n here\n\n and  there ", " leading", "same", "línea ünï 漢字", "one page <|endoftext|> next<|endoftext|>", "<|endoftext|"]
     rows = docs(spark, texts).unionByName(docs(spark, ["same"], 7))
     pieces = packing.pack(rows, packing.default_tokenizer(), window_sequences=2).toPandas()
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
