@@ -19,9 +19,15 @@ steps:
    with a number of candidates that grows with the documents, not with pairs.
 4. Candidates whose signatures rule the similarity out are dropped, the others
    are confirmed on their full sets, and links become groups.
+5. A search over the sets themselves finds what the forest missed. Shingles have one order for all
+   documents, rare ones first, and two similar sets share a shingle among the
+   first 15 percent of each. Only shingles that occur in several groups matter
+   then. Their holders are first compared with the holder that has the fewest rare
+   shingles, which is the original among edited copies; holders that are in
+   different groups even after that are compared pair by pair. Step 4's test on
+   signatures applies here too; it drops a few in a million pairs at the threshold.
 
-A pair at the threshold misses all regions with a probability below one in a
-million. Null texts and texts without a word have an empty set and are never
+Null texts and texts without a word have an empty set and are never
 linked.
 """
 
@@ -34,8 +40,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanpulse.config import ensure_checkpoint_dir
+from loanpulse.config import ensure_checkpoint_dir, fresh_subdir
 from loanpulse.llm.shingles import Shingler, mixed
+from loanpulse.llm.sizes import broadcast_if_small
 from loanpulse.operators.components import connected_components
 
 #: Percent of the union that two linked documents share at least.
@@ -53,6 +60,8 @@ CENTRES = 4
 NEIGHBOURS = 4
 #: Equal signature values below which a pair is ruled out (4.5 standard deviations below the threshold).
 LEAST_AGREEING = 41
+#: Documents whose shingles tell which ones are frequent, and how many of these are put last.
+SAMPLED, FREQUENT = 2000, 50_000
 
 _MULTIPLIER = np.random.default_rng(7).integers(1, 1 << 63, SIGNATURE, dtype=np.uint64) | np.uint64(1)
 
@@ -101,8 +110,9 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
         .checkpoint()
     )
     pairs = _agreeing(_candidates(distinct.select("id", "signature")), distinct).checkpoint()
-    groups = connected_components(_confirmed(pairs, texts))
-    labelled = distinct.join(groups, F.col("id") == F.col("node"), "left").select("set_print", F.coalesce("component", "id").alias("component_id"))
+    labels = _merged(distinct.select("id", F.col("id").alias("component")), _confirmed(pairs, texts))
+    groups = _with_missed_links(labels, distinct, texts)
+    labelled = distinct.join(groups, "id").select("set_print", F.col("component").alias("component_id"))
     alone = F.when(F.col("component_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
     return (
         described.drop("signature")
@@ -181,3 +191,79 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     shared = F.size(F.array_intersect("sa", "sb"))
     union = F.size("sa") + F.size("sb") - shared
     return pairs.join(left, "a").join(right, "b").where(100 * shared >= MIN_SIMILARITY * union).select("a", "b")
+
+
+def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels`` (id, component) with the components joined that ``links`` (a, b) connect."""
+    left = labels.select(F.col("id").alias("a"), F.col("component").alias("ca"))
+    right = labels.select(F.col("id").alias("b"), F.col("component").alias("cb"))
+    edges = links.join(left, "a").join(right, "b").where("ca <> cb").select(F.col("ca").alias("a"), F.col("cb").alias("b")).distinct()
+    joined = connected_components(edges).withColumnRenamed("component", "joined")
+    return labels.join(joined, F.col("component") == F.col("node"), "left").select("id", F.coalesce("joined", "component").alias("component")).checkpoint()
+
+
+def _frequent_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted shingles that several documents of a sample hold, and in how many."""
+    sample = texts.sample(min(1.0, SAMPLED / max(1, texts.count())), seed=5)
+    counts = sample.mapInPandas(_shingle_sets, "id long, shingles array<long>").select(F.explode("shingles").alias("shingle")).groupBy("shingle").count()
+    rows = counts.where("count > 1").orderBy(F.desc("count"), "shingle").limit(FREQUENT).toPandas()
+    shingles = rows["shingle"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(shingles)
+    return shingles[order], rows["count"].to_numpy(np.int64)[order]
+
+
+def _first_shingles(texts: DataFrame) -> DataFrame:
+    """``(id, shingle, n, rare)``: the shingles of which similar sets share one, the set's size and its rare shingles."""
+    frequent, counts = _frequent_shingles(texts)
+
+    def first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shingler = Shingler()
+        for batch in batches:
+            taken, sizes, rare = [], [], []
+            for s in shingler.sets(batch["text"].tolist()):
+                rank = np.zeros(len(s), np.int64)
+                if len(frequent):
+                    at = np.minimum(np.searchsorted(frequent, s), len(frequent) - 1)
+                    rank = np.where(frequent[at] == s, counts[at], 0)
+                least_shared = (MIN_SIMILARITY * len(s) + 99) // 100
+                taken.append(s[np.argsort(rank, kind="stable")[: len(s) - least_shared + 1]] if len(s) else s)
+                sizes.append(len(s))
+                rare.append(int((rank == 0).sum()))
+            each = [len(t) for t in taken]
+            columns = {"id": batch["doc_id"].to_numpy(), "n": np.array(sizes, np.int64), "rare": np.array(rare, np.int64)}
+            repeated = {k: np.repeat(v, each) for k, v in columns.items()}
+            yield pd.DataFrame(repeated | {"shingle": np.concatenate([*taken, np.zeros(0, np.uint64)]).view(np.int64)})
+
+    return texts.mapInPandas(first, "id long, n long, rare long, shingle long")
+
+
+def _with_missed_links(labels: DataFrame, documents: DataFrame, texts: DataFrame) -> DataFrame:
+    """``labels`` after a search over the sets for similar documents in different components."""
+    one_each = texts.join(labels.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+    folder = fresh_subdir(texts.sparkSession, "first-shingles")
+    _first_shingles(one_each).write.option("compression", "zstd").parquet(folder)
+    held = texts.sparkSession.read.parquet(folder)
+
+    def crossing(held: DataFrame, labels: DataFrame) -> DataFrame:
+        """What is held by several components, with the components."""
+        labelled = held.join(broadcast_if_small(labels), "id")
+        shared = labelled.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
+        return labelled.join(broadcast_if_small(shared.checkpoint()), "shingle").checkpoint()
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        return _merged(labels, _confirmed(_agreeing(ordered, documents).checkpoint(), texts))
+
+    open_ends = crossing(held, labels)
+    if open_ends.isEmpty():
+        return labels
+    centre = F.min_by(F.struct("id", "component"), F.struct(F.col("rare") / F.col("n"), "id")).alias("centre")
+    centres = open_ends.groupBy("shingle").agg(centre)
+    labels = linked(open_ends.join(centres, "shingle").where("component <> centre.component").select(F.col("id").alias("a"), F.col("centre.id").alias("b")))
+    open_ends = crossing(open_ends.drop("component"), labels)
+    if open_ends.isEmpty():
+        return labels
+    left = open_ends.select("shingle", F.col("id").alias("a"), F.col("n").alias("na"), F.col("component").alias("ca"))
+    right = open_ends.select("shingle", F.col("id").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb"))
+    sizes = (100 * F.least("na", "nb") >= MIN_SIMILARITY * F.greatest("na", "nb")) & (F.col("ca") < F.col("cb"))
+    return linked(left.join(right, "shingle").where(sizes).select("a", "b"))

@@ -46,6 +46,18 @@ def test_near_duplicates_match_brute_force(spark):
     assert near_duplicates.without_near_duplicates(repeated).count() == len(set(group))
 
 
+def test_a_large_group_of_edited_copies_stays_whole(spark):
+    passages = [prose(k, 40) for k in range(60)]
+    texts = [" ".join(passages)]
+    for copy in range(1000):
+        edited = list(passages)
+        for k in range(2 + copy % 3):
+            edited[(copy * 7 + k * 13 + copy // 60) % 60] = prose(1000 + 4 * copy + k, 40)
+        texts.append(" ".join(edited))
+    found = near_duplicates.near_duplicate_groups(docs(spark, [*texts, prose(9999, 300)], 0))
+    assert {r["component_id"]: r["count"] for r in found.groupBy("component_id").count().collect()} == {0: 1001, 1001: 1}
+
+
 def test_empty_tables_give_empty_results(spark):
     empty = docs(spark, ["x"]).where("false")
     results = [
