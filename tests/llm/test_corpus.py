@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import textwrap
 import zlib
 from collections import Counter
 
@@ -186,3 +187,10 @@ def test_licence_variants_are_told_apart(spark):
     texts = ["x\nLicensed under CC BY-SA 4.0.\ny", "Released under the MIT license", "no notice", None, "a driving licence test in town"]
     found = {r["doc_id"]: (r["start"], r["licence"], r["exact"]) for r in licences.scan_licences(docs(spark, texts)).collect()}
     assert found == {1: (2, "CC-BY-SA-4.0", True), 2: (0, "MIT (short)", True)}
+
+
+def test_wrapped_and_neighbouring_notices(spark):
+    wrap = lambda name, mark: "\n".join(mark + line for line in textwrap.wrap(licences.NOTICES[name], 50))
+    texts = [f"intro\n\n{wrap('MIT', ' * ')}\n\nend", wrap("BSD-3-Clause", "# "), wrap("Apache-2.0", ""), "Released under the MIT License.\nLicensed under CC BY 4.0.", wrap("GPL-3.0-or-later", "// ")]
+    found = sorted((r["doc_id"], r["start"], r["licence"], r["exact"]) for r in licences.scan_licences(docs(spark, texts)).collect())
+    assert found == [(1, 7, "MIT", True), (2, 0, "BSD-3-Clause", True), (3, 0, "Apache-2.0", True), (4, 0, "MIT (short)", True), (4, 32, "CC-BY-4.0", True), (5, 0, "GPL-3.0-or-later", True)]
