@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanpulse.llm import decontamination, language, licences, near_duplicates, packing, personal_data, quality_classifier, quality_rules
+from loanpulse.config import fresh_subdir
+from loanpulse.llm import decontamination, language, licences, near_duplicates, packing, personal_data, quality_classifier, quality_rules, token_files
 from loanpulse.sources.tables import read_table
 
 #: Quarter of the documents, by checksum of their id, that language training leaves out.
@@ -63,3 +64,9 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     found = personal_data.personal_data(read_table(spark, root, "documents"))
     counts = [personal_data.count_of(F.col("base"), k).alias(f"n_{k}") for k in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(personal_data.listed(F.col("base")), 256).alias("base_sha256"), personal_data.listed(F.col("spans")).alias("spans"))
+
+
+def document_token_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document's token ids lie in the corpus, and their checksum, read back from token files."""
+    files = token_files.write_token_files(read_table(spark, root, "documents"), fresh_subdir(spark, "token-files"), packing.default_tokenizer())
+    return token_files.read_token_files(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -162,7 +162,7 @@ def pack(documents: DataFrame, tokenizer: str, window_sequences: int = WINDOW_SE
     source = F.coalesce(F.col("source").cast("string"), F.lit("")) if "source" in documents.columns else F.lit("")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), source.alias("source"), "text").withColumn("row", F.xxhash64("source", "text"))
 
-    narrow = "<u2" if _vocabulary(tokenizer) <= 1 << 16 else "<u4"
+    narrow = "<u2" if vocabulary_size(tokenizer) <= 1 << 16 else "<u4"
 
     def tokenise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = WordTokenizer(tokenizer).encode
@@ -204,7 +204,7 @@ def pack(documents: DataFrame, tokenizer: str, window_sequences: int = WINDOW_SE
     return stored.join(placed, same).select("doc_id", "source", "ids", "queue", "before").mapInPandas(lay, PIECES)
 
 
-def _vocabulary(path: str) -> int:
+def vocabulary_size(path: str) -> int:
     """One more than the greatest id."""
     with open(path, "rb") as ranks:
         return 1 + max(*_added_tokens(path).values(), *(int(line.split()[1]) for line in ranks))
