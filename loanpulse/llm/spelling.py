@@ -52,14 +52,17 @@ def lower_ascii(text: str) -> str:
     return text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
 
 
+def _counted(texts: pd.Series) -> pd.DataFrame:
+    counts: Counter[str] = Counter()
+    for text in texts:
+        if text:
+            counts.update(w for w in RUN.findall(lower_ascii(text)) if len(w) >= LEAST_LENGTH)
+    return pd.DataFrame({"word": list(counts), "n": list(counts.values())}).astype({"n": "int64"})
+
+
 def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        counts: Counter[str] = Counter()
-        for text in batch["text"]:
-            if text:
-                counts.update(RUN.findall(lower_ascii(text)))
-        found = [(w, n) for w, n in counts.items() if len(w) >= LEAST_LENGTH]
-        yield pd.DataFrame(found, columns=["word", "n"])
+        yield _counted(batch["text"])
 
 
 def vocabulary(documents: DataFrame) -> DataFrame:
