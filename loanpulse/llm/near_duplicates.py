@@ -37,7 +37,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanpulse.config import ensure_checkpoint_dir, fresh_subdir
@@ -141,33 +141,41 @@ def _orders() -> list[list[int]]:
 
 
 def _candidates(documents: DataFrame) -> DataFrame:
-    """Distinct pairs ``(a, b)``, a < b, of neighbours and centres in all regions."""
-    trees = [F.struct(F.lit(t).alias("tree"), F.array(*(F.col("signature")[i] for i in order)).alias("path")) for t, order in enumerate(_orders())]
-    rows = documents.select("id", F.explode(F.array(*trees)).alias("t")).select("id", "t.tree", "t.path")
+    """Distinct pairs ``(a, b)``, a < b, of neighbours and centres in all regions.
+
+    Only documents that share a region go on with their signature values; the
+    others are told apart by the region's hash alone.
+    """
+    orders = F.array(*(F.array(*map(F.lit, order)) for order in _orders()))
+
+    def path(tree: str, depth: int) -> Column:
+        return F.transform(F.slice(F.element_at(orders, F.col(tree) + 1), 1, depth), lambda at: F.element_at("signature", at + 1))
+
+    rows = documents.select("id", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
     settled, centres = [], []
     popularity = None
     for depth in DEPTHS:
-        region = F.xxhash64("tree", F.slice("path", 1, depth))
-        rows = rows.withColumn("region", region)
+        rows = rows.select("id", "tree", F.xxhash64("tree", path("tree", depth)).alias("region"))
         sizes = rows.groupBy("region").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-        rows = rows.drop("n").join(sizes, "region").checkpoint()
+        rows = rows.join(sizes, "region").checkpoint()
         if popularity is None:
             popularity = rows.groupBy("id").agg(F.sum("n").alias("popularity")).checkpoint()
-            rows = rows.join(popularity, "id").checkpoint()
         share = F.pmod(F.xxhash64("id"), F.lit(CENTRES))
-        top = rows.groupBy("region", share).agg(F.max_by("id", F.struct("popularity", "id")).alias("b")).select("region", "b")
+        top = rows.join(popularity, "id").groupBy("region", share).agg(F.max_by("id", F.struct("popularity", "id")).alias("b")).select("region", "b")
         centres.append(rows.join(top, "region").select(F.col("id").alias("a"), "b"))
         last = depth == DEPTHS[-1]
         settled.append(rows if last else rows.where(F.col("n") <= REGION_ROWS))
         rows = rows.where(F.col("n") > REGION_ROWS)
-        if rows.isEmpty():
+        if last or rows.isEmpty():
             break
+        rows = rows.drop("region", "n").join(documents, "id")
     salt = F.pmod(F.xxhash64("id"), F.greatest(F.lit(1), F.floor(F.col("n") / REGION_ROWS)))
     order = Window.partitionBy("region", "salt").orderBy("path", "id")
     near = F.array(*(F.lead("id", k).over(order) for k in range(1, NEIGHBOURS + 1)))
     found = []
     for part in settled:
-        found.append(part.withColumn("salt", salt).select(F.col("id").alias("a"), near.alias("near")).select("a", F.explode("near").alias("b")))
+        sorted_by = part.join(documents, "id").select("id", "region", salt.alias("salt"), path("tree", DEPTHS[-1]).alias("path"))
+        found.append(sorted_by.select(F.col("id").alias("a"), near.alias("near")).select("a", F.explode("near").alias("b")))
     pairs = found[0]
     for more in [*found[1:], *centres]:
         pairs = pairs.unionByName(more)
@@ -213,13 +221,17 @@ def _frequent_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _first_shingles(texts: DataFrame) -> DataFrame:
-    """``(id, shingle, n, rare)``: the shingles of which similar sets share one, the set's size and its rare shingles."""
+    """``(id, shingle, n, rare, early)``: the shingles of which similar sets share one, the set's size and its rare shingles.
+
+    The first shingle that two similar sets share is ``early`` in the smaller one: it
+    comes before all but the share that sets of equal size must have in common.
+    """
     frequent, counts = _frequent_shingles(texts)
 
     def first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler()
         for batch in batches:
-            taken, sizes, rare = [], [], []
+            taken, sizes, rare, early = [], [], [], []
             for s in shingler.sets(batch["text"].tolist()):
                 rank = np.zeros(len(s), np.int64)
                 if len(frequent):
@@ -229,12 +241,14 @@ def _first_shingles(texts: DataFrame) -> DataFrame:
                 taken.append(s[np.argsort(rank, kind="stable")[: len(s) - least_shared + 1]] if len(s) else s)
                 sizes.append(len(s))
                 rare.append(int((rank == 0).sum()))
+                early.append(np.arange(len(taken[-1])) <= len(s) - -(-2 * MIN_SIMILARITY * len(s) // (100 + MIN_SIMILARITY)))
             each = [len(t) for t in taken]
             columns = {"id": batch["doc_id"].to_numpy(), "n": np.array(sizes, np.int64), "rare": np.array(rare, np.int64)}
             repeated = {k: np.repeat(v, each) for k, v in columns.items()}
-            yield pd.DataFrame(repeated | {"shingle": np.concatenate([*taken, np.zeros(0, np.uint64)]).view(np.int64)})
+            made = {"shingle": np.concatenate([*taken, np.zeros(0, np.uint64)]).view(np.int64), "early": np.concatenate([*early, np.zeros(0, bool)])}
+            yield pd.DataFrame(repeated | made)
 
-    return texts.mapInPandas(first, "id long, n long, rare long, shingle long")
+    return texts.mapInPandas(first, "id long, n long, rare long, shingle long, early boolean")
 
 
 def _with_missed_links(labels: DataFrame, documents: DataFrame, texts: DataFrame) -> DataFrame:
@@ -247,7 +261,7 @@ def _with_missed_links(labels: DataFrame, documents: DataFrame, texts: DataFrame
     def crossing(held: DataFrame, labels: DataFrame) -> DataFrame:
         """What is held by several components, with the components."""
         labelled = held.join(broadcast_if_small(labels), "id")
-        shared = labelled.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
+        shared = labelled.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max("early").alias("any")).where("low < high AND any").select("shingle")
         return labelled.join(broadcast_if_small(shared.checkpoint()), "shingle").checkpoint()
 
     def linked(pairs: DataFrame) -> DataFrame:
@@ -263,7 +277,7 @@ def _with_missed_links(labels: DataFrame, documents: DataFrame, texts: DataFrame
     open_ends = crossing(open_ends.drop("component"), labels)
     if open_ends.isEmpty():
         return labels
-    left = open_ends.select("shingle", F.col("id").alias("a"), F.col("n").alias("na"), F.col("component").alias("ca"))
+    left = open_ends.where("early").select("shingle", F.col("id").alias("a"), F.col("n").alias("na"), F.col("component").alias("ca"))
     right = open_ends.select("shingle", F.col("id").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb"))
-    sizes = (100 * F.least("na", "nb") >= MIN_SIMILARITY * F.greatest("na", "nb")) & (F.col("ca") < F.col("cb"))
+    sizes = (F.col("na") <= F.col("nb")) & (100 * F.col("na") >= MIN_SIMILARITY * F.col("nb")) & (F.col("ca") != F.col("cb"))
     return linked(left.join(right, "shingle").where(sizes).select("a", "b"))
