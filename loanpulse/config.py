@@ -43,6 +43,11 @@ def shared_dir(spark: SparkSession) -> str:
     )
 
 
+def tables_dir(spark: SparkSession) -> str:
+    """Where finished tables are kept: the folder that ``spark.loanpulse.tables.dir`` names, else the warehouse."""
+    return spark.conf.get("spark.loanpulse.tables.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` usable by pointing it at the shared folder."""
     if not spark.sparkContext.getCheckpointDir():

@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanpulse import schemas
-from loanpulse.config import DEFAULT_AS_OF, fresh_subdir, shared_dir
-from loanpulse.operators import exposure, identity, layers, learning, models, quality, reports, sketches, staging
+from loanpulse.config import DEFAULT_AS_OF, fresh_subdir, tables_dir
+from loanpulse.operators import evidence, exposure, identity, layers, learning, models, quality, reports, sketches, staging
 from loanpulse.plans import history, refresh
 from loanpulse.sinks import exports
 from loanpulse.sinks.publish import TableStore
-from loanpulse.sources import feeds, synthetic
+from loanpulse.sources import feed_load, feeds, synthetic
 from loanpulse.sources.tables import LendingTables, read_table
 
 AS_OF = DEFAULT_AS_OF
@@ -68,8 +68,8 @@ def customer_transactions_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _stored_mart(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
-    """Replace the stored table ``lending.<name>`` below the shared folder, and read it back."""
-    store = TableStore(spark, f"{shared_dir(spark)}/marts")
+    """Replace the stored table ``lending.<name>``, and read it back."""
+    store = TableStore(spark, tables_dir(spark))
     return store.read(name, store.publish(rows, name))
 
 
@@ -343,14 +343,21 @@ def ingest_primary_key(spark: SparkSession, root: str) -> DataFrame:
     return feeds.ingest_primary_key(_records(spark, root))
 
 
+def _loaded_feed(spark: SparkSession, root: str, spec: schemas.FeedSpec) -> DataFrame:
+    """Replace the feed's stored raw table and the report on its files; returns the table's new rows."""
+    store = TableStore(spark, tables_dir(spark))
+    feed_load.load_records(store, _records(spark, root), [spec])
+    return store.read(feed_load.raw_table(spec)).drop("extracted_at")
+
+
 def ingest_loan_applications(spark: SparkSession, root: str) -> DataFrame:
-    """Accepted application feed rows (validation only; publishing is done by the refresh plans)."""
-    return feeds.ingest_loan_applications(_records(spark, root))
+    """Replace the raw applications table by the records of accepted feed files."""
+    return _loaded_feed(spark, root, schemas.APPLICATION_FEED)
 
 
 def ingest_transactions(spark: SparkSession, root: str) -> DataFrame:
-    """Accepted transaction feed rows (validation only; publishing is done by the refresh plans)."""
-    return feeds.ingest_transactions(_records(spark, root))
+    """Replace the raw transactions table by the records of accepted feed files."""
+    return _loaded_feed(spark, root, schemas.TRANSACTION_FEED)
 
 
 # ---------------------------------------------------------------- refresh plans and exports
@@ -444,3 +451,9 @@ def merged_customer_records(spark: SparkSession, root: str) -> DataFrame:
 def refresh_run_log(spark: SparkSession, root: str) -> DataFrame:
     """Every step of every refresh run, from the stored run events."""
     return exposure.refresh_run_log(read_table(spark, root, "refresh_run_events"))
+
+
+def application_evidence(spark: SparkSession, root: str) -> DataFrame:
+    """For every application, what was known about its customer when it was made."""
+    t = _tables(spark, root)
+    return evidence.application_evidence(t.loan_applications, t.account_transactions)

@@ -7,9 +7,9 @@ value converts to its column type without loss, no string exceeds its length
 limit, and its primary key is non-null and unique within the file. A file is
 accepted only when all of its records are valid.
 
-Everything runs as column expressions over the records, plus one window per
-``(file, key)`` for repeated keys and one aggregation per file, so files are
-validated in parallel and no record passes through the driver.
+Everything runs as column expressions over the records, plus one aggregation
+per file and key, so files are validated in parallel and no record passes
+through the driver.
 
 Lossless conversion is judged on the value's exact text. Spark's JSON reader
 re-prints floating-point numbers through ``double`` when a field is read as
@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -110,67 +110,50 @@ def parse_feed(records: DataFrame, spec: FeedSpec) -> DataFrame:
     )
 
 
-def with_key_repeats(parsed: DataFrame) -> DataFrame:
-    """Add ``key_repeats``: records of the same file sharing the converted key value."""
-    w = Window.partitionBy("file_name", "key_value")
-    repeats = F.when(F.col("key_value").isNotNull(), F.count(F.lit(1)).over(w))
-    return parsed.withColumn("key_repeats", repeats)
+def file_report(parsed: DataFrame) -> DataFrame:
+    """One row per file of parsed records: how many break each rule, and whether the file is accepted.
 
-
-def record_verdicts(parsed: DataFrame) -> DataFrame:
-    """Per record: which rules it breaks (malformed records break only that rule)."""
-    df = with_key_repeats(parsed)
+    Records are counted per key first, which combines before the shuffle and tells repeated keys.
+    """
     ok = ~F.col("malformed")
-    return df.select(
-        "*",
-        (ok & (F.size("missing_keys") > 0)).alias("has_missing_key"),
-        (ok & (F.size("bad_type_fields") > 0)).alias("has_bad_type"),
-        (ok & (F.size("too_long_fields") > 0)).alias("has_too_long"),
-        (ok & (F.col("key_null") | (F.coalesce(F.col("key_repeats"), F.lit(0)) > 1))).alias("has_bad_key"),
+    rules = {
+        "n_records": F.lit(True),
+        "n_malformed": F.col("malformed"),
+        "n_missing_key": ok & (F.size("missing_keys") > 0),
+        "n_bad_type": ok & (F.size("bad_type_fields") > 0),
+        "n_too_long": ok & (F.size("too_long_fields") > 0),
+        "n_null_key": ok & F.col("key_null"),
+    }
+    per_key = parsed.groupBy("file_name", "feed", "key_value").agg(*(F.count_if(broken).alias(name) for name, broken in rules.items()))
+    repeated = F.when(F.col("key_value").isNotNull() & (F.col("n_records") > 1), F.col("n_records")).otherwise(F.lit(0))
+    counts = per_key.groupBy("file_name", "feed").agg(
+        *(F.sum(name).alias(name) for name in rules if name != "n_null_key"), F.sum(F.col("n_null_key") + repeated).alias("n_bad_key")
     )
-
-
-def file_report_for(records: DataFrame, spec: FeedSpec) -> DataFrame:
-    verdicts = record_verdicts(parse_feed(records, spec))
-    agg = verdicts.groupBy("file_name", "feed").agg(
-        F.count(F.lit(1)).alias("n_records"),
-        F.count_if("malformed").alias("n_malformed"),
-        F.count_if("has_missing_key").alias("n_missing_key"),
-        F.count_if("has_bad_type").alias("n_bad_type"),
-        F.count_if("has_too_long").alias("n_too_long"),
-        F.count_if("has_bad_key").alias("n_bad_key"),
-    )
-    accepted = reduce(
-        lambda a, b: a & b,
-        [F.col(c) == 0 for c in ("n_malformed", "n_missing_key", "n_bad_type", "n_too_long", "n_bad_key")],
-    )
-    return agg.select(*REPORT_COLUMNS[:-1], accepted.alias("accepted"))
+    accepted = reduce(lambda a, b: a & b, [F.col(c) == 0 for c in REPORT_COLUMNS[3:-1]])
+    return counts.select(*REPORT_COLUMNS[:-1], accepted.alias("accepted"))
 
 
 def ingest_file_report(records: DataFrame) -> DataFrame:
     """One row per feed file: record counts per broken rule and whether the file is accepted."""
-    parts = [file_report_for(records, spec) for spec in schemas.FEEDS.values()]
+    parts = [file_report(parse_feed(records, spec)) for spec in schemas.FEEDS.values()]
     return reduce(DataFrame.unionByName, parts)
 
 
-def accepted_rows(records: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Typed rows of every accepted file of ``spec.feed`` plus ``file_name``, ``line_no``, ``received_at``.
+def rows_of_accepted_files(parsed: DataFrame, report: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Typed rows of the files that ``report`` accepts, plus ``file_name``, ``line_no`` and ``received_at``.
 
-    A file is accepted when none of its records breaks a rule. The verdict is
-    a per-file aggregate (combined map-side, so a large file is not one task)
-    joined back to the records. The rejected-file table has one row per file;
-    adaptive execution measures it after the aggregation and broadcasts it
-    when it is small, without a separate counting pass.
+    Only the names of rejected files are joined to the records; they are few
+    enough that adaptive execution sends them to every task.
     """
-    verdicts = record_verdicts(parse_feed(records, spec))
-    broken = (
-        F.col("malformed") | F.col("has_missing_key") | F.col("has_bad_type") | F.col("has_too_long") | F.col("has_bad_key")
-    )
-    rejected = verdicts.groupBy("file_name").agg(F.max(broken.cast("int")).alias("_broken")).where("_broken = 1")
+    rejected = report.where(~F.col("accepted")).select("file_name")
     fields = [f.name for f in spec.fields.fields]
-    return verdicts.join(rejected.select("file_name"), "file_name", "left_anti").select(
-        *fields, "file_name", "line_no", "received_at"
-    )
+    return parsed.join(rejected, "file_name", "left_anti").select(*fields, "file_name", "line_no", "received_at")
+
+
+def accepted_rows(records: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Typed rows of every accepted file of ``spec.feed``; a file is accepted when none of its records breaks a rule."""
+    parsed = parse_feed(records, spec)
+    return rows_of_accepted_files(parsed, file_report(parsed), spec)
 
 
 def ingest_loan_applications(records: DataFrame) -> DataFrame:
@@ -219,35 +202,42 @@ def ingest_primary_key(records: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def read_feed_files(spark, path: str, feed: str) -> DataFrame:
+def read_feed_files(spark: SparkSession, path: str, feed: str) -> DataFrame:
     """Feed records from files on disk, ready for validation.
 
-    Each file holds either JSON Lines (one record per line) or one JSON array
-    of records (possibly indented over many lines). Files are read whole, one
-    task per file, and split into records with their 1-based ``line_no``
-    (record position for arrays); the result has the columns of the stored
-    feed records, with ``received_at`` set to the file's modification time.
+    A file holds either JSON Lines (one record per line) or one JSON array of
+    records, possibly indented over many lines. Files of lines are split, so one
+    large file feeds many tasks; an array is read by one task and can have up to 128 MB.
+    Numbers keep all their digits. ``line_no`` is the line, or the record's position in
+    its array, from 1; ``received_at`` is the file's modification time.
+
+    An array that cannot be read, because it is cut off or repeats a field within a
+    record, gives a single record with a null body, which validation rejects. Empty
+    files and empty arrays have no records.
     """
-    raw = (
-        spark.read.format("binaryFile")
-        .load(path)
-        .select(
-            F.element_at(F.split(F.col("path"), "/"), -1).alias("file_name"),
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("at"),
+        F.col("value").alias("body"),
+    )
+    some = F.trim("body") != ""
+    opening = F.min(F.when(some, F.struct("block", "at", F.left(F.ltrim("body"), F.lit(1)).alias("mark")))).alias("opening")
+    blocks = lines.groupBy("path", "block").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"), opening)
+    arrays = [r["path"] for r in blocks.groupBy("path").agg(F.min("opening").alias("opening")).where("opening.mark = '['").collect()]
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    numbered = lines.join(blocks.select("path", "block", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")), ["path", "block"])
+    records = numbered.where(some & ~F.col("path").isin(arrays)).select("file_name", "received_at", (F.col("before") + F.col("at") - F.col("first") + 1).alias("line_no"), "body")
+    if arrays:
+        whole = spark.read.format("binaryFile").load(arrays).select(
+            F.element_at(F.split("path", "/"), -1).alias("file_name"),
             F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
-            F.decode(F.col("content"), "UTF-8").alias("text"),
+            F.expr("try_variant_get(try_parse_json(decode(content, 'UTF-8')), '$', 'array<variant>')").alias("items"),
         )
-    )
-    is_array = F.trim(F.col("text")).startswith("[")
-    as_array = F.from_json(F.col("text"), "array<string>")
-    lines = F.filter(F.split(F.col("text"), r"\r?\n"), lambda x: F.trim(x) != "")
-    records = raw.select(
-        "file_name", "received_at", F.posexplode(F.when(is_array, as_array).otherwise(lines)).alias("pos", "body")
-    )
+        items = F.coalesce(F.transform("items", lambda item: F.to_json(item)), F.array(F.lit(None).cast("string")))
+        records = records.unionByName(whole.select("file_name", "received_at", F.posexplode(items).alias("line_no", "body")).withColumn("line_no", F.col("line_no").cast("long") + 1))
     return records.select(
-        F.xxhash64("file_name", "pos").alias("record_id"),
-        F.lit(feed).alias("feed"),
-        "file_name",
-        (F.col("pos") + 1).cast("int").alias("line_no"),
-        "received_at",
-        "body",
+        F.xxhash64("file_name", "line_no").alias("record_id"), F.lit(feed).alias("feed"), "file_name", F.col("line_no").cast("int").alias("line_no"), "received_at", "body"
     )

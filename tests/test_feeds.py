@@ -12,7 +12,8 @@ import pytest
 
 from table_sets import data_root
 from loanpulse import schemas
-from loanpulse.sources import feeds
+from loanpulse.sinks.publish import TableStore
+from loanpulse.sources import feed_load, feeds
 from loanpulse.sources.tables import read_table
 
 RECEIVED = dt.datetime(2025, 3, 2, 1, 0, 0)
@@ -211,3 +212,60 @@ def test_numbers_are_read_from_the_top_level_value(spark):
     assert report == {"nested.json": 0, "described.json": 0, "precise.json": 1}
     amounts = {r["transaction_id"]: r["amount"] for r in feeds.ingest_transactions(records).collect()}
     assert amounts == {30: Decimal("12.50"), 31: Decimal("7.25")}
+
+
+def _feed_folder(tmp_path, arrays, lines):
+    """Made-up feed files: applications as arrays, transactions as lines."""
+    for feed, files in (("loan_applications", arrays), ("transactions", lines)):
+        (tmp_path / feed).mkdir(parents=True)
+        for name, text in files.items():
+            (tmp_path / feed / name).write_text(text)
+    return str(tmp_path)
+
+
+def _application(key, amount="1234567890123456.78"):
+    return f'{{"application_id": {key}, "customer_id": 1, "product_id": 2, "requested_amount": {amount}, "credit_score": 700, "annual_income": null, "debt_to_income_ratio": 0.3000, "employment_status": " Employed", "loan_status": "approved", "applied_at": "2025-01-02 03:04:05"}}'
+
+
+def test_load_replaces_both_tables_or_none(spark, tmp_path, monkeypatch):
+    store = TableStore(spark, f"{tmp_path}/tables")
+    first = _feed_folder(
+        tmp_path / "first",
+        {"good.json": f"[{_application(1)},\n{_application(2, '0.10')}]", "cut.json": f"[{_application(3)}, {{]", "none.json": "[]"},
+        {"good.json": "\n".join(json.dumps(_txn(k)) for k in (5, 6)) + "\n\n", "twice.json": "\n".join(json.dumps(_txn(k)) for k in (7, 7))},
+    )
+    feed_load.load_feed_files(spark, first, store)
+    rows = sorted((r["raw_table"], r["file_name"], r["record_key"], str(r["amount"])) for r in feed_load.loaded_records(store).collect())
+    assert [r[:3] for r in rows] == [("loan_applications", "good.json", 1), ("loan_applications", "good.json", 2), ("transactions", "good.json", 5), ("transactions", "good.json", 6)]
+    assert [r[3] for r in rows[:2]] == ["1234567890123456.78", "0.10"]
+    report = {(r["feed"], r["file_name"]): (r["n_malformed"], r["n_bad_key"], r["accepted"]) for r in store.read(feed_load.FILE_REPORT).collect()}
+    assert report[("loan_applications", "cut.json")] == (1, 0, False) and report[("transactions", "twice.json")] == (0, 2, False)
+
+    second = _feed_folder(tmp_path / "second", {"new.json": f"[{_application(9)}]"}, {"new.json": json.dumps(_txn(9))})
+    write = store.write_version
+
+    def fail_late(df, table):
+        if table == "raw_account_transactions":
+            raise OSError("disk full")
+        return write(df, table)
+
+    monkeypatch.setattr(store, "write_version", fail_late)
+    with pytest.raises(OSError):
+        feed_load.load_feed_files(spark, second, store)
+    assert feed_load.loaded_records(store).count() == 4
+    monkeypatch.undo()
+    feed_load.load_feed_files(spark, second, store)
+    assert sorted((r["raw_table"], r["record_key"]) for r in feed_load.loaded_records(store).collect()) == [("loan_applications", 9), ("transactions", 9)]
+
+
+def test_a_large_file_of_lines_is_split(spark, tmp_path):
+    texts = [json.dumps(_txn(k)) if k % 7 else "" for k in range(2000)]
+    (tmp_path / "large.json").write_text("\n".join(texts))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+    try:
+        records = feeds.read_feed_files(spark, str(tmp_path), "transactions")
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 5
+        assert sorted((r["line_no"], r["body"]) for r in records.collect()) == [(k + 1, t) for k, t in enumerate(texts) if t]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
