@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from loanpulse import schemas
 from loanpulse.config import DEFAULT_AS_OF, fresh_subdir, tables_dir
 from loanpulse.operators import evidence, exposure, identity, layers, learning, models, quality, reports, sketches, staging
-from loanpulse.plans import history, refresh
+from loanpulse.plans import check_history, history, quarantine, refresh
 from loanpulse.sinks import exports
 from loanpulse.sinks.publish import TableStore
 from loanpulse.sources import feed_load, feeds, synthetic
@@ -378,6 +378,17 @@ def layer_rebuild(spark: SparkSession, root: str, layer: str = "mart") -> DataFr
     return refresh.layer_rebuild(spark, _tables(spark, root), target, layer, AS_OF)
 
 
+def quarantining_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the marts from the rows that keep all checks, into a new target folder; returns the rows set aside."""
+    target = fresh_subdir(spark, "refresh")
+    return quarantine.quarantining_refresh(spark, _records(spark, root), _tables(spark, root), target, AS_OF)
+
+
+def quality_check_history(spark: SparkSession, root: str) -> DataFrame:
+    """The reports of all daily runs over the stored tables, as a new history."""
+    return check_history.record_runs(TableStore(spark, fresh_subdir(spark, "history")), _tables(spark, root))
+
+
 def export_json_lines(spark: SparkSession, root: str) -> DataFrame:
     """Export raw transactions as JSON Lines to a fresh shared folder and read them back."""
     path = fresh_subdir(spark, "export") + "/account_transactions"

@@ -101,13 +101,13 @@ def _violation_item(index: int, check: Check):
     return F.when(cond, F.struct(F.lit(index).alias("check"), value.alias("value")))
 
 
-def _violation_items(df: DataFrame, checks: list[Check], first_index: int) -> DataFrame:
-    """``(check, value)`` items a model's rows emit for the given checks (one scan)."""
+def violation_items(df: DataFrame, checks: list[Check], first_index: int, *keep: str) -> DataFrame:
+    """``(check, value)`` items a model's rows emit for the given checks (one scan), with the columns ``keep``."""
     items = F.filter(
         F.array(*[_violation_item(first_index + i, ch) for i, ch in enumerate(checks)]),
         lambda x: x.isNotNull(),
     )
-    return df.select(F.explode(items).alias("item")).select("item.check", "item.value")
+    return df.select(*keep, F.explode(items).alias("item")).select(*keep, "item.check", "item.value")
 
 
 def _report(spark: SparkSession, parts: list[tuple[str, DataFrame, list[Check]]]) -> DataFrame:
@@ -115,7 +115,7 @@ def _report(spark: SparkSession, parts: list[tuple[str, DataFrame, list[Check]]]
     declared_rows, item_frames, kinds = [], [], {}
     index = 0
     for model, df, checks in parts:
-        item_frames.append(_violation_items(df, checks, index))
+        item_frames.append(violation_items(df, checks, index))
         for ch in checks:
             declared_rows.append((index, model, ch.column, ch.check_name))
             kinds[index] = ch.check_name

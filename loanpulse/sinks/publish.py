@@ -161,6 +161,20 @@ class TableStore:
         self.commit(table, version)
         return version
 
+    def publish_all(self, tables: dict[str, DataFrame]) -> None:
+        """Replace several tables: all new versions are written before the first becomes current."""
+        self.ensure_namespace()
+        written: dict[str, str] = {}
+        try:
+            for name, rows in tables.items():
+                written[name] = self.write_version(rows, name)
+        except Exception:
+            for name, version in written.items():
+                remove_own_path(self.spark, self.version_dir(name, version))
+            raise
+        for name, version in written.items():
+            self.commit(name, version)
+
     def register_view(self, table: str) -> None:
         """Point the session catalog view ``namespace.table`` at the current version."""
         version = self.current_version(table)

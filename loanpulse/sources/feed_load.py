@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from loanpulse import schemas
 from loanpulse.config import fresh_subdir
 from loanpulse.schemas import FeedSpec
-from loanpulse.sinks.publish import TableStore, remove_own_path
+from loanpulse.sinks.publish import TableStore
 from loanpulse.sources import feeds
 
 #: Stored table that reports on every file of the last load: records, broken rules, and whether it was accepted.
@@ -44,17 +44,7 @@ def load_records(store: TableStore, records: DataFrame, specs: Iterable[FeedSpec
         rows = feeds.rows_of_accepted_files(parsed, reports[-1], spec)
         tables[raw_table(spec)] = rows.select(*spec.fields.fieldNames(), F.col("received_at").alias("extracted_at"), "file_name", "line_no")
     tables[FILE_REPORT] = reduce(DataFrame.unionByName, reports)
-    store.ensure_namespace()
-    written: dict[str, str] = {}
-    try:
-        for name, rows in tables.items():
-            written[name] = store.write_version(rows, name)
-    except Exception:
-        for name, version in written.items():
-            remove_own_path(spark, store.version_dir(name, version))
-        raise
-    for name, version in written.items():
-        store.commit(name, version)
+    store.publish_all(tables)
 
 
 def load_feed_files(spark: SparkSession, folder: str, store: TableStore) -> None:
