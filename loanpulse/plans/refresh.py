@@ -15,7 +15,8 @@ The daily refresh turns feed records and stored tables into published marts:
    pass; otherwise the previously published marts stay current.
 
 Every step records completion durably in ``<target>/_runs/<run>/`` before the
-next step starts: its outputs are written first, then a ``.done`` marker. A call
+next step starts: its outputs are written first, then a ``.done`` marker. The folder
+also holds an event for each start and end of the eight steps; see :func:`run_events`. A call
 after an interruption resumes the date's last run if its inputs are unchanged:
 it skips completed steps, reuses their stored outputs and publishes nothing
 twice. After a run that came to its end, passed or not, or with changed inputs, a
@@ -24,8 +25,10 @@ call starts a new run, so mended data is checked again the same day.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as _dt
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,15 +37,23 @@ from pyspark.sql import functions as F
 from loanpulse import schemas
 from loanpulse.config import as_date
 from loanpulse.operators import layers, quality
+from loanpulse.plans.stored_layers import RAW_TABLES, define_views
 from loanpulse.sinks.publish import TableStore, list_names, path_exists, read_marker, write_marker
 from loanpulse.sources import feeds
 from loanpulse.sources.tables import LendingTables, conform
 
 LAYERS = ["staging", "intermediate", "mart"]
-RAW_TABLES = ["customers", "loan_products", "credit_score_bands", "loan_applications", "account_transactions"]
+FEED_TABLES = ["loan_applications", "account_transactions"]
 MART_TABLES = ["customer_risk_assessment", "loan_portfolio", "customer_360"]
 #: Markers of a run: what it reads, and that it has come to its end.
 INPUTS, FINISHED = "inputs", "finished"
+#: Folder of a run's step events, and their columns.
+EVENTS = "events"
+EVENT_COLUMNS = "run_id long, run_date date, step string, attempt int, event string, recorded_at timestamp_ntz, message string"
+
+
+class BrokenChecks(Exception):
+    """A layer breaks declared checks, so nothing is built on it."""
 
 
 class RunLog:
@@ -65,6 +76,33 @@ class RunLog:
     def note(self, step: str) -> str:
         return read_marker(self.spark, f"{self.dir}/{step}.done")
 
+    @contextlib.contextmanager
+    def recorded(self, step: str) -> Iterator[None]:
+        """Record when a step begins and how it ends, as events in the run's folder.
+
+        A step cut off without an ending is recorded as started only; taking it up
+        again is its next attempt. A step that has succeeded adds nothing.
+        """
+        seen = [name.split("-") for name in list_names(self.spark, f"{self.dir}/{EVENTS}")]
+        own = [(int(attempt), event.removesuffix(".json")) for of, attempt, event in seen if of == step]
+        if any(event == "succeeded" for _, event in own):
+            yield
+            return
+        attempt = 1 + max((a for a, _ in own), default=0)
+        self._event(step, attempt, "started")
+        try:
+            yield
+        except Exception as error:
+            self._event(step, attempt, "failed", f"{type(error).__name__}: {error}"[:1000])
+            raise
+        self._event(step, attempt, "succeeded")
+
+    def _event(self, step: str, attempt: int, event: str, message: str | None = None) -> None:
+        date, number = self.dir.rsplit("/refresh-", 1)[1].rsplit("-", 1)
+        now = _dt.datetime.now(_dt.timezone.utc).isoformat(sep=" ", timespec="microseconds")[:26]
+        row = {"run_id": int(date.replace("-", "") + number), "run_date": date, "step": step, "attempt": attempt, "event": event, "recorded_at": now, "message": message}
+        write_marker(self.spark, f"{self.dir}/{EVENTS}/{step}-{attempt}-{event}.json", json.dumps(row))
+
     def save(self, df: DataFrame, step: str) -> DataFrame:
         """Write ``df`` under the step's folder (replacing a partial earlier attempt) and read it back."""
         df.write.mode("overwrite").parquet(self.path(step))
@@ -122,6 +160,14 @@ def ingest_raw(records: DataFrame, t: LendingTables) -> dict[str, DataFrame]:
     }
 
 
+def run_events(spark: SparkSession, target: str) -> DataFrame:
+    """The step events of all refresh runs below ``target``, ready for :func:`loanpulse.operators.exposure.refresh_run_log`."""
+    runs = f"{target.rstrip('/')}/_runs"
+    folders = [f"{runs}/{run}/{EVENTS}" for run in list_names(spark, runs)]
+    found = [f for f in folders if path_exists(spark, f)]
+    return spark.read.schema(EVENT_COLUMNS).json(found) if found else spark.createDataFrame([], EVENT_COLUMNS)
+
+
 def _report(spark: SparkSession, models: dict[str, DataFrame], layer: str) -> DataFrame:
     return quality.run_suite(spark, models, quality.LAYER_CHECKS[layer])
 
@@ -164,28 +210,37 @@ def _publish(log: RunLog, store: TableStore, step: str, df: DataFrame, table: st
 def _run_layers(
     spark: SparkSession, log: RunLog, records: DataFrame, inputs: LendingTables, store: TableStore, as_of: _dt.date, on_step: Callable[[str], None]
 ) -> DataFrame:
-    _stage(log, "ingest_report", lambda: feeds.ingest_file_report(records), on_step)
-    raw = ingest_raw(records, inputs)
-    t = LendingTables(**{name: _publish(log, store, f"raw_published/{name}", raw[name], f"raw_{name}", on_step) for name in RAW_TABLES})
-
-    reports = []
+    with log.recorded("load_api_data"):
+        _stage(log, "ingest_report", lambda: feeds.ingest_file_report(records), on_step)
+        raw = ingest_raw(records, inputs)
+        published = {name: _publish(log, store, f"raw_published/{name}", raw[name], f"raw_{name}", on_step) for name in FEED_TABLES}
+    with log.recorded("load_seeds"):
+        published |= {name: _publish(log, store, f"raw_published/{name}", raw[name], f"raw_{name}", on_step) for name in RAW_TABLES if name not in FEED_TABLES}
+    t, reports = LendingTables(**published), []
 
     def checked(layer: str, models: dict[str, DataFrame]) -> bool:
-        reports.append(_stage(log, f"report/{layer}", lambda: _report(spark, models, layer), on_step))
-        return _all_passed(reports[-1])
-
-    def stored(layer: str, models: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        return {name: _stage(log, f"{layer}/{name}", lambda df=df: df, on_step) for name, df in models.items()}
-
-    staged = stored("staging", layers.build_staging(t, as_of))
-    for name, df in staged.items():
-        df.createOrReplaceTempView(name)
+        """Whether the layer keeps all its checks; one that does not counts as a failed step."""
+        with contextlib.suppress(BrokenChecks), log.recorded(f"check_{layer}"):
+            reports.append(_stage(log, f"report/{layer}", lambda: _report(spark, models, layer), on_step))
+            if not _all_passed(reports[-1]):
+                raise BrokenChecks(f"the {layer} layer breaks declared checks")
+            return True
+        return False
+
+    def stored(layer: str, build: Callable[[], dict[str, DataFrame]]) -> dict[str, DataFrame]:
+        with log.recorded(f"build_{layer}"):
+            models = {name: _stage(log, f"{layer}/{name}", lambda df=df: df, on_step) for name, df in build().items()}
+            if layer != "mart":
+                define_views(store, layer, as_of)
+                for name, df in layers.public(models).items():
+                    df.createOrReplaceTempView(name)
+            return models
+
+    staged = stored("staging", lambda: layers.build_staging(t, as_of))
     if checked("staging", staged):
-        inter = stored("intermediate", layers.build_intermediate_from_staged(t, staged["stg_loan_applications"], staged["stg_transactions"], as_of))
-        for name, df in layers.public(inter).items():
-            df.createOrReplaceTempView(name)
+        inter = stored("intermediate", lambda: layers.build_intermediate_from_staged(t, staged["stg_loan_applications"], staged["stg_transactions"], as_of))
         if checked("intermediate", layers.public(inter)):
-            marts = stored("mart", layers.build_marts_from_intermediate(inter))
+            marts = stored("mart", lambda: layers.build_marts_from_intermediate(inter))
             if checked("mart", marts):
                 for name in MART_TABLES:
                     _publish(log, store, f"published/{name}", marts[name], name, on_step)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loanpulse import jobs, schemas
 from loanpulse.config import fresh_subdir
+from loanpulse.operators.exposure import REFRESH_STEPS, refresh_run_log
 from loanpulse.plans import refresh
 from loanpulse.plans.upsert import CurrentStateTable
 from loanpulse.sinks.publish import TableStore, list_names
@@ -176,3 +177,27 @@ def test_layer_rebuild_reports_and_stores(spark, small_dir, layer, checks, store
     for name in stored:
         assert store.exists(name)
         assert spark.table(name).count() == store.read(name).count()
+
+
+class Killed(BaseException):
+    """Ends a run as the loss of its process would: no code of the run reacts to it."""
+
+
+def test_run_log_shows_an_interrupted_run(spark, small_dir):
+    t, target = LendingTables.load(spark, small_dir), fresh_subdir(spark, "test-events")
+    records = read_table(spark, small_dir, "api_records")
+
+    def stop(step):
+        if step == "staging/stg_transactions":
+            raise Killed
+
+    def log():
+        return {r["step"]: (r["attempts"], r["outcome"]) for r in refresh_run_log(refresh.run_events(spark, target)).collect()}
+
+    assert log() == {}
+    with pytest.raises(Killed):
+        refresh.gated_refresh(spark, records, t, target, "2026-01-01", stop)
+    assert log() == dict.fromkeys(REFRESH_STEPS, (0, "not_run")) | {"load_api_data": (1, "succeeded"), "load_seeds": (1, "succeeded"), "build_staging": (1, "interrupted")}
+    refresh.gated_refresh(spark, records, t, target, "2026-01-01")
+    assert log() == dict.fromkeys(REFRESH_STEPS, (0, "not_run")) | {"load_api_data": (1, "succeeded"), "load_seeds": (1, "succeeded"), "build_staging": (2, "succeeded"), "check_staging": (1, "failed")}
+    assert refresh.run_events(spark, target).where("event = 'failed'").first()["message"].startswith("BrokenChecks")
