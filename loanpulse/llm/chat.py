@@ -20,6 +20,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanpulse.llm.arrays import before_each, cuts
+
 TURNS = "array<struct<role string, text string>>"
 OPEN, CLOSE = "<turn>", "</turn>"
 #: Role whose texts a model learns from.
@@ -137,16 +139,14 @@ def format_turns(conversations: DataFrame) -> DataFrame:
         ),
     )
     tail = f"\n{CLOSE}\n"
-    size = lambda p: F.length(p["head"]) + F.length(p["text"]) + F.lit(len(tail))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start int, length int>>").alias("spans"))
-
-    def step(seen: Column, p: Column) -> Column:
-        span = F.struct((seen["at"] + F.length(p["head"])).alias("start"), F.length(p["text"]).alias("length"))
-        return F.struct((seen["at"] + size(p)).alias("at"), F.when(p["learned"], F.array_append(seen["spans"], span)).otherwise(seen["spans"]).alias("spans"))
-
+    starts = before_each(F.transform("_pieces", lambda p: F.length(p["head"]) + F.length(p["text"]) + F.lit(len(tail))), lambda a, b: a + b)
+    spans = F.zip_with(
+        "_pieces", starts, lambda p, at: F.struct((at + F.length(p["head"])).alias("start"), F.length(p["text"]).alias("length"), p["learned"].alias("learned"))
+    )
+    learned = F.transform(F.filter(spans, lambda s: s["learned"]), lambda s: F.struct(s["start"].alias("start"), s["length"].alias("length")))
     cut = conversations.withColumn("_pieces", pieces)
     formatted = F.array_join(F.transform("_pieces", lambda p: F.concat(p["head"], p["text"], F.lit(tail))), "")
-    return cut.withColumns({"formatted": formatted, "loss_spans": F.aggregate("_pieces", start, step, lambda seen: seen["spans"])}).drop("_pieces")
+    return cut.withColumns({"formatted": formatted, "loss_spans": learned}).drop("_pieces")
 
 
 def read_turns(formatted: Column) -> Column:
@@ -163,7 +163,7 @@ def read_turns(formatted: Column) -> Column:
 
 def read_learned_text(formatted: Column, spans: Column) -> Column:
     """All text under the loss mask, as it was before formatting, joined without anything between."""
-    return F.array_join(F.transform(spans, lambda s: _unescaped(F.substr(formatted, s["start"] + 1, s["length"]))), "")
+    return F.array_join(F.transform(cuts(formatted, spans), _unescaped), "")
 
 
 def format_conversations(rows: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanpulse.config import ensure_checkpoint_dir
+from loanpulse.llm.arrays import before_each, cuts, let
 from loanpulse.llm.sizes import broadcast_if_small
 
 #: Kinds of identifiers, in the order in which equal starts are listed.
@@ -42,16 +43,14 @@ _NUMBER_LIKE = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+(?: [^\s0-9@]*+[0-9@]\S*+)*+"
 
 
 def _located(text: Column, pattern: str) -> Column:
-    """``(start, value, before)`` of each match; ``before`` is the end of the text since the previous match."""
+    """``(start, value, before)`` of each match; ``before`` is the text since the previous match."""
     pairs = F.zip_with(F.split(text, pattern), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda gap, m: F.struct(gap.alias("gap"), m.alias("m")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start int, value string, before string>>").alias("found"))
 
-    def step(seen: Column, p: Column) -> Column:
-        at = seen["at"] + F.length(p["gap"])
-        one = F.struct(at.alias("start"), p["m"].alias("value"), F.right(p["gap"], F.lit(80)).alias("before"))
-        return F.struct((at + F.coalesce(F.length(p["m"]), F.lit(0))).alias("at"), F.when(p["m"].isNull(), seen["found"]).otherwise(F.array_append(seen["found"], one)).alias("found"))
+    def placed(pairs: Column) -> Column:
+        ends = before_each(F.transform(pairs, lambda p: F.length(p["gap"]) + F.coalesce(F.length(p["m"]), F.lit(0))), lambda a, b: a + b)
+        return F.zip_with(pairs, ends, lambda p, at: F.struct((at + F.length(p["gap"])).alias("start"), p["m"].alias("value"), p["gap"].alias("before")))
 
-    return F.aggregate(pairs, start, step, lambda seen: seen["found"])
+    return F.filter(let(pairs, placed), lambda m: m["value"].isNotNull())
 
 
 def _digits(value: Column) -> Column:
@@ -101,7 +100,7 @@ def _occurrences(texts: DataFrame) -> DataFrame:
     rows = texts.where(F.col("text").rlike("[0-9@]")).select("doc_id", "text_key", F.explode(_located(F.col("text"), _NUMBER_LIKE)).alias("m"))
     lead = F.length(F.regexp_extract("m.value", r"^[^\p{L}\p{N}+(]*", 0))
     value = F.regexp_replace("m.value", r"^[^\p{L}\p{N}+(]+|[^\p{L}\p{N})]+$", "")
-    context = F.lower(F.regexp_extract("m.before", r"(\S+\s+\S+)\s+$", 1))
+    context = F.lower(F.regexp_extract("m.before", r"(?<!\S)(\S++\s++\S++)\s++\z", 1))
     rows = rows.select("doc_id", "text_key", (F.col("m.start") + lead).alias("start"), value.alias("value"), context.alias("context"))
     rows = rows.where((F.col("context") != "") & (F.col("value").contains("@") | (F.length(_digits(F.col("value"))) >= LEAST_DIGITS)))
     kinds = F.coalesce(*(F.when(_valid(k, F.regexp_extract("value", PATTERNS[k], 0)) & F.col("value").rlike(PATTERNS[k]), F.lit(k)) for k in KINDS))
@@ -166,7 +165,7 @@ def without_personal_data(documents: DataFrame) -> DataFrame:
     Null texts stay null.
     """
     ensure_checkpoint_dir(documents.sparkSession)
-    added = _discovered(_keyed(documents)).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "added").checkpoint()
+    added = _discovered(_keyed(documents)).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("added").alias("_found")).checkpoint()
     keyed = documents.withColumn("_text_key", F.xxhash64(F.coalesce("text", F.lit(""))))
     if added.isEmpty():
         spanned = keyed.withColumn("_added", F.array().cast(SPANS))
@@ -175,19 +174,16 @@ def without_personal_data(documents: DataFrame) -> DataFrame:
         hit = keyed.join(ids, F.col("doc_id").eqNullSafe(F.col("_with")), "left_semi")
         rest = keyed.join(ids, F.col("doc_id").eqNullSafe(F.col("_with")), "left_anti").withColumn("_added", F.array().cast(SPANS))
         same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key"))
-        joined = hit.join(added, same, "left").withColumn("_added", F.coalesce("added", F.array().cast(SPANS))).drop("_id", "_key", "added")
+        joined = hit.join(added, same, "left").withColumn("_added", F.coalesce("_found", F.array().cast(SPANS))).drop("_id", "_key", "_found")
         spanned = rest.unionByName(joined)
     found = spanned.withColumn("_spans", F.when(F.col("text").rlike("[0-9@]"), _sorted(F.concat(_base_spans(F.col("text")), "_added"))))
-    reached = F.transform("_spans", lambda s, i: F.when(i > 0, F.array_max(F.transform(F.slice("_spans", 1, i), lambda p: p["end"]))).otherwise(F.lit(0)))
+    reached = before_each(F.transform("_spans", lambda s: s["end"]), lambda a, b: F.greatest(a, b))
     found = found.withColumn("_reached", reached)
     both = F.zip_with("_spans", "_reached", lambda s, r: F.struct(s.alias("s"), r.alias("r")))
-    parts = F.transform(
-        F.filter(both, lambda p: p["s"]["end"] > p["r"]),
-        lambda p: F.concat(
-            F.substr(F.col("text"), p["r"] + 1, F.greatest(p["s"]["start"] - p["r"], F.lit(0))),
-            F.when(p["s"]["start"] >= p["r"], F.concat(F.lit("<"), p["s"]["kind"], F.lit(">"))).otherwise(F.lit("")),
-        ),
-    )
+    found = found.withColumn("_shown", F.filter(both, lambda p: p["s"]["end"] > p["r"]))
+    gaps = F.transform("_shown", lambda p: F.struct(p["r"].alias("start"), F.greatest(p["s"]["start"] - p["r"], F.lit(0)).alias("length")))
+    mark = lambda p: F.when(p["s"]["start"] >= p["r"], F.concat(F.lit("<"), p["s"]["kind"], F.lit(">"))).otherwise(F.lit(""))
+    parts = F.zip_with("_shown", cuts(F.col("text"), gaps), lambda p, gap: F.concat(gap, mark(p)))
     end = F.array_max(F.transform("_spans", lambda s: s["end"]))
     masked = F.when(F.size("_spans") > 0, F.concat(F.array_join(parts, ""), F.substr(F.col("text"), end + 1))).otherwise(F.col("text"))
     columns = [masked.alias("text") if c == "text" else F.col(f"`{c}`") for c in documents.columns]

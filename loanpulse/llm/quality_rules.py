@@ -46,11 +46,12 @@ BASE_RULES = (
     Rule("too_few_words", "n_words", least=20),
     Rule("repeated_windows", "100 * n_repeat_words - 30 * n_words", most=0),
 )
-#: Further rules on texts that pass the base rules; measures are per word or per line.
+#: Further rules on texts that pass the base rules; measures are per word or per line. The stop words are those of
+#: languages in Latin letters, so texts in other scripts are not measured by them.
 RULES = (
     Rule("word_length", "word_chars / n_words", least=2, most=15),
     Rule("symbols", "n_symbols / n_words", most=0.1),
-    Rule("stop_words", "n_stop_words", least=1),
+    Rule("stop_words", "if(2 * n_latin_letters >= word_chars, n_stop_words / n_words, 1)", least=0.02),
     Rule("repeated_lines", "n_dup_lines / n_lines", most=0.5),
     Rule("bullet_lines", "n_bullet_lines / n_lines", most=0.9),
     Rule("ellipsis_lines", "n_ellipsis_lines / n_lines", most=0.3),
@@ -88,11 +89,11 @@ def with_measures(documents: DataFrame) -> DataFrame:
     n_words, word_chars (characters in words), n_symbols (characters of
     ``#*$%&|<>``), n_lines (lines with a word), n_dup_lines (those equal to an
     earlier line), n_repeat_words (words in windows of eight that the text holds
-    twice or more), n_stop_words (different stop words), n_bullet_lines and
-    n_ellipsis_lines. Columns that already have these names are replaced.
+    twice or more), n_stop_words (words that are stop words, in any case), n_latin_letters,
+    n_bullet_lines and n_ellipsis_lines. Columns that already have these names are replaced.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    bare = F.regexp_replace(text, f"^[{_SPACE}]+|[{_SPACE}]+$", "")
+    bare = F.regexp_replace(text, rf"\A[{_SPACE}]+|[{_SPACE}]+\z", "")
     words = F.when(bare == "", F.array().cast("array<string>")).otherwise(F.split(bare, f"[{_SPACE}]+"))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(f"[^{_SPACE}]"))
     split = documents.withColumns({"_words": words, "_lines": lines})
@@ -104,7 +105,8 @@ def with_measures(documents: DataFrame) -> DataFrame:
             "n_symbols": F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long"),
             "n_lines": F.size("_lines").cast("long"),
             "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-            "n_stop_words": F.size(F.array_intersect("_words", F.array(*map(F.lit, STOP_WORDS)))).cast("long"),
+            "n_stop_words": F.size(F.filter("_words", lambda w: F.lower(w).isin(STOP_WORDS))).cast("long"),
+            "n_latin_letters": F.length(F.regexp_replace(text, "[^A-Za-z]+", "")).cast("long"),
             "n_bullet_lines": count(r"^\s*[-*•]"),
             "n_ellipsis_lines": count(r"(\.\.\.|…)\s*$"),
         }

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanpulse.config import ensure_checkpoint_dir
+from loanpulse.llm.stores import open_store
 
 #: Bytes of an archive that one task looks through.
 RANGE_BYTES = 32 << 20
@@ -41,13 +42,6 @@ _HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Le
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def _open_store(uri: str):
-    """The file system of a URI and the path in it."""
-    from pyarrow import fs
-
-    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
 # ---------------------------------------------------------------- reading
 
 class _Members:
@@ -127,7 +121,7 @@ def _read_ranges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     names = [c.split()[0] for c in RECORDS.split(", ")]
     for batch in batches:
         for uri, start, end in zip(batch["path"], batch["start"], batch["end"], strict=True):
-            store, path = _open_store(uri)
+            store, path = open_store(uri)
             rows, size = [], 0
             with store.open_input_file(path) as file:
                 for record in _Members(file).owned(int(start), int(end)):
@@ -160,7 +154,7 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- writing
 
-def _record(page_id: int, url: str | None, payload: bytes, response: int | None, date: str) -> bytes:
+def _record(page_id: str, url: str | None, payload: bytes, response: str | None, date: str) -> bytes:
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
     revisit = response is not None
     block = _HTTP.format(len(payload)).encode() + (b"" if revisit else payload)
@@ -198,10 +192,13 @@ def write_archives(pages: DataFrame, folder: str, least_revisit_bytes: int = 0,
     html = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     known = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", html.alias("payload")).withColumn("digest", F.unhex(F.sha1("payload")))
     same = known.where(F.octet_length("payload") >= least_revisit_bytes).groupBy("digest").agg(F.max("page_id").alias("response"), F.count(F.lit(1)).alias("n"))
-    linked = known.join(same.where("n > 1").drop("n"), "digest", "left").select("page_id", "url", "payload", F.nullif("response", "page_id").alias("response"))
+    linked = known.join(same.where("n > 1").drop("n"), "digest", "left").select(
+        # As text, because a null would turn the other ids of its batch into floating-point numbers.
+        F.coalesce(F.col("page_id").cast("string"), F.lit("none")).alias("page_id"), "url", "payload", F.nullif("response", "page_id").cast("string").alias("response")
+    )
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        store, path = _open_store(folder)
+        store, path = open_store(folder)
         store.create_dir(path, recursive=True)
         out, name, size, written = None, "", 0, []
         for batch in batches:
@@ -209,7 +206,7 @@ def write_archives(pages: DataFrame, folder: str, least_revisit_bytes: int = 0,
                 if out is None:
                     name, size = f"{uuid.uuid4().hex}.warc.gz", 0
                     out = store.open_output_stream(f"{path}/{name}", compression=None)
-                record = _record(page_id, url, payload, None if pd.isna(response) else int(response), stamp)
+                record = _record(page_id, url, payload, response, stamp)
                 out.write(record)
                 size += len(record)
                 if size >= ARCHIVE_BYTES:
