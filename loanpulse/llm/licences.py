@@ -1,12 +1,14 @@
 """Find licence notices in documents, also where they are wrapped or stand side by side.
 
 Paragraphs that mention licensing are candidates, whatever their line breaks and
-comment marks. Pairs of neighbouring words that a known notice has too show where
-it can stand, and the wording there is compared word by word. Where notices
-compete for the same words, the one that explains most of them wins, so versions
-and variants of one licence are told apart; all others are reported. How much a
-notice, as a raw zstandard dictionary, helps to compress the lines that hold it
-is given as a measure of likeness.
+comment marks. Their words are compressed in short stretches, alone and with each
+known notice as a raw zstandard dictionary. The notices that save enough bytes are the
+candidates: they are compared with the paragraph word by word, at the places that have
+pairs of neighbouring words in common with them. Where notices compete for the
+same words, the one that explains most of them wins, then the one that helps most to
+compress them, so versions and variants of one licence are told apart; all others are
+reported. How much a notice helps to compress the lines that hold it is given as a
+measure of likeness.
 """
 
 from __future__ import annotations
@@ -43,6 +45,10 @@ NOTICES = {
 CUES = r"(?i)licen[sc]e|copyright|all[\W_]+rights[\W_]+reserved|permission[\W_]+is[\W_]+hereby|redistribution[\W_]+and[\W_]+use|free[\W_]+software|general[\W_]+public|spdx"
 #: Share of a notice's words that a text holds in order, at least.
 LEAST_WORDING = 0.7
+#: How stretches of words are compressed to choose notices: letters stay as they are, so that only shared wording saves bytes.
+CHOICE = {"strategy": 1, "target_length": 1, "min_match": 4, "window_log": 17, "hash_log": 12, "chain_log": 6, "search_log": 1}
+#: Share of the bytes that a notice saves on its own wording which it saves on a text, at least, to be compared with it.
+LEAST_HELP = 0.1
 #: Notices' results that a task remembers.
 REMEMBERED = 100_000
 
@@ -55,6 +61,10 @@ def _words(text: str) -> list[str]:
     return _WORD.findall(text.lower())
 
 
+def _bytes(words: list[str]) -> bytes:
+    return " ".join(words).encode("utf-8", "replace")
+
+
 class _Matcher:
     def __init__(self, notices: dict[str, str]) -> None:
         import zstandard
@@ -64,6 +74,16 @@ class _Matcher:
         self._alone = zstandard.ZstdCompressor(**settings)
         self._with = {k: zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(t.encode(), dict_type=raw), **settings) for k, t in notices.items()}
         self._wording = {k: _words(t) for k, t in notices.items()}
+        choice = zstandard.ZstdCompressionParameters(**CHOICE, write_content_size=False, write_checksum=False)
+        self._plain = zstandard.ZstdCompressor(compression_params=choice)
+        self._primed, self._least = defaultdict(dict), {}
+        for name, notice in self._wording.items():
+            # Half of a stretch is also part of the next one, so a notice with a third more words between its own lies whole in one.
+            half = 1 << max(0, 4 * len(notice) // 3 - 1).bit_length()
+            self._primed[half][name] = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(_bytes(notice), dict_type=raw), compression_params=choice)
+            # Notices that are too short for a dictionary save nothing and are always compared.
+            own = _bytes(notice)
+            self._least[name] = LEAST_HELP * (len(self._plain.compress(own)) - len(self._primed[half][name].compress(own)))
         self._counts = {k: Counter(notice) for k, notice in self._wording.items()}
         self._pairs = defaultdict(list)
         for name, notice in self._wording.items():
@@ -80,13 +100,26 @@ class _Matcher:
         added = [w for op, _, _, a, b in steps if op != "equal" for w in found[a:b]]
         return name, 1 - len(self._with[name].compress(data)) / len(self._alone.compress(data)), not missing and not added, missing, added
 
-    def _places(self, words: list[str]) -> Iterator[tuple[int, str, int, int]]:
-        """(score, licence, first word, end word) wherever enough of a notice's wording stands."""
+    def helpful(self, words: list[str]) -> dict[str, int]:
+        """The notices that help to compress a stretch of the words, with the bytes that each saves at most."""
+        saved = {}
+        for half, primed in self._primed.items():
+            for at in range(0, max(1, len(words) - half), half):
+                stretch = _bytes(words[at : at + 2 * half])
+                alone = len(self._plain.compress(stretch))
+                for name, compressor in primed.items():
+                    saved[name] = max(saved.get(name, 0), alone - len(compressor.compress(stretch)))
+        return {name: n for name, n in saved.items() if n >= self._least[name]}
+
+    def _places(self, words: list[str]) -> Iterator[tuple[int, int, str, int, int]]:
+        """(score, saved bytes, licence, first word, end word) wherever enough of a helpful notice's wording stands."""
+        saved = self.helpful(words)
         hits = defaultdict(list)
         for at in range(len(words)):
             for key in (tuple(words[at : at + 2]), (words[at],)) if self._single else (tuple(words[at : at + 2]),):
                 for name, place in self._pairs.get(key, ()):
-                    hits[name].append((at, at - place))
+                    if name in saved:
+                        hits[name].append((at, at - place))
         for name, found in hits.items():
             notice = self._wording[name]
             margin = 2 + len(notice) // 3
@@ -109,13 +142,13 @@ class _Matcher:
                 if same and held >= LEAST_WORDING * len(notice):
                     first, end = same[0].b, same[-1].b + same[-1].size
                     taken.append((low + first, low + end))
-                    yield held - (len(notice) - held) - (end - first - held), name, low + first, low + end
+                    yield held - (len(notice) - held) - (end - first - held), saved[name], name, low + first, low + end
 
     def notices(self, text: str) -> Iterator[tuple]:
         """(start, length, licence, reduction, exact, missing, added) of each notice in a paragraph, in text order."""
         spans = [m.span() for m in _WORD.finditer(text)]
         used, kept = bytearray(len(spans)), []
-        for _, name, first, end in sorted(self._places([text[a:b].lower() for a, b in spans]), key=lambda p: (-p[0], p[1:])):
+        for _, _, name, first, end in sorted(self._places([text[a:b].lower() for a, b in spans]), key=lambda p: (-p[0], -p[1], p[2:])):
             if not any(used[first:end]):
                 used[first:end] = b"\1" * (end - first)
                 kept.append((first, end, name))

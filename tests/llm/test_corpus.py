@@ -194,3 +194,13 @@ def test_wrapped_and_neighbouring_notices(spark):
     texts = [f"intro\n\n{wrap('MIT', ' * ')}\n\nend", wrap("BSD-3-Clause", "# "), wrap("Apache-2.0", ""), "Released under the MIT License.\nLicensed under CC BY 4.0.", wrap("GPL-3.0-or-later", "// ")]
     found = sorted((r["doc_id"], r["start"], r["licence"], r["exact"]) for r in licences.scan_licences(docs(spark, texts)).collect())
     assert found == [(1, 7, "MIT", True), (2, 0, "BSD-3-Clause", True), (3, 0, "Apache-2.0", True), (4, 0, "MIT (short)", True), (4, 32, "CC-BY-4.0", True), (5, 0, "GPL-3.0-or-later", True)]
+
+
+def test_notices_that_shorten_a_text_are_compared():
+    matcher = licences._Matcher(licences.NOTICES)
+    for name, notice in licences.NOTICES.items():
+        words = licences._words(notice)
+        worn = [w if len(words) < 9 or at % 5 else "changed" for at, w in enumerate(words)]
+        assert name in matcher.helpful([*prose(4, 70).split(), *worn, *prose(5, 70).split()]), name
+    assert not {"MIT", "BSD-3-Clause", "GPL-3.0-or-later"} & set(matcher.helpful(prose(6, 300).split()))
+    assert "MPL-2.0" not in matcher.helpful("released under the mit license".split())
