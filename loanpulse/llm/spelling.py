@@ -57,7 +57,7 @@ def _counted(texts: pd.Series) -> pd.DataFrame:
     for text in texts:
         if text:
             counts.update(w for w in RUN.findall(lower_ascii(text)) if len(w) >= LEAST_LENGTH)
-    return pd.DataFrame({"word": list(counts), "n": list(counts.values())}).astype({"n": "int64"})
+    return pd.DataFrame({"word": list(counts), "n": list(counts.values())}).astype({"word": object, "n": "int64"})
 
 
 def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
