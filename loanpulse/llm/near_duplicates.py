@@ -42,8 +42,9 @@ from pyspark.sql import functions as F
 
 from loanpulse.config import ensure_checkpoint_dir, fresh_subdir
 from loanpulse.llm.shingles import Shingler, mixed
-from loanpulse.llm.sizes import broadcast_if_small
+from loanpulse.llm.sizes import broadcast_if_small, is_small
 from loanpulse.operators.components import connected_components
+from loanpulse.sinks.publish import remove_own_path
 
 #: Percent of the union that two linked documents share at least.
 MIN_SIMILARITY = 85
@@ -192,8 +193,9 @@ def _agreeing(pairs: DataFrame, documents: DataFrame) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs whose full sets are similar enough."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = texts.join(needed, "doc_id", "left_semi").mapInPandas(_shingle_sets, "id long, shingles array<long>").checkpoint()
+    # Where the ids can go to the texts, the texts themselves are not shuffled.
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint()
+    sets = texts.join(broadcast_if_small(needed), "doc_id", "left_semi").mapInPandas(_shingle_sets, "id long, shingles array<long>").checkpoint()
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb"))
     shared = F.size(F.array_intersect("sa", "sb"))
@@ -210,9 +212,10 @@ def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
     return labels.join(joined, F.col("component") == F.col("node"), "left").select("id", F.coalesce("joined", "component").alias("component")).checkpoint()
 
 
-def _frequent_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted shingles that several documents of a sample hold, and in how many."""
-    sample = texts.sample(min(1.0, SAMPLED / max(1, texts.count())), seed=5)
+def _frequent_shingles(texts: DataFrame, ids: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted shingles that several documents of a sample of ``ids`` hold, and in how many."""
+    sampled = ids.sample(min(1.0, SAMPLED / max(1, ids.count())), seed=5)
+    sample = texts.join(F.broadcast(sampled), "doc_id", "left_semi")
     counts = sample.mapInPandas(_shingle_sets, "id long, shingles array<long>").select(F.explode("shingles").alias("shingle")).groupBy("shingle").count()
     rows = counts.where("count > 1").orderBy(F.desc("count"), "shingle").limit(FREQUENT).toPandas()
     shingles = rows["shingle"].to_numpy(np.int64).view(np.uint64)
@@ -220,13 +223,16 @@ def _frequent_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return shingles[order], rows["count"].to_numpy(np.int64)[order]
 
 
-def _first_shingles(texts: DataFrame) -> DataFrame:
+def _first_shingles(texts: DataFrame, ids: DataFrame) -> DataFrame:
     """``(id, shingle, n, rare, early)``: the shingles of which similar sets share one, the set's size and its rare shingles.
 
+    Holds the documents in ``ids`` at least: if these are too many to go to the texts, it
+    holds all documents, because shuffling the texts takes more space than a few more shingles.
+
     The first shingle that two similar sets share is ``early`` in the smaller one: it
     comes before all but the share that sets of equal size must have in common.
     """
-    frequent, counts = _frequent_shingles(texts)
+    frequent, counts = _frequent_shingles(texts, ids)
 
     def first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler()
@@ -248,14 +254,14 @@ def _first_shingles(texts: DataFrame) -> DataFrame:
             made = {"shingle": np.concatenate([*taken, np.zeros(0, np.uint64)]).view(np.int64), "early": np.concatenate([*early, np.zeros(0, bool)])}
             yield pd.DataFrame(repeated | made)
 
-    return texts.mapInPandas(first, "id long, n long, rare long, shingle long, early boolean")
+    wanted = texts.join(F.broadcast(ids), "doc_id", "left_semi") if is_small(ids) else texts.where("doc_id IS NOT NULL")
+    return wanted.mapInPandas(first, "id long, n long, rare long, shingle long, early boolean")
 
 
 def _with_missed_links(labels: DataFrame, documents: DataFrame, texts: DataFrame) -> DataFrame:
     """``labels`` after a search over the sets for similar documents in different components."""
-    one_each = texts.join(labels.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
     folder = fresh_subdir(texts.sparkSession, "first-shingles")
-    _first_shingles(one_each).write.option("compression", "zstd").parquet(folder)
+    _first_shingles(texts, labels.select(F.col("id").alias("doc_id"))).write.option("compression", "zstd").parquet(folder)
     held = texts.sparkSession.read.parquet(folder)
 
     def crossing(held: DataFrame, labels: DataFrame) -> DataFrame:
@@ -269,6 +275,7 @@ def _with_missed_links(labels: DataFrame, documents: DataFrame, texts: DataFrame
         return _merged(labels, _confirmed(_agreeing(ordered, documents).checkpoint(), texts))
 
     open_ends = crossing(held, labels)
+    remove_own_path(texts.sparkSession, folder)
     if open_ends.isEmpty():
         return labels
     centre = F.min_by(F.struct("id", "component"), F.struct(F.col("rare") / F.col("n"), "id")).alias("centre")

@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 MOST_BYTES = 8 << 20
 
 
-def broadcast_if_small(stored: DataFrame, most_bytes: int = MOST_BYTES) -> DataFrame:
-    """Mark a stored table of integers for broadcasting if all its rows fit in ``most_bytes``.
+def is_small(stored: DataFrame, most_bytes: int = MOST_BYTES) -> bool:
+    """Whether all rows of a stored table of integers fit in ``most_bytes``.
 
-    Each value counts eight bytes, so the row count proves the size. A larger
-    table is returned as it is, and joins with it shuffle.
+    Each value counts eight bytes, so the row count proves the size.
     """
-    most_rows = most_bytes // (8 * len(stored.columns))
-    return F.broadcast(stored) if stored.count() <= most_rows else stored
+    return stored.count() <= most_bytes // (8 * len(stored.columns))
+
+
+def broadcast_if_small(stored: DataFrame, most_bytes: int = MOST_BYTES) -> DataFrame:
+    """Mark a stored table of integers for broadcasting if it is small; joins with a larger one shuffle."""
+    return F.broadcast(stored) if is_small(stored, most_bytes) else stored

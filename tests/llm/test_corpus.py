@@ -47,6 +47,27 @@ def test_near_duplicates_match_brute_force(spark):
     assert near_duplicates.without_near_duplicates(repeated).count() == len(set(group))
 
 
+def test_near_duplicates_do_not_shuffle_texts(spark, capsys):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    texts = docs(spark, [prose(1, 60), prose(1, 60) + " more", prose(2, 60)], 0).select("doc_id", "text")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        near_duplicates._first_shingles(texts, texts.select("doc_id").checkpoint()).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_near_duplicates_with_more_ids_than_fit_in_memory(spark, monkeypatch):
+    texts = [prose(1, 300), prose(1, 300), prose(1, 300) + " more", prose(2, 300), None]
+    expected = near_duplicates.near_duplicate_groups(docs(spark, texts, 0)).collect()
+    monkeypatch.setattr(near_duplicates, "is_small", lambda ids: False)
+    monkeypatch.setattr(near_duplicates, "broadcast_if_small", lambda ids: ids)
+    found = near_duplicates.near_duplicate_groups(docs(spark, texts, 0)).collect()
+    assert sorted(found) == sorted(expected) and len({r["component_id"] for r in found}) == 3
+
+
 def test_a_large_group_of_edited_copies_stays_whole(spark):
     passages = [prose(k, 40) for k in range(60)]
     texts = [" ".join(passages)]
