@@ -224,20 +224,20 @@ def _frequent_shingles(texts: DataFrame, ids: DataFrame) -> tuple[np.ndarray, np
 
 
 def _first_shingles(texts: DataFrame, ids: DataFrame) -> DataFrame:
-    """``(id, shingle, n, rare, early)``: the shingles of which similar sets share one, the set's size and its rare shingles.
+    """``(id, shingle, n, rare, rest)``: the shingles of which similar sets share one, the set's size and its rare shingles.
 
     Holds the documents in ``ids`` at least: if these are too many to go to the texts, it
     holds all documents, because shuffling the texts takes more space than a few more shingles.
 
-    The first shingle that two similar sets share is ``early`` in the smaller one: it
-    comes before all but the share that sets of equal size must have in common.
+    ``rest`` counts the set's shingles from this one on. All that two sets have in common
+    comes from the first shared shingle on, so ``rest`` there is the most that they can share.
     """
     frequent, counts = _frequent_shingles(texts, ids)
 
     def first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler()
         for batch in batches:
-            taken, sizes, rare, early = [], [], [], []
+            taken, sizes, rare, rest = [], [], [], []
             for s in shingler.sets(batch["text"].tolist()):
                 rank = np.zeros(len(s), np.int64)
                 if len(frequent):
@@ -247,15 +247,15 @@ def _first_shingles(texts: DataFrame, ids: DataFrame) -> DataFrame:
                 taken.append(s[np.argsort(rank, kind="stable")[: len(s) - least_shared + 1]] if len(s) else s)
                 sizes.append(len(s))
                 rare.append(int((rank == 0).sum()))
-                early.append(np.arange(len(taken[-1])) <= len(s) - -(-2 * MIN_SIMILARITY * len(s) // (100 + MIN_SIMILARITY)))
+                rest.append(len(s) - np.arange(len(taken[-1])))
             each = [len(t) for t in taken]
             columns = {"id": batch["doc_id"].to_numpy(), "n": np.array(sizes, np.int64), "rare": np.array(rare, np.int64)}
             repeated = {k: np.repeat(v, each) for k, v in columns.items()}
-            made = {"shingle": np.concatenate([*taken, np.zeros(0, np.uint64)]).view(np.int64), "early": np.concatenate([*early, np.zeros(0, bool)])}
+            made = {"shingle": np.concatenate([*taken, np.zeros(0, np.uint64)]).view(np.int64), "rest": np.concatenate([*rest, np.zeros(0, np.int64)])}
             yield pd.DataFrame(repeated | made)
 
     wanted = texts.join(F.broadcast(ids), "doc_id", "left_semi") if is_small(ids) else texts.where("doc_id IS NOT NULL")
-    return wanted.mapInPandas(first, "id long, n long, rare long, shingle long, early boolean")
+    return wanted.mapInPandas(first, "id long, n long, rare long, shingle long, rest long")
 
 
 def _with_missed_links(labels: DataFrame, documents: DataFrame, texts: DataFrame) -> DataFrame:
@@ -263,11 +263,13 @@ def _with_missed_links(labels: DataFrame, documents: DataFrame, texts: DataFrame
     folder = fresh_subdir(texts.sparkSession, "first-shingles")
     _first_shingles(texts, labels.select(F.col("id").alias("doc_id"))).write.option("compression", "zstd").parquet(folder)
     held = texts.sparkSession.read.parquet(folder)
+    # Similar sets share this part of both sizes together; in the smaller set, as much must be left.
+    early = (100 + MIN_SIMILARITY) * F.col("rest") >= 2 * MIN_SIMILARITY * F.col("n")
 
     def crossing(held: DataFrame, labels: DataFrame) -> DataFrame:
         """What is held by several components, with the components."""
         labelled = held.join(broadcast_if_small(labels), "id")
-        shared = labelled.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max("early").alias("any")).where("low < high AND any").select("shingle")
+        shared = labelled.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max(early).alias("any")).where("low < high AND any").select("shingle")
         return labelled.join(broadcast_if_small(shared.checkpoint()), "shingle").checkpoint()
 
     def linked(pairs: DataFrame) -> DataFrame:
@@ -284,7 +286,8 @@ def _with_missed_links(labels: DataFrame, documents: DataFrame, texts: DataFrame
     open_ends = crossing(open_ends.drop("component"), labels)
     if open_ends.isEmpty():
         return labels
-    left = open_ends.where("early").select("shingle", F.col("id").alias("a"), F.col("n").alias("na"), F.col("component").alias("ca"))
-    right = open_ends.select("shingle", F.col("id").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb"))
+    left = open_ends.where(early).select("shingle", F.col("id").alias("a"), F.col("n").alias("na"), F.col("rest").alias("ra"), F.col("component").alias("ca"))
+    right = open_ends.select("shingle", F.col("id").alias("b"), F.col("n").alias("nb"), F.col("rest").alias("rb"), F.col("component").alias("cb"))
     sizes = (F.col("na") <= F.col("nb")) & (100 * F.col("na") >= MIN_SIMILARITY * F.col("nb")) & (F.col("ca") != F.col("cb"))
-    return linked(left.join(right, "shingle").where(sizes).select("a", "b"))
+    enough = (100 + MIN_SIMILARITY) * F.least("ra", "rb") >= MIN_SIMILARITY * (F.col("na") + F.col("nb"))
+    return linked(left.join(right, "shingle").where(sizes & enough).select("a", "b"))

@@ -80,6 +80,21 @@ def test_a_large_group_of_edited_copies_stays_whole(spark):
     assert {r["component_id"]: r["count"] for r in found.groupBy("component_id").count().collect()} == {0: 1001, 1001: 1}
 
 
+def test_copies_that_differ_too_much_are_not_compared_pair_by_pair(spark, monkeypatch):
+    """A text, copies with 3 changed words that belong to it, and copies with 7 that do not."""
+    base = prose(1, 300).split()
+    texts = [" ".join(base)]
+    for copy in range(120):
+        changed = {20 + copy % 11 + k * (270 // (3 + copy % 2 * 4)) for k in range(3 + copy % 2 * 4)}
+        texts.append(" ".join(f"new{copy}x{k}" if k in changed else w for k, w in enumerate(base)))
+    compared = []
+    agreeing = near_duplicates._agreeing
+    monkeypatch.setattr(near_duplicates, "_agreeing", lambda pairs, documents: compared.append(pairs.count()) or agreeing(pairs, documents))
+    found = near_duplicates.near_duplicate_groups(docs(spark, texts, 0)).collect()
+    assert {r["doc_id"] for r in found if r["component_id"] == 0} == {0, *range(1, 121, 2)}
+    assert sum(compared[1:]) < 4 * len(texts)
+
+
 def test_empty_tables_give_empty_results(spark):
     empty = docs(spark, ["x"]).where("false")
     results = [
