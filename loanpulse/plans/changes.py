@@ -15,11 +15,34 @@ version that stands for the whole state lists in its marker what it replaces.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanpulse.sinks.publish import list_names, new_version_name, read_marker, write_marker
 
 #: Ends the names of versions that stand for the whole state.
 WHOLE = ".whole"
+#: Keys that are sent to the stored rows as they are; of more keys, a bitmap of their hashes goes first.
+FEW_KEYS = 500_000
+
+
+def rows_of_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is in ``keys``; null matches null.
+
+    Nearly all rows of other keys are dropped where they are read, before any shuffle.
+    """
+    wanted = keys.select(F.col(key).alias("_key"))
+    found, n = rows, wanted.count()
+    if n <= FEW_KEYS:
+        wanted = F.broadcast(wanted)
+    else:
+        def place(column: str):
+            return F.pmod(F.xxhash64(column), F.lit(8 * n)).alias("_place")
+
+        bit = F.expr("shiftleft(1L, CAST(_place % 64 AS INT))")
+        bitmap = wanted.select(place("_key")).groupBy(F.shiftright("_place", 6).alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+        placed = rows.select("*", place(key)).join(F.broadcast(bitmap), F.shiftright("_place", 6) == F.col("_word"))
+        found = placed.where(F.col("_bits").bitwiseAND(bit) != 0).select(*rows.columns)
+    return found.join(wanted, F.col(key).eqNullSafe(F.col("_key")), "left_semi")
 
 
 class ChangeLog:

@@ -20,10 +20,12 @@ from loanpulse import schemas
 from loanpulse.functions.columns import exact_mean_double
 from loanpulse.operators.models import TRANSACTION_SUMMARY_COLUMNS
 from loanpulse.operators.staging import latest_version
-from loanpulse.plans.changes import ChangeLog
+from loanpulse.plans.changes import ChangeLog, rows_of_keys
 from loanpulse.sinks.publish import new_version_name
 
-TRANSACTIONS, ADJUSTED, SUMMARY = "transactions", "adjusted", "summary"
+TRANSACTIONS, KNOWN, ADJUSTED, SUMMARY = "transactions", "known", "adjusted", "summary"
+#: What a transaction adds to the summary, and what tells its versions apart.
+COUNTED = ["transaction_id", "extracted_at", "customer_id", "transaction_type", "amount", "status", "created_at"]
 #: Summary column and transaction type of each gross sum.
 TYPE_SUMS = {"total_deposits": "deposit", "total_withdrawals": "withdrawal", "total_payments": "payment"}
 #: Extremes: summary column, transaction column, and what picks the extreme of two values or of many.
@@ -94,11 +96,13 @@ class IncrementalTransactionSummary:
         version = f"{new_version_name()}.{batch_id}"
         stored = self._stored_transactions()
         incoming = latest_version(batch, "transaction_id")
-        known = stored.join(incoming.select("transaction_id"), "transaction_id", "left_semi").groupBy("transaction_id").agg(F.max("extracted_at").alias("_known_at"))
-        newer = incoming.join(known, "transaction_id", "left").where("_known_at IS NULL OR extracted_at > _known_at").drop("_known_at")
+        earlier = rows_of_keys(stored.select(*COUNTED), batch.where("transaction_id IS NOT NULL"), "transaction_id")
+        known = self.log.write(version, KNOWN, latest_version(earlier, "transaction_id"))
+        known_at = known.select("transaction_id", F.col("extracted_at").alias("_known_at"))
+        newer = incoming.join(known_at, "transaction_id", "left").where("_known_at IS NULL OR extracted_at > _known_at").drop("_known_at")
         news = self.log.write(version, TRANSACTIONS, newer)
-        replaced = latest_version(stored.join(news.select("transaction_id"), "transaction_id", "left_semi"), "transaction_id")
-        changes = news.withColumn("_sign", F.lit(1)).unionByName(replaced.withColumn("_sign", F.lit(-1)))
+        replaced = known.join(news.select("transaction_id"), "transaction_id", "left_semi")
+        changes = news.select(*COUNTED, F.lit(1).alias("_sign")).unionByName(replaced.withColumn("_sign", F.lit(-1)))
         rows = self.log.write(version, ADJUSTED, self._adjusted(_differences(changes)))
         lost = rows.where("_lost").select("customer_id")
         state = rows if lost.isEmpty() else self._with_extremes(rows, lost, stored.unionByName(news))
@@ -128,11 +132,10 @@ class IncrementalTransactionSummary:
     @staticmethod
     def _with_extremes(rows: DataFrame, customers: DataFrame, transactions: DataFrame) -> DataFrame:
         """Work out the extremes of ``customers`` from their current transactions."""
-        wanted = customers.select(F.col("customer_id").alias("_id"))
         theirs = F.col("customer_id").eqNullSafe(F.col("_id"))
         narrow = transactions.select("transaction_id", "customer_id", "amount", "created_at", "extracted_at")
-        ids = narrow.join(wanted, theirs, "left_semi").select("transaction_id").distinct()
-        current = latest_version(narrow.join(ids, "transaction_id", "left_semi"), "transaction_id").join(wanted, theirs, "left_semi")
+        ids = rows_of_keys(narrow, customers, "customer_id").where("transaction_id IS NOT NULL")
+        current = rows_of_keys(latest_version(rows_of_keys(narrow, ids, "transaction_id"), "transaction_id"), customers, "customer_id")
         exact = current.groupBy(F.col("customer_id").alias("_id")).agg(*(of_many(column).alias(f"exact_{name}") for name, (column, _, of_many) in EXTREMES.items()))
         joined = rows.join(exact, theirs, "left")
         return joined.withColumns({name: F.when(F.col("_lost"), F.col(f"exact_{name}")).otherwise(F.col(name)) for name in EXTREMES})

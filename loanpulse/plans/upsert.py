@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loanpulse.operators.staging import latest_version
-from loanpulse.plans.changes import ChangeLog
+from loanpulse.plans.changes import ChangeLog, rows_of_keys
 
 ROWS = "rows"
 
@@ -38,7 +38,7 @@ class CurrentStateTable:
 
         Rows of other keys are dropped before the shuffle.
         """
-        return self._latest(self.log.read(ROWS, self.schema).join(keys.select(self.key).distinct(), self.key, "left_semi"))
+        return self._latest(rows_of_keys(self.log.read(ROWS, self.schema), keys.where(keys[self.key].isNotNull()), self.key))
 
     def merge(self, batch: DataFrame) -> None:
         """Insert new keys and replace rows of which ``batch`` holds a later or equal version."""

@@ -12,7 +12,9 @@ from loanpulse.config import fresh_subdir
 from loanpulse.operators import exposure
 from loanpulse.operators.components import connected_components
 from loanpulse.operators.models import customer_transactions_summary
+from loanpulse.plans import changes
 from loanpulse.plans.incremental import IncrementalTransactionSummary
+from loanpulse.plans.upsert import CurrentStateTable
 from loanpulse.sources import feeds, seeds, synthetic
 from loanpulse.sources.tables import conform
 
@@ -72,6 +74,29 @@ def test_replaced_extremes_are_worked_out_again(spark):
     assert sorted(map(str, summary.summary().collect())) == sorted(map(str, expected.collect()))
 
 
+@pytest.mark.parametrize("few", [0, 500_000])
+def test_stored_rows_of_other_keys_are_not_shuffled(spark, monkeypatch, capsys, few):
+    monkeypatch.setattr(changes, "FEW_KEYS", few)
+    table = CurrentStateTable(spark, fresh_subdir(spark, "test-keys"), "id long, extracted_at long", key="id")
+    table.merge(spark.range(20_000).select("id", F.lit(1).cast("long").alias("extracted_at")))
+    table.merge(spark.range(0, 20_000, 2).select("id", F.lit(2).cast("long").alias("extracted_at")))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = table.read_keys(spark.range(-900, 900).unionByName(spark.sql("SELECT CAST(NULL AS LONG) AS id")))
+        found.explain()
+        assert sorted(map(tuple, found.collect())) == [(k, 2 - k % 2) for k in range(900)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in capsys.readouterr().out
+
+
+def test_rows_of_keys_match_null(spark, monkeypatch):
+    monkeypatch.setattr(changes, "FEW_KEYS", 0)
+    rows = spark.createDataFrame([(None,), (1,), (2,), (2,)], "k long")
+    assert sorted(map(str, changes.rows_of_keys(rows, rows.where("k IS NULL OR k = 2"), "k").collect())) == ["Row(k=2)", "Row(k=2)", "Row(k=None)"]
+
+
 def test_label_with_a_tab_is_fixed(spark):
     assert spark.range(1).select(label_fix(F.lit("Deposit\t"), ["deposit"])).first()[0] == "deposit"
 
