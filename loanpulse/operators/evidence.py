@@ -22,21 +22,26 @@ from loanpulse.operators.staging import stg_loan_applications
 #: Days for which a transaction counts as recent account activity.
 RECENT_DAYS = 90
 _MEASURES = ["prior_applications", "prior_defaults", "transactions_90d", "failed_90d", "deposits_90d"]
+#: Types of single entries and of their sums: all but a sum of amounts take eight bytes.
+_KINDS = {m: "decimal(18,2)" if m == "deposits_90d" else "long" for m in _MEASURES}
+_SUMS = _KINDS | {"deposits_90d": "decimal(28,2)"}
 
 
 def known_versions(rows: DataFrame, key: str) -> DataFrame:
     """Each extracted version once, with ``known_until``: when a newer version replaced it, null for the latest."""
-    once = rows.dropDuplicates([key, "extracted_at"])
-    return once.withColumn("known_until", F.lead("extracted_at").over(Window.partitionBy(key).orderBy("extracted_at")))
+    # Repeated records follow each other; the last of them is followed by the newer version.
+    following = F.lead(F.struct("extracted_at")).over(Window.partitionBy(key).orderBy("extracted_at"))
+    last = F.col("_next").isNull() | ~F.col("_next.extracted_at").eqNullSafe(F.col("extracted_at"))
+    return rows.withColumn("_next", following).where(last).withColumn("known_until", F.col("_next.extracted_at")).drop("_next")
 
 
 def _entries(versions: DataFrame, since: Column, until: Column, measures: dict[str, Column]) -> DataFrame:
     """Two ledger entries per version that counts from ``since`` until just before ``until``."""
-    amounts = [F.coalesce(measures.get(m, F.lit(0)), F.lit(0)).cast("decimal(28,2)").alias(m) for m in _MEASURES]
+    amounts = [F.coalesce(measures.get(m, F.lit(0)), F.lit(0)).cast(_KINDS[m]).alias(m) for m in _MEASURES]
     counted = versions.select("customer_id", since.alias("since"), until.alias("until"), *amounts).where("customer_id IS NOT NULL AND (until IS NULL OR since < until)")
     sides = F.explode(F.array(F.struct(F.col("since").alias("at"), F.lit(1).alias("sign")), F.struct(F.col("until").alias("at"), F.lit(-1).alias("sign"))))
     return counted.select("customer_id", sides.alias("side"), *_MEASURES).where("side.at IS NOT NULL").select(
-        "customer_id", F.col("side.at").alias("at"), *((F.col(m) * F.col("side.sign")).cast("decimal(28,2)").alias(m) for m in _MEASURES)
+        "customer_id", F.col("side.at").alias("at"), *((F.col(m) * F.col("side.sign")).cast(_KINDS[m]).alias(m) for m in _MEASURES)
     )
 
 
@@ -44,7 +49,7 @@ def _totals_at(entries: DataFrame, questions: DataFrame) -> DataFrame:
     """The sum of a customer's entries up to and including each question's ``at``."""
     # Many entries of one moment are one row; questions come after the entries of their moment.
     entries = entries.groupBy("customer_id", "at").agg(*(F.sum(m).alias(m) for m in _MEASURES))
-    asked = questions.select("customer_id", "at", "application_id", *(F.lit(0).cast("decimal(28,2)").alias(m) for m in _MEASURES))
+    asked = questions.select("customer_id", "at", "application_id", *(F.lit(0).cast(_SUMS[m]).alias(m) for m in _MEASURES))
     ledger = entries.withColumn("application_id", F.lit(None).cast("long")).unionByName(asked).withColumn("day", F.to_date("at"))
     in_day = Window.partitionBy("customer_id", "day").orderBy("at", F.col("application_id").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
     today = ledger.select("customer_id", "day", "application_id", *(F.sum(m).over(in_day).alias(m) for m in _MEASURES)).where("application_id IS NOT NULL")
@@ -84,8 +89,7 @@ def application_evidence(applications: DataFrame, transactions: DataFrame) -> Da
     known = (F.col("extracted_at") <= F.col("at")) & (F.col("known_until").isNull() | (F.col("at") < F.col("known_until"))) & (F.col("_customer") == F.col("customer_id"))
     itself = asked.join(own, "application_id").where(known).select("application_id", F.lit(1).alias("_own"), "_default")
     less = {"prior_applications": "_own", "prior_defaults": "_default"}
-    kinds = {m: "decimal(28,2)" if m == "deposits_90d" else "long" for m in _MEASURES}
     return staged.join(totals, "application_id", "left").join(itself, "application_id", "left").select(
         "application_id", "customer_id", "applied_at",
-        *((F.col(m) - (F.coalesce(less[m], F.lit(0)) if m in less else F.lit(0))).cast(kinds[m]).alias(m) for m in _MEASURES),
+        *((F.col(m) - (F.coalesce(less[m], F.lit(0)) if m in less else F.lit(0))).cast(_SUMS[m]).alias(m) for m in _MEASURES),
     )

@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from loanpulse.operators.evidence import application_evidence
+from loanpulse.operators.evidence import application_evidence, known_versions
 from loanpulse.sources.tables import read_table
 from table_sets import data_root
 
@@ -48,3 +48,15 @@ def test_evidence_matches_brute_force(spark, early):
         applications = applications.withColumn("extracted_at", F.col("extracted_at") - F.expr("INTERVAL 40 DAYS"))
     found = {tuple(r) for r in application_evidence(applications, transactions).collect()}
     assert found == set(_expected(applications.collect(), transactions.collect()))
+
+
+def test_versions_take_one_shuffle(spark, capsys):
+    first, second = dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 2)
+    given = [(1, first), (1, first), (1, second), (1, second), (2, None), (2, None), (2, first), (3, None), (3, None), (None, first)]
+    rows = spark.createDataFrame(given, "id long, extracted_at timestamp_ntz")
+    versions = known_versions(rows, "id")
+    capsys.readouterr()
+    versions.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    expected = [(1, first, second), (1, second, None), (2, None, first), (2, first, None), (3, None, None), (None, first, None)]
+    assert sorted(map(tuple, versions.collect()), key=str) == sorted(expected, key=str)
