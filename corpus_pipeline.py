@@ -16,13 +16,26 @@ from loanpulse.llm import decontamination, language, near_duplicates, packing, p
 from loanpulse.sources.tables import read_table
 
 
+#: Texts that Spark hands to a Python task at once.
+TEXTS_AT_ONCE = 1000
+
+
+def _hand_over_few_texts(spark: SparkSession) -> None:
+    """Keep the memory of Python tasks small; it holds for the session, because results are written later."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= TEXTS_AT_ONCE:
+        spark.conf.set(setting, str(TEXTS_AT_ONCE))
+
+
 def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language cannot be determined; label the others that have none."""
+    _hand_over_few_texts(spark)
     return language.in_known_language(docs, language.train(docs))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
+    _hand_over_few_texts(spark)
     return near_duplicates.without_near_duplicates(docs)
 
 

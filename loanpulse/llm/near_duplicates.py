@@ -64,6 +64,9 @@ LEAST_AGREEING = 41
 #: Documents whose shingles tell which ones are frequent, and how many of these are put last.
 SAMPLED, FREQUENT = 2000, 50_000
 
+#: Texts whose shingles a task holds at once.
+PIECE_ROWS = 500
+
 _MULTIPLIER = np.random.default_rng(7).integers(1, 1 << 63, SIGNATURE, dtype=np.uint64) | np.uint64(1)
 
 
@@ -74,22 +77,29 @@ def _signature(shingles: np.ndarray) -> np.ndarray:
     return (least >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
+def _pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The same rows in smaller batches: what is made of a text's shingles can be larger than the text."""
+    for batch in batches:
+        for at in range(0, len(batch), PIECE_ROWS):
+            yield batch.iloc[at : at + PIECE_ROWS]
+
+
 def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     shingler = Shingler()
-    for batch in batches:
+    for batch in _pieces(batches):
         sizes, prints, signatures = [], [], []
         for s in shingler.sets(batch["text"].tolist()):
             sizes.append(len(s))
             prints.append(s.sum(dtype=np.uint64).tobytes() + mixed(s).sum(dtype=np.uint64).tobytes() if len(s) else None)
             signatures.append(_signature(s) if len(s) else None)
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": sizes, "set_print": prints, "signature": signatures})
+        yield pd.DataFrame({"doc_id": batch["doc_id"].array, "n_shingles": sizes, "set_print": prints, "signature": signatures})
 
 
 def _shingle_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     shingler = Shingler()
-    for batch in batches:
+    for batch in _pieces(batches):
         sets = [s.view(np.int64) for s in shingler.sets(batch["text"].tolist())]
-        yield pd.DataFrame({"id": batch["doc_id"], "shingles": sets})
+        yield pd.DataFrame({"id": batch["doc_id"].array, "shingles": sets})
 
 
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
@@ -236,7 +246,7 @@ def _first_shingles(texts: DataFrame, ids: DataFrame) -> DataFrame:
 
     def first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler()
-        for batch in batches:
+        for batch in _pieces(batches):
             taken, sizes, rare, rest = [], [], [], []
             for s in shingler.sets(batch["text"].tolist()):
                 rank = np.zeros(len(s), np.int64)

@@ -16,7 +16,7 @@ import numpy as np
 #: Words in one shingle.
 SHINGLE_WORDS = 5
 #: Bytes of text hashed at once; one longer text is hashed alone.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15
@@ -50,15 +50,16 @@ class Shingler:
 
     def sets(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """One sorted array of distinct hashes per text; empty without a word."""
-        raw = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
-        at = 0
-        while at < len(raw):
-            end, size = at, 0
-            while end < len(raw) and (end == at or size + len(raw[end]) < SLICE_BYTES):
-                size += len(raw[end]) + 1
-                end += 1
-            yield from self._slice(raw[at:end])
-            at = end
+        part, size = [], 0
+        for text in texts:
+            raw = (text or "").encode("utf-8", "surrogatepass")
+            if part and size + len(raw) >= SLICE_BYTES:
+                yield from self._slice(part)
+                part, size = [], 0
+            part.append(raw)
+            size += len(raw) + 1
+        if part:
+            yield from self._slice(part)
 
     def _slice(self, raw: list[bytes]) -> Iterator[np.ndarray]:
         data = np.frombuffer(b" ".join([b"", *raw, b""]), np.uint8)

@@ -8,10 +8,12 @@ import textwrap
 import zlib
 from collections import Counter
 
+import pandas as pd
 import pytest
 
 pytest.importorskip("loanpulse.llm")
 
+import corpus_pipeline
 from loanpulse.llm import chat, decontamination, language, licences, near_duplicates, packing, personal_data, quality_classifier, quality_rules, web_archives
 
 DOCS = "doc_id long, text string, lang string, source string, kept string"
@@ -59,6 +61,26 @@ def test_near_duplicates_do_not_shuffle_texts(spark, capsys):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+def test_shingles_are_handed_on_in_small_pieces():
+    batch = pd.DataFrame({"doc_id": range(1200), "text": [prose(k, 20) for k in range(1200)]})
+    for made in (near_duplicates._describe, near_duplicates._shingle_sets):
+        pieces = list(made(iter([batch])))
+        assert max(map(len, pieces)) <= near_duplicates.PIECE_ROWS
+        assert [i for p in pieces for i in p.iloc[:, 0]] == list(range(1200))
+
+
+def test_corpus_stages_hand_over_few_texts(spark):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    texts = docs(spark, [prose(k, 8) for k in range(2500)]).coalesce(1)
+    try:
+        corpus_pipeline.in_known_language(spark, texts, "")
+        sizes = texts.mapInPandas(lambda batches: (pd.DataFrame({"n": [len(b)]}) for b in batches), "n long").collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert max(r["n"] for r in sizes) <= 1000 and sum(r["n"] for r in sizes) == 2500
+
+
 def test_near_duplicates_with_more_ids_than_fit_in_memory(spark, monkeypatch):
     texts = [prose(1, 300), prose(1, 300), prose(1, 300) + " more", prose(2, 300), None]
     expected = near_duplicates.near_duplicate_groups(docs(spark, texts, 0)).collect()
